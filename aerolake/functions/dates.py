@@ -1,5 +1,6 @@
 """Calendar rules. None of them depends on the session's time zone."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column
@@ -41,6 +42,12 @@ def holiday_name(day: Column) -> Column:
     return F.try_element_at(names, day)
 
 
+def is_among(day: Column, days: Sequence[date | None]) -> Column:
+    """Whether a date is one of ``days``, where None stands for a missing date. Never null."""
+    is_listed = day.isNotNull() & day.isin([listed for listed in days if listed])
+    return is_listed | day.isNull() if None in days else is_listed
+
+
 def hour_start(time: Column) -> Column:
     """The start of a zoneless time's hour.
 
@@ -50,6 +57,14 @@ def hour_start(time: Column) -> Column:
     return F.timestamp_add("HOUR", F.hour(time), time.cast("date").cast("timestamp_ntz"))
 
 
+def minutes_between(start: Column, end: Column) -> Column:
+    """The whole minutes between two zoneless times, rounded down.
+
+    ``timestamp_diff`` would add or drop an hour where the session's zone changes its clocks.
+    """
+    return F.floor((end - start).cast("bigint") / 60)
+
+
 def month_start(day: Column | str) -> Column:
     """The first day of a date's month. Cheaper to group by than the month's text."""
     return F.trunc(day, "month")

@@ -4,17 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.functions.dates import holiday_name, is_holiday, is_weekend
+from aerolake.plans.loading.star_schema import DATABASE, DIM_CALENDAR, recreate_table
 from aerolake.sources.tables import read_table
 from aerolake.sources.warehouse import Warehouse
 
-# The folder behind the star schema's ``dim_calendar``, which its load leaves empty.
-CALENDAR = "star/dim_calendar"
-
 
 def build_calendar(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    database: str = DATABASE,
 ) -> DataFrame:
-    """Store one row for every day from the first flight to the last, with or without flights."""
+    """Fill ``dim_calendar`` with every day from the first flight to the last, flown or not."""
     day = F.col("calendar_date")
     span = F.sequence(F.min("flight_date"), F.max("flight_date"))
     calendar = (
@@ -33,4 +35,5 @@ def build_calendar(
             holiday_name(day).alias("holiday_name"),
         )
     )
-    return Warehouse.open(spark, data_dir, warehouse_dir).write(CALENDAR, calendar)
+    warehouse = Warehouse.open(spark, data_dir, warehouse_dir)
+    return recreate_table(warehouse, database, DIM_CALENDAR, calendar)

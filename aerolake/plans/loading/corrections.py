@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.functions.dates import MONTHLY
+from aerolake.functions.dates import MONTHLY, is_among
 from aerolake.operators.joins import broadcast_if_small, lookup
 from aerolake.plans.reports.views import delay_summary
 from aerolake.sources.partitioned import PartitionedTable
@@ -98,17 +98,12 @@ def refresh_summary(summary: PartitionedTable, flights: DataFrame, updates: Data
     updated = _updated_ids(updates)
     old_days = lookup(flights, updated, "flight_id", "left_semi").select("flight_date")
     new_days = updates.where(F.col("flight_id").isNotNull()).select("flight_date")
-    touched = broadcast_if_small(old_days.union(new_days).distinct())
-
     # The calendar bounds this list. As constants, the days reach the scan, which skips the rest.
-    days = [row.flight_date for row in touched.collect()]
-    on_touched_day = F.col("flight_date").isin([day for day in days if day])
-    if None in days:
-        on_touched_day |= F.col("flight_date").isNull()
-
-    unchanged = lookup(flights.where(on_touched_day), updated, "flight_id", "left_anti")
+    days = [row.flight_date for row in old_days.union(new_days).distinct().collect()]
+    on_those_days = flights.where(is_among(F.col("flight_date"), days))
+    unchanged = lookup(on_those_days, updated, "flight_id", "left_anti")
     current = unchanged.unionByName(latest_updates(updates).select(*flights.columns))
-    summary.replace(touched, delay_summary(current))
+    summary.replace_days(days, delay_summary(current))
 
 
 def refresh_delay_summary(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from aerolake.functions.parsing import parse_date, parse_int, parse_time
 from aerolake.operators.execution import side_by_side
 from aerolake.sources.schemas import TYPED_FLIGHTS, ddl
-from aerolake.sources.warehouse import Warehouse
+from aerolake.sources.warehouse import CSV_QUOTING, Warehouse
 
 DELIVERED_FLIGHTS = "delivered_flights"
 SET_ASIDE_LINES = "delivered_lines_set_aside"
@@ -59,7 +59,7 @@ def parse_flight_lines(lines: DataFrame) -> DataFrame:
     """The typed flights of the well-formed lines. An empty or unreadable value is null."""
     all_text = ddl(dict.fromkeys(TYPED_FLIGHTS, "string"))
     fields = lines.where(_reason_to_set_aside().isNull()).select(
-        "file_name", F.from_csv("line_text", all_text, {"escape": '"'}).alias("fields")
+        "file_name", F.from_csv("line_text", all_text, CSV_QUOTING).alias("fields")
     )
     values = [
         _READERS.get(data_type, F.col)(f"fields.{name}").alias(name)
@@ -90,3 +90,18 @@ def ingest_delivery(warehouse: Warehouse, delivery_dir: str) -> DataFrame:
         spark, lambda name: warehouse.write_partitions(name, tables[name], "file_name"), tables
     )
     return flights.select("file_name", *TYPED_FLIGHTS)
+
+
+def delivery_ledger(warehouse: Warehouse) -> DataFrame:
+    """Per delivered file, its lines and how many were loaded, rejected and skipped."""
+    outcome = F.col("is_rejected")
+    lines = warehouse.read(DELIVERED_FLIGHTS, "flight_id string, file_name string").unionByName(
+        warehouse.read(SET_ASIDE_LINES, "is_rejected boolean, file_name string"),
+        allowMissingColumns=True,
+    )
+    return lines.groupBy("file_name").agg(
+        F.count("*").alias("lines"),
+        F.count_if(outcome.isNull()).alias("loaded_lines"),
+        F.count_if(outcome).alias("rejected_lines"),
+        F.count_if(~outcome).alias("skipped_lines"),
+    )

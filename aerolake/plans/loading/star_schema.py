@@ -18,9 +18,10 @@ from aerolake.operators.records import distinct_records
 from aerolake.operators.reshape import stack
 from aerolake.sources import files
 from aerolake.sources.schemas import FLIGHT_TIMES, INPUT_TABLES, TYPED_FLIGHTS
-from aerolake.sources.tables import read_table
+from aerolake.sources.tables import no_rows, read_table
 from aerolake.sources.warehouse import Warehouse
 
+DATABASE = "aerolake"
 REJECTED_ROWS = "star/rejected_rows"
 MISSING_VALUE, DUPLICATE_KEY = "missing_value", "duplicate_key"
 
@@ -56,6 +57,22 @@ FACT_FLIGHTS = StarTable(
     source="flights_raw",
 )
 
+DIM_CALENDAR = StarTable(
+    "dim_calendar",
+    {
+        "calendar_date": "date",
+        "day_of_week": "int",
+        "day_name": "string",
+        "month_number": "int",
+        "month_name": "string",
+        "quarter": "int",
+        "year": "int",
+        "is_weekend": "boolean",
+        "is_holiday": "boolean",
+        "holiday_name": "string",
+    },
+)
+
 STAR_TABLES = (
     StarTable("dim_airlines", INPUT_TABLES["airlines"], ("airline_name",), source="airlines"),
     StarTable(
@@ -75,21 +92,7 @@ STAR_TABLES = (
         | dict.fromkeys(_WEATHER_MEASURES, "decimal(5,2)"),
         required=("airport_code", "utc_timestamp"),
     ),
-    StarTable(
-        "dim_calendar",
-        {
-            "calendar_date": "date",
-            "day_of_week": "int",
-            "day_name": "string",
-            "month_number": "int",
-            "month_name": "string",
-            "quarter": "int",
-            "year": "int",
-            "is_weekend": "boolean",
-            "is_holiday": "boolean",
-            "holiday_name": "string",
-        },
-    ),
+    DIM_CALENDAR,
     StarTable(
         "dim_fuel_prices",
         {"year_month": "string", "region": "string", "jet_fuel_price_per_gal": "decimal(6,3)"},
@@ -129,7 +132,10 @@ def enforce_constraints(table: StarTable, source: DataFrame) -> tuple[DataFrame,
     return loadable, rejects
 
 
-def _recreate(warehouse: Warehouse, database: str, table: StarTable, rows: DataFrame) -> None:
+def recreate_table(
+    warehouse: Warehouse, database: str, table: StarTable, rows: DataFrame
+) -> DataFrame:
+    """Drop a table from the catalog, and create it anew with the given rows in the warehouse."""
     partitions = []
     if table is FACT_FLIGHTS:
         # In place of indexes: partitions prune by date, and row-group statistics by the sort key.
@@ -139,10 +145,12 @@ def _recreate(warehouse: Warehouse, database: str, table: StarTable, rows: DataF
             .hint("rebalance", *partitions)
             .sortWithinPartitions(*partitions, "origin_airport", "airline_code", "flight_date")
         )
-    name = f"{database}.{table.name}"
-    warehouse.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", [name])
-    location = files.absolute(warehouse.spark, warehouse.path(f"star/{table.name}"))
-    rows.write.saveAsTable(name, "parquet", "overwrite", partitions, path=location)
+    spark, name = warehouse.spark, f"{database}.{table.name}"
+    folder = files.absolute(spark, warehouse.path("star"))
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [database, folder])
+    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", [name])
+    rows.write.saveAsTable(name, "parquet", "overwrite", partitions, path=f"{folder}/{table.name}")
+    return spark.table(name)
 
 
 def load_star_schema(
@@ -150,26 +158,21 @@ def load_star_schema(
     data_dir: str,
     *,
     warehouse_dir: str | None = None,
-    database: str = "aerolake",
+    database: str = DATABASE,
 ) -> DataFrame:
     """Recreate the seven tables in a database, load them, and account for every source row."""
     warehouse = Warehouse.open(spark, data_dir, warehouse_dir)
-    spark.sql(
-        "CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?",
-        [database, files.absolute(spark, warehouse.path("star"))],
-    )
 
     def source_of(table: StarTable) -> DataFrame:
         if table.source:
             return read_table(spark, data_dir, table.source)
-        nulls = [F.lit(None).cast(kind).alias(name) for name, kind in table.columns.items()]
-        return spark.range(0).select(*nulls)
+        return no_rows(spark, table.columns)
 
     def load(table: StarTable) -> DataFrame | None:
         rows, rejects = source_of(table), None
         if table.source:
             rows, rejects = enforce_constraints(table, rows)
-        _recreate(warehouse, database, table, rows)
+        recreate_table(warehouse, database, table, rows)
         return rejects
 
     all_rejects = [part for part in side_by_side(spark, load, STAR_TABLES) if part is not None]

@@ -69,10 +69,10 @@ CLEAN_FLIGHTS = f"""(
 
 REPORTS = f"""(
     SELECT airport_code, {time_of("utc_timestamp")} AS observation_time,
-        nullif(temperature, 'NaN'::DOUBLE) AS temperature,
-        nullif(wind_speed, 'NaN'::DOUBLE) AS wind_speed,
-        nullif(visibility, 'NaN'::DOUBLE) AS visibility,
-        nullif(precipitation, 'NaN'::DOUBLE) AS precipitation,
+        if(isnan(temperature), NULL, temperature) AS temperature,
+        if(isnan(wind_speed), NULL, wind_speed) AS wind_speed,
+        if(isnan(visibility), NULL, visibility) AS visibility,
+        if(isnan(precipitation), NULL, precipitation) AS precipitation,
         weather_condition
     FROM weather_hourly)"""
 

@@ -2,15 +2,17 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
 from operator import and_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aerolake.functions.dates import MONTHLY, period_of
-from aerolake.operators.joins import broadcast_if_small, lookup
+from aerolake.functions.dates import MONTHLY, is_among, period_of
+from aerolake.operators.joins import lookup, measure
 from aerolake.sources.scratch import materialize
 from aerolake.sources.warehouse import NotStoredError, Warehouse
 
@@ -52,36 +54,30 @@ class PartitionedTable:
         return self._stored().drop(PERIOD)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Let the rows take the place of all stored rows with the same key."""
-        if self.exists():
-            rows = materialize(rows)
-            self.replace(rows.select(*key), rows)
-        else:
-            self.create(rows)
-
-    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Remove the stored rows that match one of ``keys``, nulls being equal; add ``rows``.
-
-        Each added row must match one of the keys too.
-        """
+        """Let the rows take the place of all stored rows with the same key, nulls being equal."""
         stored = self._stored()
-        outdated = broadcast_if_small(keys.toDF(*[f"_{name}" for name in keys.columns]))
-        matches = reduce(and_, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in keys.columns])
-        if self.dated_by in keys.columns:
-            touched = keys.select(self._period())
-        else:
-            left_behind = lookup(stored, outdated, matches, "left_semi").select(PERIOD)
-            touched = left_behind.union(rows.select(self._period()))
-        periods = [row[0] for row in touched.distinct().collect()]
-        if not periods:
+        rows, is_small = measure(rows.withColumn(PERIOD, self._period()))
+        keys = rows.select(*[F.col(name).alias(f"_{name}") for name in key])
+        keys = F.broadcast(keys) if is_small else keys
+        matches = reduce(and_, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in key])
+
+        entered = touched = _periods_of(rows)
+        if self.dated_by not in key:
+            touched = entered | _periods_of(lookup(stored, keys, matches, "left_semi"))
+        if touched:
+            kept = lookup(stored.where(F.col(PERIOD).isin(touched)), keys, matches, "left_anti")
+            self._rewrite(kept.unionByName(rows), at_risk=touched - entered)
+
+    def replace_days(self, days: Sequence[date | None], rows: DataFrame) -> None:
+        """Let the rows, all dated on the given days, take the place of those days' stored rows."""
+        if not days:
             return
-        kept = lookup(stored.where(F.col(PERIOD).isin(periods)), outdated, matches, "left_anti")
-        staged = self.warehouse.write(
-            self._pending, kept.unionByName(rows.withColumn(PERIOD, self._period()))
-        )
-        occupied = {row[0] for row in staged.select(PERIOD).distinct().collect()}
-        self.warehouse.write_note(self._pending, {"vacated": sorted(set(periods) - occupied)})
-        self._publish_pending()
+        stored = self._stored()
+        rows = materialize(rows.withColumn(PERIOD, self._period()))
+        is_replaced = is_among(F.col(self.dated_by), days)
+        entered, left = _periods_of(rows), _periods_of(stored.where(is_replaced))
+        kept = stored.where(F.col(PERIOD).isin(entered | left) & ~is_replaced)
+        self._rewrite(kept.unionByName(rows), at_risk=left - entered)
 
     @property
     def _layout(self) -> str:
@@ -94,27 +90,36 @@ class PartitionedTable:
     def _period(self) -> Column:
         return period_of(self.dated_by, self.period_format)
 
-    def _stored(self) -> DataFrame:
+    def _schema(self) -> StructType:
         layout = self.warehouse.read_note(self._layout)
         if not layout:
             raise NotStoredError(f"Table {self.name!r} was not created in {self.warehouse.root}.")
         if layout["period_format"] != self.period_format:
             raise ValueError(f"Table {self.name!r} is partitioned by {layout['period_format']}.")
+        return StructType.fromJson(layout["schema"]).add(_VACANT, "boolean").add(PERIOD, "string")
+
+    def _files(self, name: str) -> DataFrame:
+        return self.warehouse.spark.read.schema(self._schema()).parquet(self.warehouse.path(name))
+
+    def _stored(self) -> DataFrame:
+        self._publish_pending()
+        return self._files(self.name).where(F.col(_VACANT).isNull()).drop(_VACANT)
+
+    def _rewrite(self, rows: DataFrame, at_risk: set[str]) -> None:
+        """Overwrite the periods of the rows, and those ``at_risk`` of being left without any."""
+        staged = self.warehouse.write(self._pending, rows)
+        vacated = at_risk - _periods_of(staged) if at_risk else set()
+        self.warehouse.write_note(self._pending, {"vacated": sorted(vacated)})
         self._publish_pending()
-        schema = StructType.fromJson(layout["schema"]).add(_VACANT, "boolean").add(PERIOD, "string")
-        rows = self.warehouse.spark.read.schema(schema).parquet(self.warehouse.path(self.name))
-        return rows.where(F.col(_VACANT).isNull()).drop(_VACANT)
 
     def _publish_pending(self) -> None:
         pending = self.warehouse.read_note(self._pending)
         if not pending:
             return
-        rows = self.warehouse.read(self._pending)
+        rows = self._files(self._pending)
         if pending["vacated"]:
-            vacancies = self.warehouse.spark.createDataFrame(
-                [(period, True) for period in pending["vacated"]], [PERIOD, _VACANT]
-            )
-            rows = rows.unionByName(vacancies, allowMissingColumns=True)
+            vacancies = self.warehouse.spark.createDataFrame(pa.table({PERIOD: pending["vacated"]}))
+            rows = rows.unionByName(vacancies.withColumn(_VACANT, F.lit(True)), True)
         self._overwrite(rows, "dynamic")
         self.warehouse.write_note(self._pending, {})
 
@@ -124,3 +129,7 @@ class PartitionedTable:
         clustered.write.option("partitionOverwriteMode", scope).parquet(
             self.warehouse.path(self.name), mode="overwrite", partitionBy=PERIOD
         )
+
+
+def _periods_of(rows: DataFrame) -> set[str]:
+    return {row[PERIOD] for row in rows.select(PERIOD).distinct().collect()}

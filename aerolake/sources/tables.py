@@ -1,8 +1,10 @@
 """The input tables: ``<data_dir>/<name>.parquet``, each a Parquet file or folder."""
 
 import hashlib
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aerolake.sources import files
 from aerolake.sources.schemas import INPUT_TABLES, ddl
@@ -29,6 +31,12 @@ def input_version(spark: SparkSession, data_dir: str) -> str:
     return hashlib.sha256(repr((str(data_dir), stamps)).encode()).hexdigest()[:16]
 
 
+def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
+    """An empty table with the given column names and types."""
+    nulls = [F.lit(None).cast(data_type).alias(name) for name, data_type in columns.items()]
+    return spark.range(0).select(*nulls)
+
+
 def publish_view(name: str, rows: DataFrame) -> DataFrame:
     """Make rows available to the session's SQL under a name, replacing an earlier view."""
     rows.createOrReplaceTempView(name)

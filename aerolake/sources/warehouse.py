@@ -11,11 +11,14 @@ from aerolake.sources import files
 from aerolake.sources.scratch import shared_folder
 from aerolake.sources.tables import input_version
 
-# RFC 4180 quoting, with nothing trimmed and no line ends translated, so that text survives.
-_CSV_DIALECT = {
+# Quotes inside a field are doubled, as in RFC 4180. Without the second option, the parser takes
+# the character U+0000 for an escape and drops it.
+CSV_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
+# Nothing is trimmed and no line end is translated, so that all text survives.
+_CSV_DIALECT = CSV_QUOTING | {
     "header": True,
     "encoding": "UTF-8",
-    "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -62,7 +65,7 @@ class Warehouse:
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Store rows as a Parquet table and return that table."""
         rows.write.parquet(self.path(name), mode="overwrite")
-        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+        return self.read(name, rows.schema)
 
     def write_partitions(self, name: str, rows: DataFrame, partition: str) -> DataFrame:
         """Replace only the partitions that the rows fall in, and return the whole table."""
@@ -70,11 +73,11 @@ class Warehouse:
         writer.parquet(self.path(name), mode="overwrite", partitionBy=partition)
         # Spark leaves no success marker after a dynamic overwrite.
         self.write_text(f"{name}/_SUCCESS", "")
-        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+        return self.read(name, rows.schema)
 
-    def read(self, name: str) -> DataFrame:
-        """A stored Parquet table."""
-        return self.spark.read.parquet(self._finished(name))
+    def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
+        """A stored Parquet table, under its own schema unless one is given."""
+        return self.spark.read.load(self._finished(name), "parquet", schema)
 
     def read_or_build(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """A stored Parquet table, which is first built and stored if it is absent."""

@@ -10,10 +10,13 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from aerolake.sources import files
 from aerolake.sources.partitioned import PartitionedTable
 from aerolake.sources.schemas import INPUT_TABLES, ddl
+from aerolake.sources.tables import no_rows
 from aerolake.sources.warehouse import Warehouse
 
 _STATE_SETTINGS = {
@@ -23,6 +26,15 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A mounted file system renames atomically by itself. Spark's default way of doing so starts
+# several processes for each checkpoint file there, which makes a commit a hundred times slower.
+_POSIX_CHECKPOINT_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -68,15 +80,11 @@ def keep_current(
 
     The rows are totals and not increments, so a batch that runs again changes nothing.
     """
-
-    def read() -> DataFrame:
-        if table.exists():
-            return table.read()
-        return table.warehouse.spark.createDataFrame([], totals.schema)
-
+    if not table.exists():
+        table.create(no_rows(table.warehouse.spark, dict(totals.dtypes)))
     writer = totals.writeStream.outputMode("update")
     writer = writer.foreachBatch(lambda changed, _: table.upsert(changed, key))
-    return LiveTable(_start(writer, table.warehouse, table.name, interval), read)
+    return LiveTable(_start(writer, table.warehouse, table.name, interval), table.read)
 
 
 def append_once(rows: DataFrame, warehouse: Warehouse, name: str, interval: str | None) -> LiveTable:
@@ -94,27 +102,25 @@ def _start(
 ) -> StreamingQuery:
     """Start or resume a stream: every ``interval`` for good, or else until no file is left."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = writer.option("checkpointLocation", warehouse.path(f"checkpoints/{name}"))
-    with _state_settings(warehouse.spark):
-        return writer.trigger(**trigger).start()
+    spark = warehouse.spark
+    checkpoint = files.absolute(spark, warehouse.path(f"checkpoints/{name}"))
+    # Every state partition commits in every batch, so by default there is one per core.
+    cores = str(spark.sparkContext.defaultParallelism)
+    settings = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": cores}
+    if checkpoint.startswith("file:"):
+        settings |= _POSIX_CHECKPOINT_SETTINGS
+    with _defaults(spark, settings):
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Supply the settings that the session leaves open, for as long as a stream takes to copy them.
-
-    Every state partition commits in every batch, so by default there is one per core.
-    """
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    supplied = {
-        name: value
-        for name, value in (_STATE_SETTINGS | partitions).items()
-        if spark.conf.get(name, None) is None
-    }
-    for name, value in supplied.items():
-        spark.conf.set(name, value)
+def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Supply the settings that the session leaves open, while a starting stream copies them."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        for name in supplied:
+        for name in unset:
             spark.conf.unset(name)

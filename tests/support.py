@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
 from pyspark.sql import DataFrame
 
 _DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
@@ -52,7 +53,13 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         assert_same_rows(result, expected.fetchall())
 
 
-def final_plan(result: DataFrame) -> str:
-    """The physical plan that a result ran with, after adaptive execution has had its say."""
-    result.collect()
+def roc_area(scored: Iterable[tuple[int, float]]) -> float:
+    """The ROC area of pairs (label, score), by comparing each positive with each negative."""
+    labels, scores = np.array(list(scored), dtype=float).reshape(-1, 2).T
+    margins = scores[labels == 1, None] - scores[labels == 0]
+    return float((np.sign(margins).mean() + 1) / 2) if margins.size else 0.5
+
+
+def executed_plan(result: DataFrame) -> str:
+    """The physical plan that a collected result ran with, as adaptive execution left it."""
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
