@@ -1,13 +1,22 @@
 """The as-of join: each row takes the latest event of its key up to its own time."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerolake.operators.joins import lookup
+from aerolake.operators.joins import broadcast_if_small, lookup
+
+HOT_KEY_ROWS = 200_000
 
 
 def as_of_join(
-    rows: DataFrame, events: DataFrame, key: str, time: str, name: str, *, strict: bool = False
+    rows: DataFrame,
+    events: DataFrame,
+    key: str,
+    time: str,
+    name: str,
+    *,
+    strict: bool = False,
+    hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Add a struct column ``name`` with the latest event at or before each row's time.
 
@@ -16,32 +25,67 @@ def as_of_join(
     order, nulls lowest. With ``strict``, only earlier events count. Null keys and times match
     nothing, and no row is lost or multiplied.
 
-    Both sides are first reduced to one timeline of distinct instants. That is searched a day at a
-    time, and a second pass with one row per day carries events over from earlier days. So no task
-    sees more of a key than one day's instants, however many rows the key has.
+    An ordinary key's rows and events are sorted together, which takes one shuffle. A key with more
+    than ``hot_key_rows`` of them is too much for one task and is searched a day at a time.
     """
     details = [column for column in events.columns if column not in (key, time)]
+    is_placed = F.col(key).isNotNull() & F.col(time).isNotNull()
+    events = events.select(key, time, F.when(is_placed, F.struct(time, *details)).alias(name))
+    hot_keys = broadcast_if_small(
+        rows.select(key)
+        .union(events.select(key))
+        .groupBy(F.col(key).alias("_hot"))
+        .count()
+        .where(F.col("count") > hot_key_rows)
+        .select("_hot")
+    )
+    if hot_keys.isEmpty():
+        return _by_key(rows, events, key, time, name, strict)
+
+    def sides(how: str) -> list[DataFrame]:
+        is_hot = F.col(key).eqNullSafe(F.col("_hot"))
+        return [lookup(side, hot_keys, is_hot, how) for side in (rows, events)]
+
+    ordinary = _by_key(*sides("left_anti"), key, time, name, strict)
+    return ordinary.unionByName(_by_day(*sides("left_semi"), key, time, name, strict))
+
+
+def _latest(name: str, partition: list[str], order: list[Column | str], last_row: int) -> Column:
+    frame = Window.partitionBy(*partition).orderBy(*order)
+    return F.last(name, ignorenulls=True).over(
+        frame.rowsBetween(Window.unboundedPreceding, last_row)
+    )
+
+
+def _by_key(
+    rows: DataFrame, events: DataFrame, key: str, time: str, name: str, strict: bool
+) -> DataFrame:
+    merged = rows.withColumn("_is_row", F.lit(True)).unionByName(events, allowMissingColumns=True)
+    at_equal_times = F.asc_nulls_last("_is_row") if strict else F.asc_nulls_first("_is_row")
+    latest = _latest(name, [key], [time, at_equal_times, name], Window.currentRow)
+    return merged.withColumn(name, latest).where("_is_row").drop("_is_row")
+
+
+def _by_day(
+    rows: DataFrame, events: DataFrame, key: str, time: str, name: str, strict: bool
+) -> DataFrame:
+    """Reduce both sides to one timeline of distinct instants, search it by day, and join back.
+
+    A second pass, with one row per day, carries events over from earlier days.
+    """
     timeline = (
-        events.select(key, time, F.struct(time, *details).alias(name))
-        .unionByName(rows.select(key, time), allowMissingColumns=True)
-        .where(F.col(key).isNotNull() & F.col(time).isNotNull())
+        events.unionByName(rows.select(key, time), allowMissingColumns=True)
         .groupBy(key, time)
         .agg(F.max(name).alias(name))
         .withColumn("_day", F.col(time).cast("date"))
     )
-    earlier_days = (
-        Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    )
     carried = (
         timeline.groupBy(key, "_day")
         .agg(F.max(name).alias(name))
-        .select(key, "_day", F.last(name, ignorenulls=True).over(earlier_days).alias("_carried"))
+        .select(key, "_day", _latest(name, [key], ["_day"], -1).alias("_carried"))
     )
-    same_day = (
-        Window.partitionBy(key, "_day")
-        .orderBy(time)
-        .rowsBetween(Window.unboundedPreceding, -1 if strict else Window.currentRow)
+    today = _latest(name, [key, "_day"], [time], -1 if strict else Window.currentRow)
+    matches = timeline.join(carried, [key, "_day"], "left").select(
+        key, time, F.coalesce(today, "_carried").alias(name)
     )
-    latest = F.coalesce(F.last(name, ignorenulls=True).over(same_day), "_carried")
-    matches = timeline.join(carried, [key, "_day"], "left").select(key, time, latest.alias(name))
     return lookup(rows, matches, [key, time])

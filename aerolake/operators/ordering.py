@@ -1,14 +1,21 @@
-"""Ranks and running totals over a whole table, without sorting it in one task."""
+"""Ranks and running totals over a whole table, without sorting it in one task.
+
+The rows are cut into ordered slices of similar size, so a large group spans many tasks. Each slice
+is counted or summed by itself, and then lifted by the slices of its group that come before it.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerolake.operators.joins import broadcast_if_small
 from aerolake.sources.scratch import materialize
 
+Order = Sequence[Column | str]
+
 
-def top(rows: DataFrame, count: int, order: Sequence[Column | str], rank: str) -> DataFrame:
+def top(rows: DataFrame, count: int, order: Order, rank: str) -> DataFrame:
     """The first ``count`` rows, numbered from 1 in column ``rank``.
 
     Every task keeps only its own best rows, and only the winners are numbered.
@@ -17,50 +24,49 @@ def top(rows: DataFrame, count: int, order: Sequence[Column | str], rank: str) -
     return best.withColumn(rank, F.row_number().over(Window.orderBy(*order)))
 
 
+def numbered(rows: DataFrame, order: Order, within: Sequence[str] = ()) -> DataFrame:
+    """Add each row's ``position`` in its group, from 1, and the ``group_size``."""
+    sliced = _ordered_slices(rows, order, within)
+    before, total = _before_and_total(F.count("*"), within)
+    offsets = sliced.groupBy("_slice").agg(
+        (before + 1 - F.min("_serial")).alias("_offset"), total.alias("group_size")
+    )
+    return sliced.join(broadcast_if_small(offsets), "_slice").select(
+        *rows.columns, (F.col("_serial") + F.col("_offset")).alias("position"), "group_size"
+    )
+
+
 def running_totals(
-    rows: DataFrame,
-    measures: Sequence[str],
-    order: Sequence[Column | str],
-    within: Sequence[str] = (),
+    rows: DataFrame, measures: Sequence[str], order: Order, within: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``running_<m>`` (up to and including the row) and ``total_<m>`` for each measure.
 
-    Totals restart in each group of ``within``. The order must have no ties inside a group, and
-    the measures no nulls.
-
-    The rows are cut into ordered slices of similar size, so a large group spans many tasks. Each
-    slice is summed by itself and then lifted by the sum of the slices before it.
+    Totals restart in each group of ``within``. The measures must have no nulls.
     """
-    # Slice borders are sampled. The checkpoint makes both readers below see the same ones.
-    sliced = materialize(
-        rows.repartitionByRange(*within, *order).withColumn(
-            "_slice", F.struct(*within, F.spark_partition_id().alias("_number"))
-        )
-    )
-    group = Window.partitionBy(*[f"_slice.{name}" for name in within])
-    so_far = group.orderBy("_slice._number")
-    slice_sums = sliced.groupBy("_slice").agg(*[F.sum(name).alias(name) for name in measures])
-    offsets = slice_sums.select(
-        "_slice",
-        *[(F.sum(name).over(so_far) - F.col(name)).alias(f"running_{name}") for name in measures],
-        *[F.sum(name).over(group).alias(f"total_{name}") for name in measures],
-    )
-    in_slice = (
-        Window.partitionBy("_slice")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    lifted = {
-        f"running_{name}": F.col(f"running_{name}") + F.sum(name).over(in_slice)
-        for name in measures
+    sliced = _ordered_slices(rows, order, within)
+    in_slice = Window.partitionBy("_slice").orderBy("_serial")
+    offsets, results = [], []
+    for name in measures:
+        before, total = _before_and_total(F.sum(name), within)
+        offsets += [before.alias(f"_before_{name}"), total.alias(f"total_{name}")]
+        running = F.col(f"_before_{name}") + F.sum(name).over(in_slice)
+        results += [running.alias(f"running_{name}"), f"total_{name}"]
+    per_slice = sliced.groupBy("_slice").agg(*offsets)
+    return sliced.join(per_slice, "_slice").select(*rows.columns, *results)
+
+
+def _ordered_slices(rows: DataFrame, order: Order, within: Sequence[str]) -> DataFrame:
+    """Add the row's ``_slice`` of its group, and a ``_serial`` that counts up inside the slice."""
+    marks = {
+        "_slice": F.struct(*within, F.spark_partition_id().alias("_number")),
+        "_serial": F.monotonically_increasing_id(),
     }
-    return sliced.join(offsets, "_slice").withColumns(lifted).drop("_slice")
+    keys = [*within, *order]
+    # The borders between slices are sampled. The checkpoint makes every reader see the same ones.
+    return materialize(rows.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumns(marks))
 
 
-def numbered(
-    rows: DataFrame, order: Sequence[Column | str], within: Sequence[str] = ()
-) -> DataFrame:
-    """Add each row's ``position`` in its group, from 1, and the ``group_size``."""
-    counted = running_totals(rows.withColumn("_one", F.lit(1)), ["_one"], order, within)
-    names = {"running__one": "position", "total__one": "group_size"}
-    return counted.withColumnsRenamed(names).drop("_one")
+def _before_and_total(amount: Column, within: Sequence[str]) -> tuple[Column, Column]:
+    """An aggregate of slices, summed over the group's earlier slices and over all of them."""
+    group = Window.partitionBy(*[f"_slice.{name}" for name in within])
+    return F.sum(amount).over(group.orderBy("_slice._number")) - amount, F.sum(amount).over(group)

@@ -1,81 +1,46 @@
-"""Profiles of the raw tables: exact for the weather, sketched in one pass for the flights."""
+"""Profiles of the raw tables: exact per column, and sketched where there are many groups."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.functions.dates import month_start, year_month
 from aerolake.functions.flights import ROUTE, has_route, is_operated, touched_airports
 from aerolake.functions.numbers import finite_or_null
-from aerolake.operators.profiling import exact_quantiles
-from aerolake.operators.reshape import as_rows
+from aerolake.operators.profiling import numeric_profile
 from aerolake.sources.tables import read_table
 
 _QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+_FIVE_NUMBERS = {f"{name}_value": p for name, p in {"min": 0.0, **_QUARTILES, "max": 1.0}.items()}
 
-# A sketched quantile is off by at most 1/accuracy of the rows. Both leave a wide margin to the
-# promised 0.1% per column and 1% per route.
-_COLUMN_ACCURACY = 5000
+# A sketched quantile is off by at most 1/accuracy of the rows, well inside the promised 1%.
 _ROUTE_ACCURACY = 500
 
 # 2^14 registers: a standard error of 0.8%, and near-exact counts up to about 1,500 aircraft.
 _TAIL_SKETCH_BITS = 14
 
 
-def _approximate_quartiles(value: str, accuracy: int) -> dict[str, Column]:
-    estimates = F.percentile_approx(value, list(_QUARTILES.values()), accuracy)
-    return {name: estimates[position] for position, name in enumerate(_QUARTILES)}
-
-
 def profile_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, spread and exact quartiles of the finite values of each weather measure."""
     weather = read_table(spark, data_dir, "weather_hourly")
     measures = [name for name, data_type in weather.dtypes if data_type == "double"]
     finite = weather.select(*[finite_or_null(F.col(name)).alias(name) for name in measures])
-    moments = finite.agg(
-        as_rows(
-            {
-                "column_name": name,
-                "value_count": F.count(name),
-                "mean_value": F.avg(name),
-                "std_value": F.stddev_samp(name),
-                "min_value": F.min(name),
-                "max_value": F.max(name),
-            }
-            for name in measures
-        )
-    )
-    shares = {f"{name}_value": share for name, share in _QUARTILES.items()}
-    quartiles = exact_quantiles(
-        finite.unpivot([], measures, "column_name", "value"), "column_name", "value", shares
-    )
-    return moments.join(quartiles, "column_name", "left").select(
-        *moments.columns[:-1], *shares, "max_value"
-    )
+    return numeric_profile(finite, _FIVE_NUMBERS, interpolate=True).drop("null_count")
 
 
 def approx_flight_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact moments and extremes of each numeric flight column, and quartiles within 0.1% rank."""
-    flights = read_table(spark, data_dir, "flights_raw")
-
-    def profile(name: str) -> dict:
-        quartiles = _approximate_quartiles(name, _COLUMN_ACCURACY)
-        return {
-            "column_name": name,
-            "value_count": F.count(name),
-            "null_count": F.count("*") - F.count(name),
-            "mean_value": F.avg(name),
-            "std_value": F.stddev_samp(name),
-            "min_value": F.min(name),
-            **{f"{quartile}_value": value for quartile, value in quartiles.items()},
-            "max_value": F.max(name),
-        }
+    """Counts, mean, spread, extremes and quartiles of each numeric column of the raw flights.
 
-    return flights.agg(as_rows(profile(name) for name, kind in flights.dtypes if kind == "int"))
+    A quartile is the nearest value at or below it. Whole minutes and miles take so few values that
+    counting them is both faster and closer than a quantile sketch.
+    """
+    flights = read_table(spark, data_dir, "flights_raw")
+    numbers = flights.select(*[name for name, data_type in flights.dtypes if data_type == "int"])
+    return numeric_profile(numbers, _FIVE_NUMBERS, interpolate=False)
 
 
 def approx_route_delay_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's box plot of arrival delay: exact extremes, and quartiles within 1% rank."""
-    quartiles = _approximate_quartiles("arr_delay_mins", _ROUTE_ACCURACY)
+    quartiles = F.percentile_approx("arr_delay_mins", list(_QUARTILES.values()), _ROUTE_ACCURACY)
     return (
         read_table(spark, data_dir, "flights_raw")
         .where(is_operated() & has_route() & F.col("arr_delay_mins").isNotNull())
@@ -83,7 +48,7 @@ def approx_route_delay_quartiles(spark: SparkSession, data_dir: str) -> DataFram
         .agg(
             F.count("*").alias("flights"),
             F.min("arr_delay_mins").alias("min_delay"),
-            *[value.alias(f"{name}_delay") for name, value in quartiles.items()],
+            *[quartiles[place].alias(f"{name}_delay") for place, name in enumerate(_QUARTILES)],
             F.max("arr_delay_mins").alias("max_delay"),
         )
     )

@@ -19,7 +19,7 @@ from aerolake.plans.loading.cleaning import clean_flights
 from aerolake.plans.loading.corrections import version
 from aerolake.sources.partitioned import PartitionedTable
 from aerolake.sources.warehouse import Warehouse
-from aerolake.streaming.runtime import LiveTable, append_once, distinct_rows, keep_current
+from aerolake.streaming.runtime import LiveTable, append_once, distinct_rows, keep_current, thinned
 
 AIRPORT_DAILY = "live/airport_daily"
 HOURLY_TRAFFIC = "live/hourly_traffic"
@@ -94,10 +94,10 @@ def alert_on_bad_weather(
 ) -> LiveTable:
     """Append an alert when a departure and a hazardous report meet at an airport in one hour.
 
-    Either may arrive first. Both sides lose their repeats before the join, so no alert is raised
-    twice and copies do not multiply.
+    Either may arrive first. Reports lose their repeats before the join, so copies do not multiply.
+    Departures lose theirs for good only after it, where few are left to keep in state.
     """
-    departures = distinct_rows(_departures(flights)).withColumns(
+    departures = thinned(_departures(flights)).withColumns(
         {
             "hour": hour_start(F.col("crs_dep_time")),
             "salt": F.pmod(F.hash("flight_id"), F.lit(_JOIN_SALTS)),
@@ -115,7 +115,7 @@ def alert_on_bad_weather(
     alerts = departures.join(hazards, ["origin_airport", "hour", "salt"]).select(
         "flight_id", "origin_airport", "crs_dep_time", "observation_time"
     )
-    return append_once(alerts, warehouse, WEATHER_ALERTS, interval)
+    return append_once(alerts.dropDuplicates(), warehouse, WEATHER_ALERTS, interval)
 
 
 def answer_requests(

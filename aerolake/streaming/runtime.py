@@ -10,7 +10,6 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from aerolake.sources import files
@@ -24,6 +23,8 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in state costs a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # A mounted file system renames atomically by itself. Spark's default way of doing so starts
@@ -57,11 +58,11 @@ def read_stream(
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def distinct_rows(stream: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
-    """Pass each row once. If a ``key`` tells copies apart, state holds only that.
+def thinned(stream: DataFrame) -> DataFrame:
+    """Drop the copies of a row that are read together, without state and without a shuffle.
 
-    Spark shuffles every row to the state of its key, so a flood of copies would swamp one task.
-    Copies that arrive together are therefore dropped before the shuffle.
+    Streaming operators shuffle every row to the state of its key, so that a flood of copies would
+    otherwise swamp one task.
     """
 
     def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,8 +70,12 @@ def distinct_rows(stream: DataFrame, key: Sequence[str] | None = None) -> DataFr
             rows = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
             yield from rows.to_batches()
 
-    thinned = stream.mapInArrow(without_copies, stream.schema)
-    return thinned.dropDuplicates(list(key or stream.columns))
+    return stream.mapInArrow(without_copies, stream.schema)
+
+
+def distinct_rows(stream: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
+    """Pass each row once. If a ``key`` tells copies apart, state holds only that."""
+    return thinned(stream).dropDuplicates(list(key or stream.columns))
 
 
 def keep_current(

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from datetime import datetime, timedelta
+from itertools import zip_longest
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from aerolake.operators.asof import as_of_join
 from aerolake.operators.execution import side_by_side
 from aerolake.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_small, lookup
 from aerolake.operators.ordering import numbered, running_totals
-from aerolake.operators.profiling import exact_quantiles
+from aerolake.operators.profiling import numeric_profile
 from aerolake.operators.records import distinct_records
 from tests.support import assert_same_rows, executed_plan
 
@@ -24,7 +25,8 @@ def either_size(request):
 
 
 @pytest.mark.parametrize("strict", [False, True])
-def test_as_of_join_takes_the_latest_event(spark, either_size, strict):
+@pytest.mark.parametrize("hot_key_rows", [0, 200, 10_000], ids=["all hot", "one hot", "none hot"])
+def test_as_of_join_takes_the_latest_event(spark, either_size, hot_key_rows, strict):
     rng = random.Random(1)
 
     def key_and_time():
@@ -49,6 +51,7 @@ def test_as_of_join_takes_the_latest_event(spark, either_size, strict):
         "at",
         "event",
         strict=strict,
+        hot_key_rows=hot_key_rows,
     )
     assert_same_rows(joined.select("key", "at", "event.*"), [row + latest(*row) for row in rows])
 
@@ -76,14 +79,24 @@ def test_numbering_one_group_uses_several_tasks(spark, as_if_large):
     assert len({row.task for row in ranked}) > 1
 
 
-def test_exact_quantiles_interpolate_linearly(spark, either_size):
+@pytest.mark.parametrize("method", ["linear", "lower"])
+def test_numeric_profile_is_exact(spark, either_size, method):
     rng = random.Random(3)
-    groups = {"many": [rng.randrange(40) / 4 for _ in range(502)], "two": [1.0, 2.0], "one": [7.0]}
+    columns = {"many": [rng.randrange(400) / 4 for _ in range(502)], "two": [1.0, 2.0], "one": [7.0]}
     shares = {"least": 0.0, "low": 0.25, "middle": 0.5, "high": 0.9, "most": 1.0}
-    rows = [(name, value) for name, values in groups.items() for value in [*values, None]]
-    table = spark.createDataFrame(rows, "name string, value double")
-    expected = [(name, *np.quantile(v, [*shares.values()]).tolist()) for name, v in groups.items()]
-    assert_same_rows(exact_quantiles(table, "name", "value", shares), expected)
+    expected = [
+        (
+            name,
+            len(values),
+            502 - len(values),
+            np.mean(values),
+            np.std(values, ddof=1) if len(values) > 1 else None,
+            *np.quantile(values, list(shares.values()), method=method),
+        )
+        for name, values in columns.items()
+    ]
+    table = spark.createDataFrame(list(zip_longest(*columns.values())), list(columns))
+    assert_same_rows(numeric_profile(table, shares, interpolate=method == "linear"), expected)
 
 
 def test_distinct_records_tell_copies_from_rivals(spark, either_size):
