@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from aerolake.operators.execution import ship_with_tasks
 from aerolake.operators.graphs import edge_arrays, nodes_of
-from aerolake.operators.joins import lookup, measure
+from aerolake.operators.joins import measure
 from aerolake.operators.reshape import stack
 from aerolake.sources.scratch import materialize
 

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from aerolake.sources.scratch import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.aerolake.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
+DEFAULT_BROADCAST_LIMIT = 256 * 1024 * 1024
+
+# About what a row takes in the hash table of a broadcast join, apart from its text.
+_BYTES_PER_ROW, _BYTES_PER_FIELD = 48, 12
 
-_BYTES_PER_FIELD = 12
 _MORE_PARTITIONS_THAN_ANY_SHUFFLE = 1 << 24
 
 
@@ -21,7 +23,7 @@ def measure(table: DataFrame) -> tuple[DataFrame, bool]:
         for name, data_type in table.dtypes
         if data_type == "string"
     ]
-    row_bytes = sum(text_bytes, F.lit(_BYTES_PER_FIELD * len(table.columns)))
+    row_bytes = sum(text_bytes, F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(table.columns)))
     stored = materialize(table)
     size = stored.agg(F.sum(row_bytes)).first()[0] or 0
     limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))

@@ -61,9 +61,9 @@ def _ordered_slices(rows: DataFrame, order: Order, within: Sequence[str]) -> Dat
         "_slice": F.struct(*within, F.spark_partition_id().alias("_number")),
         "_serial": F.monotonically_increasing_id(),
     }
-    keys = [*within, *order]
+    ordered = rows.repartitionByRange(*within, *order).sortWithinPartitions(*within, *order)
     # The borders between slices are sampled. The checkpoint makes every reader see the same ones.
-    return materialize(rows.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumns(marks))
+    return materialize(ordered.withColumns(marks))
 
 
 def _before_and_total(amount: Column, within: Sequence[str]) -> tuple[Column, Column]:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from aerolake.functions.parsing import parse_date, parse_int, parse_time
 from aerolake.operators.execution import side_by_side
+from aerolake.sources import csv
 from aerolake.sources.schemas import TYPED_FLIGHTS, ddl
-from aerolake.sources.warehouse import CSV_QUOTING, Warehouse
+from aerolake.sources.warehouse import Warehouse
 
 DELIVERED_FLIGHTS = "delivered_flights"
 SET_ASIDE_LINES = "delivered_lines_set_aside"
@@ -59,7 +60,7 @@ def parse_flight_lines(lines: DataFrame) -> DataFrame:
     """The typed flights of the well-formed lines. An empty or unreadable value is null."""
     all_text = ddl(dict.fromkeys(TYPED_FLIGHTS, "string"))
     fields = lines.where(_reason_to_set_aside().isNull()).select(
-        "file_name", F.from_csv("line_text", all_text, CSV_QUOTING).alias("fields")
+        "file_name", F.from_csv("line_text", all_text, csv.QUOTING).alias("fields")
     )
     values = [
         _READERS.get(data_type, F.col)(f"fields.{name}").alias(name)

@@ -15,7 +15,7 @@ SELECT flight_id, flight_date, crs_dep_time AS scheduled_departure_time,
 FROM {TIMED_FLIGHTS} WHERE flight_id IS NOT NULL
 """
 
-# Going through text rounds the decimal that a double stands for, not its binary neighbour.
+# By way of text, a double counts as the decimal that it stands for, not as its binary neighbour.
 STAGED_WEATHER_SQL = f"""
 SELECT airport_code, observation_time, date_trunc('hour', observation_time) AS weather_join_hour,
     TRY_CAST(temperature::VARCHAR AS DECIMAL(5, 2)) AS temp_fahrenheit,

@@ -1,4 +1,7 @@
-"""The input tables: ``<data_dir>/<name>.parquet``, each a Parquet file or folder."""
+"""The input tables.
+
+Each is the file or folder ``<name>.parquet`` in the data folder or, failing that, ``<name>.csv``.
+"""
 
 import hashlib
 from collections.abc import Mapping
@@ -6,28 +9,41 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.sources import files
+from aerolake.sources import csv, files
 from aerolake.sources.schemas import INPUT_TABLES, ddl
 
 
-def _location(data_dir: str, name: str) -> str:
-    return files.join(data_dir, f"{name}.parquet")
+def _location(spark: SparkSession, data_dir: str, name: str) -> str:
+    as_parquet, as_csv = (files.join(data_dir, f"{name}.{kind}") for kind in ("parquet", "csv"))
+    only_csv = not files.exists(spark, as_parquet) and files.exists(spark, as_csv)
+    return as_csv if only_csv else as_parquet
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table under its declared schema. A column that the files lack is null."""
-    return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(_location(data_dir, name))
+    """Read an input table under its declared schema. A column that the files lack is null.
+
+    A registry in CSV needs no ``record_no``; the order of its lines stands in.
+    """
+    location, columns = _location(spark, data_dir, name), INPUT_TABLES[name]
+    if location.endswith(".parquet"):
+        return spark.read.schema(ddl(columns)).parquet(location)
+    text = csv.read_as_text(spark, location)
+    if "record_no" in columns and "record_no" not in text.columns:
+        text = text.withColumn("record_no", F.monotonically_increasing_id())
+    return csv.with_declared_types(text, columns)
 
 
 def absent_columns(spark: SparkSession, data_dir: str, name: str) -> list[str]:
     """The declared columns that an input table's files do not hold."""
-    stored = spark.read.parquet(_location(data_dir, name)).columns
-    return [column for column in INPUT_TABLES[name] if column not in stored]
+    location = _location(spark, data_dir, name)
+    is_parquet = location.endswith(".parquet")
+    stored = spark.read.parquet(location) if is_parquet else csv.read_as_text(spark, location)
+    return [column for column in INPUT_TABLES[name] if column not in stored.columns]
 
 
 def input_version(spark: SparkSession, data_dir: str) -> str:
     """A short token that changes when an input table is added, replaced or extended."""
-    stamps = [files.stamp(spark, _location(data_dir, name)) for name in INPUT_TABLES]
+    stamps = [files.stamp(spark, _location(spark, data_dir, name)) for name in INPUT_TABLES]
     return hashlib.sha256(repr((str(data_dir), stamps)).encode()).hexdigest()[:16]
 
 

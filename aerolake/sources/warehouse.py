@@ -7,23 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from aerolake.sources import files
+from aerolake.sources import csv, files
 from aerolake.sources.scratch import shared_folder
 from aerolake.sources.tables import input_version
 
-# Quotes inside a field are doubled, as in RFC 4180. Without the second option, the parser takes
-# the character U+0000 for an escape and drops it.
-CSV_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
-
-# Nothing is trimmed and no line end is translated, so that all text survives.
-_CSV_DIALECT = CSV_QUOTING | {
-    "header": True,
-    "encoding": "UTF-8",
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
 # A CSV file whose values may hold line breaks is read by a single task, so files stay small.
 _CSV_ROWS_PER_FILE = 1_000_000
 
@@ -85,13 +72,13 @@ class Warehouse:
 
     def write_csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Store rows as a folder of CSV files with headers and return what the files hold."""
-        writer = rows.write.options(maxRecordsPerFile=_CSV_ROWS_PER_FILE, **_CSV_DIALECT)
+        writer = rows.write.options(maxRecordsPerFile=_CSV_ROWS_PER_FILE, **csv.LOSSLESS)
         writer.csv(self.path(name), mode="overwrite")
         return self.read_csv(name, rows.schema)
 
     def read_csv(self, name: str, schema: StructType | str) -> DataFrame:
         """A stored CSV folder. Empty text is null; a wrong header or value is an error."""
-        reader = self.spark.read.schema(schema).options(**_CSV_DIALECT)
+        reader = self.spark.read.schema(schema).options(**csv.LOSSLESS)
         return reader.csv(
             self._finished(name), multiLine=True, enforceSchema=False, mode="FAILFAST"
         )

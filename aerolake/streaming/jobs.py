@@ -65,7 +65,7 @@ def track_flight_state(
     updates: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> LiveTable:
     """Keep the newest version, the status and the number of versions of every corrected flight."""
-    status = F.when(is_cancelled(), "cancelled").when(arrived_late(), "delayed").otherwise("on_time")
+    status = F.when(is_cancelled(), "cancelled").when(arrived_late(), "delayed")
     messages = updates.where(F.col("flight_id").isNotNull()).select(
         "flight_id",
         "update_id",
@@ -74,7 +74,7 @@ def track_flight_state(
         "origin_airport",
         "tail_number",
         "arr_delay_mins",
-        status.alias("flight_status"),
+        status.otherwise("on_time").alias("flight_status"),
     )
     states = (
         distinct_rows(messages, ["update_id"])

@@ -92,7 +92,9 @@ def keep_current(
     return LiveTable(_start(writer, table.warehouse, table.name, interval), table.read)
 
 
-def append_once(rows: DataFrame, warehouse: Warehouse, name: str, interval: str | None) -> LiveTable:
+def append_once(
+    rows: DataFrame, warehouse: Warehouse, name: str, interval: str | None
+) -> LiveTable:
     """Append a stream to a Parquet table. Its commit log hides the files of unfinished batches."""
     location = warehouse.path(name)
     writer = rows.writeStream.format("parquet").option("path", location)

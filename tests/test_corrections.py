@@ -93,7 +93,9 @@ def test_a_table_keeps_the_partitioning_it_was_created_with(spark, warehouse, ta
     with pytest.raises(NotStoredError):
         monthly.read()
     data_dir = tables(flights_raw=FLIGHTS, flight_updates=[FEBRUARY_MOVES_TO_MARCH])
-    merged = upsert_flight_updates(spark, data_dir, warehouse_dir=warehouse.root, period_format=DAILY)
+    merged = upsert_flight_updates(
+        spark, data_dir, warehouse_dir=warehouse.root, period_format=DAILY
+    )
     assert_matches_sql(merged, CORRECTED_FLIGHTS_SQL, data_dir)
     assert files_of(warehouse, CURRENT_FLIGHTS, "2024-03-06")
     with pytest.raises(ValueError, match=DAILY):

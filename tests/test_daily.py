@@ -69,7 +69,7 @@ def refresh(spark, warehouse, empty_dir):
     return run
 
 
-def test_a_run_that_is_stopped_and_restarted_stores_everything(refresh, warehouse, tables, monkeypatch):
+def test_a_stopped_and_restarted_run_stores_everything(refresh, warehouse, tables, monkeypatch):
     inputs = odd_tables()
     data_dir = tables(**inputs)
     features = DailyStages.features

@@ -80,7 +80,9 @@ def test_a_sample_of_few_rows_is_all_of_them(spark, odd_dir):
     assert_same_rows(sample, odd_labels().items())
 
 
-@pytest.mark.parametrize("split, column", [(split_by_id, "flight_id"), (split_by_date, "flight_date")])
+@pytest.mark.parametrize(
+    "split, column", [(split_by_id, "flight_id"), (split_by_date, "flight_date")]
+)
 def test_ordered_splits_hold_back_the_last_fifth(spark, odd_dir, as_if_large, split, column):
     rows = modelling_rows(read_table(spark, odd_dir, "flights_raw"))
     values = [row[0] for row in rows.select(column).dropna().collect()]

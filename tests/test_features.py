@@ -49,7 +49,7 @@ def test_the_stored_matrix_holds_the_cleaned_flights_and_every_feature(spark, wa
 
 
 def test_stored_airport_metrics_are_used_as_they_are(spark, warehouse, tables):
-    schema = "airport_code string, betweenness_centrality double, pagerank double, total_node_degree long"
+    schema = ["airport_code", "betweenness_centrality", "pagerank", "total_node_degree"]
     warehouse.write(AIRPORT_METRICS, spark.createDataFrame([("AAA", 0.5, 0.25, 7)], schema))
     data_dir = tables(flights_raw=[flight()])
     row = build_flight_features(spark, data_dir, warehouse_dir=warehouse.root).first()
@@ -67,7 +67,8 @@ def test_history_only_inputs_ignore_delays_of_the_same_day_and_later(spark, tabl
     ]
 
     def inputs(data_dir):
-        features = with_history_only_rates(stored_features(Warehouse.open(spark, data_dir), data_dir))
+        stored = stored_features(Warehouse.open(spark, data_dir), data_dir)
+        features = with_history_only_rates(stored)
         return features.where(F.col("flight_date") <= day).select("flight_id", *MODEL_INPUTS)
 
     assert_same_rows(inputs(tables(**changed)), inputs(odd_dir))

@@ -70,7 +70,7 @@ def test_surge_alerts_include_their_lower_bound(evaluate):
 
 def test_a_flight_touches_each_known_airport_once(evaluate):
     routes = [("A", "B"), ("A", "A"), (None, "B"), (None, None)]
-    touched = evaluate(touched_airports(), "origin_airport string, destination_airport string", routes)
+    touched = evaluate(touched_airports(), ["origin_airport", "destination_airport"], routes)
     assert touched == [["A", "B"], ["A"], ["B"], None]
 
 

@@ -25,7 +25,8 @@ from tests.support import assert_matches_sql, assert_same_rows
 def random_graph(seed):
     """Weights with many ties, a loop, a dead end, a node never entered and one cut off."""
     rng = random.Random(seed)
-    edges = {(rng.choice("abcdef"), rng.choice("abcdef")): rng.choice([1, 2, 3, 6]) for _ in range(20)}
+    pairs = ((rng.choice("abcdef"), rng.choice("abcdef")) for _ in range(20))
+    edges = {pair: rng.choice([1, 2, 3, 6]) for pair in pairs}
     return edges | {("a", "a"): 4, ("b", "end"): 1, ("", "c"): 2, ("island", "island"): 1}
 
 

@@ -74,7 +74,8 @@ def test_running_totals_continue_across_slices(spark, either_size):
 
 
 def test_numbering_one_group_uses_several_tasks(spark, as_if_large):
-    ranked = numbered(spark.range(1000), ["id"]).withColumn("task", F.spark_partition_id()).collect()
+    rows = numbered(spark.range(1000), ["id"])
+    ranked = rows.withColumn("task", F.spark_partition_id()).collect()
     assert {(row.position - row.id, row.group_size) for row in ranked} == {(1, 1000)}
     assert len({row.task for row in ranked}) > 1
 
@@ -82,7 +83,8 @@ def test_numbering_one_group_uses_several_tasks(spark, as_if_large):
 @pytest.mark.parametrize("method", ["linear", "lower"])
 def test_numeric_profile_is_exact(spark, either_size, method):
     rng = random.Random(3)
-    columns = {"many": [rng.randrange(400) / 4 for _ in range(502)], "two": [1.0, 2.0], "one": [7.0]}
+    many = [rng.randrange(400) / 4 for _ in range(502)]
+    columns = {"many": many, "two": [1.0, 2.0], "one": [7.0]}
     shares = {"least": 0.0, "low": 0.25, "middle": 0.5, "high": 0.9, "most": 1.0}
     expected = [
         (

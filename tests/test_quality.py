@@ -66,12 +66,14 @@ def test_quarantine_turns_failing_flights_into_passing_ones(spark, warehouse, od
 @pytest.mark.parametrize("limit, flagged", [(0.25, False), (0.24, True)])
 def test_a_null_share_must_exceed_the_limit(spark, tables, limit, flagged):
     data_dir = tables(flights_raw=[flight(None), flight(), flight(""), flight("None")])
-    (ids,) = null_rate_report(spark, data_dir, limit=limit).where("column_name = 'flight_id'").collect()
+    columns = null_rate_report(spark, data_dir, limit=limit)
+    (ids,) = columns.where("column_name = 'flight_id'").collect()
     assert (ids.null_ratio, ids.exceeds_limit) == (0.25, flagged)
 
 
 def test_the_mart_reports_flights_that_weather_multiplied(spark, warehouse, tables, caplog):
-    data_dir = tables(flights_raw=[flight()], weather_hourly=[report(), report("2024-07-01 15:40:00")])
+    reports = [report(), report("2024-07-01 15:40:00")]
+    data_dir = tables(flights_raw=[flight()], weather_hourly=reports)
     assert build_flights_mart(spark, data_dir, warehouse_dir=warehouse.root).count() == 2
     assert caplog.messages == ["Test unique of fact_flights.flight_id fails for 2 rows."]
     assert warehouse.read(MART_TEST_RESULTS).count() == 5

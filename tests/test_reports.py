@@ -13,7 +13,7 @@ AIRLINES = [{"airline_code": "X1", "airline_name": "One"}]
 
 
 def test_each_report_keeps_its_own_base_for_the_on_time_share(spark, tables):
-    flights = [flight(), flight(arr_delay_mins=14), flight(arr_delay_mins=15), flight(cancelled_flag=1)]
+    flights = [flight(arr_delay_mins=delay) for delay in (0, 14, 15)] + [flight(cancelled_flag=1)]
     data_dir = tables(flights_raw=flights, airlines=AIRLINES)
     assert kpis.official_kpis(spark, data_dir).first().on_time_pct == 66.67
     assert kpis.kpi_airline_on_time(spark, data_dir).first().ontime_pct == 66.67

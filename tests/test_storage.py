@@ -16,7 +16,7 @@ from aerolake.plans.loading.landing import RAW_TABLES, land, read_landed
 from aerolake.plans.loading.star_schema import REJECTED_ROWS, STAR_TABLES, load_star_schema
 from aerolake.sources.schemas import FLIGHTS_RAW
 from aerolake.sources.scratch import shared_folder
-from aerolake.sources.tables import read_table
+from aerolake.sources.tables import absent_columns, read_table
 from aerolake.sources.warehouse import NotStoredError, Warehouse
 from tests.builders import AWKWARD_TEXTS, flight, write_table
 from tests.support import assert_same_rows, executed_plan
@@ -90,6 +90,19 @@ def test_landed_tables_read_back_unchanged_also_after_a_rerun(spark, warehouse,
         assert_same_rows(read_landed(warehouse, name), original)
 
 
+def test_inputs_may_be_csv_with_columns_in_any_order(spark, tmp_path):
+    (tmp_path / "flights_raw.csv").write_text(
+        "tail_number,air_time_mins,flight_date,delay_reason,arr_delay_mins,remark\r\n"
+        'T1,45.0,2024-07-01 00:00:00,"late, ""again""",soon,ignored\r\n'
+    )
+    (tmp_path / "aircraft.csv").write_text("tail_number,year_built\nT1,2020\nT1,1990\n")
+    (tmp_path / "weather_hourly.csv").write_text("airport_code,utc_timestamp\n")
+    (row,) = preprocess_flights(spark, str(tmp_path)).collect()
+    assert (row.air_time_mins, row.arr_delay_mins, row.aircraft_age) == (45, 0, 4)
+    assert (row.flight_id, row.delay_reason) == (None, 'late, "again"')
+    assert "flight_id" in absent_columns(spark, str(tmp_path), "flights_raw")
+
+
 def test_an_absent_delay_column_counts_as_zeros(spark, tables, warehouse):
     data_dir = tables(flights_raw=[flight(nas_delay_mins=9)])
     in_memory = read_table(spark, data_dir, "flights_raw").drop("nas_delay_mins")
@@ -156,7 +169,8 @@ def test_star_schema_is_typed_constrained_and_prunable(spark, warehouse, tables,
     load_star_schema(spark, odd_dir, **options)
 
     for table in STAR_TABLES:
-        assert spark.table(f"ops.{table.name}").drop("flight_month").dtypes == [*table.columns.items()]
+        stored = spark.table(f"ops.{table.name}").drop("flight_month")
+        assert stored.dtypes == list(table.columns.items())
     facts = spark.table("ops.fact_flights")
     ids = [row.flight_id for row in facts.collect()]
     assert len(ids) == len(set(ids)) and "HOT" in ids and "EARLIER" not in ids

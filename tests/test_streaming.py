@@ -115,7 +115,7 @@ def test_an_alert_is_raised_once_whichever_side_comes_first(inbox, warehouse):
     )
 
 
-def test_streamed_answers_are_those_of_batch_scoring(spark, inbox, warehouse, odd_dir, trained_store):
+def test_streamed_answers_equal_batch_answers(spark, inbox, warehouse, odd_dir, trained_store):
     requests, scorer = inbox("schedule_requests"), Scorer.load(trained_store)
     rows = odd_tables()["schedule_requests"]
     for delivery in (rows[:50], rows[30:]):
