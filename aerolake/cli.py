@@ -25,12 +25,12 @@ logger = logging.getLogger(__name__)
 
 
 def batch_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function in ``aerolake.plans`` that takes ``(spark, data_dir)``, but readers."""
+    """Every public function in ``aerolake.plans`` that takes ``(spark, data)``, but readers."""
     found = {}
     for info in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
         module = importlib.import_module(info.name)
         for name, function in inspect.getmembers(module, inspect.isfunction):
-            takes_data = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+            takes_data = list(inspect.signature(function).parameters)[:2] == ["spark", "data"]
             is_own = function.__module__ == info.name
             if takes_data and is_own and not name.startswith(("_", "read_")):
                 found[name] = function

@@ -1,4 +1,4 @@
-"""Jobs and reports. Each takes ``(spark, data_dir)`` and returns a DataFrame.
+"""Jobs and reports. Each takes ``(spark, data)`` and returns a DataFrame.
 
 A module ``x_sql`` beside a module ``x`` states the same results in DuckDB SQL. The jobs never use
 it; the tests hold the two against each other.

@@ -16,6 +16,7 @@ from aerolake.plans.loading.cleaning import (
     stored_cleaned_flights,
 )
 from aerolake.plans.network.graph import AIRPORT_METRICS, airport_metrics
+from aerolake.sources.tables import InputData
 from aerolake.sources.warehouse import Warehouse
 
 FLIGHT_FEATURES = "flight_features"
@@ -120,33 +121,33 @@ def flight_features(cleaned: DataFrame, metrics: DataFrame) -> DataFrame:
     )
 
 
-def _features_from_stored_tables(warehouse: Warehouse, data_dir: str) -> DataFrame:
-    cleaned = stored_cleaned_flights(warehouse, data_dir)
+def _features_from_stored_tables(warehouse: Warehouse, data: InputData) -> DataFrame:
+    cleaned = stored_cleaned_flights(warehouse, data)
     metrics = warehouse.read_or_build(AIRPORT_METRICS, lambda: airport_metrics(cleaned))
     return flight_features(cleaned, metrics)
 
 
-def stored_features(warehouse: Warehouse, data_dir: str) -> DataFrame:
+def stored_features(warehouse: Warehouse, data: InputData) -> DataFrame:
     """The stored feature table, which is built first if it is absent."""
     return warehouse.read_or_build(
-        FLIGHT_FEATURES, lambda: _features_from_stored_tables(warehouse, data_dir)
+        FLIGHT_FEATURES, lambda: _features_from_stored_tables(warehouse, data)
     )
 
 
 def build_flight_features(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession, data: InputData, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store the cleaned flights with all features, and return the model inputs and targets."""
-    warehouse = Warehouse.open(spark, data_dir, warehouse_dir)
-    features = warehouse.write(FLIGHT_FEATURES, _features_from_stored_tables(warehouse, data_dir))
+    warehouse = Warehouse.open(spark, data, warehouse_dir)
+    features = warehouse.write(FLIGHT_FEATURES, _features_from_stored_tables(warehouse, data))
     return features.select(
         "flight_id", "flight_date", "cancelled_flag", *MODEL_INPUTS, DELAY_TARGET, LABEL
     )
 
 
-def features_traffic_and_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def features_traffic_and_rates(spark: SparkSession, data: InputData) -> DataFrame:
     """Give each flight its origin's hourly traffic and its airline's whole-period delay rates."""
-    return with_traffic_and_rates(read_clean_flights(spark, data_dir)).select(
+    return with_traffic_and_rates(read_clean_flights(spark, data)).select(
         *FLIGHT_IDENTITY,
         "scheduled_dep_hour",
         "origin_hourly_traffic",
@@ -155,9 +156,9 @@ def features_traffic_and_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def features_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def features_weather(spark: SparkSession, data: InputData) -> DataFrame:
     """Give each flight its weather inputs, bad-weather flag and turnaround-to-wind ratio."""
-    return with_weather_features(read_flights_with_weather(spark, data_dir)).select(
+    return with_weather_features(read_flights_with_weather(spark, data)).select(
         "flight_id",
         *_FORECASTS,
         "weather_condition",

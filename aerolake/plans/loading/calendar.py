@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from aerolake.functions.dates import holiday_name, is_holiday, is_weekend
 from aerolake.plans.loading.star_schema import DATABASE, DIM_CALENDAR, recreate_table
-from aerolake.sources.tables import read_table
+from aerolake.sources.tables import InputData, read_table
 from aerolake.sources.warehouse import Warehouse
 
 
 def build_calendar(
     spark: SparkSession,
-    data_dir: str,
+    data: InputData,
     *,
     warehouse_dir: str | None = None,
     database: str = DATABASE,
@@ -20,7 +20,7 @@ def build_calendar(
     day = F.col("calendar_date")
     span = F.sequence(F.min("flight_date"), F.max("flight_date"))
     calendar = (
-        read_table(spark, data_dir, "flights_raw")
+        read_table(spark, data, "flights_raw")
         .agg(F.explode(span).alias("calendar_date"))
         .select(
             day,
@@ -35,5 +35,5 @@ def build_calendar(
             holiday_name(day).alias("holiday_name"),
         )
     )
-    warehouse = Warehouse.open(spark, data_dir, warehouse_dir)
+    warehouse = Warehouse.open(spark, data, warehouse_dir)
     return recreate_table(warehouse, database, DIM_CALENDAR, calendar)

@@ -10,7 +10,7 @@ from aerolake.functions.parsing import parse_time
 from aerolake.functions.weather import FAIR_WEATHER
 from aerolake.operators.joins import lookup
 from aerolake.sources.schemas import FLIGHT_TIMES
-from aerolake.sources.tables import read_table
+from aerolake.sources.tables import InputData, read_table
 from aerolake.sources.warehouse import Warehouse
 
 CLEANED_FLIGHTS = "flights_cleaned"
@@ -45,9 +45,9 @@ def clean_flights(flights: DataFrame) -> DataFrame:
     )
 
 
-def read_clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_clean_flights(spark: SparkSession, data: InputData) -> DataFrame:
     """The raw flights, cleaned on the fly. Only the columns that a caller uses are read."""
-    return clean_flights(read_table(spark, data_dir, "flights_raw"))
+    return clean_flights(read_table(spark, data, "flights_raw"))
 
 
 def registered_aircraft(aircraft: DataFrame) -> DataFrame:
@@ -102,28 +102,28 @@ def enrich_flights(flights: DataFrame, aircraft: DataFrame, weather: DataFrame)
     return with_departure_weather(with_aircraft(clean_flights(flights), aircraft), weather)
 
 
-def read_flights_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_flights_with_weather(spark: SparkSession, data: InputData) -> DataFrame:
     """Clean flights with their departure weather, computed on the fly."""
-    weather = read_table(spark, data_dir, "weather_hourly")
-    return with_departure_weather(read_clean_flights(spark, data_dir), weather)
+    weather = read_table(spark, data, "weather_hourly")
+    return with_departure_weather(read_clean_flights(spark, data), weather)
 
 
-def read_enriched_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_enriched_flights(spark: SparkSession, data: InputData) -> DataFrame:
     """The rows of the cleaned table, computed on the fly."""
     inputs = ("flights_raw", "aircraft", "weather_hourly")
-    return enrich_flights(*[read_table(spark, data_dir, name) for name in inputs])
+    return enrich_flights(*[read_table(spark, data, name) for name in inputs])
 
 
-def stored_cleaned_flights(warehouse: Warehouse, data_dir: str) -> DataFrame:
+def stored_cleaned_flights(warehouse: Warehouse, data: InputData) -> DataFrame:
     """The stored cleaned table, which is built first if it is absent."""
     return warehouse.read_or_build(
-        CLEANED_FLIGHTS, lambda: read_enriched_flights(warehouse.spark, data_dir)
+        CLEANED_FLIGHTS, lambda: read_enriched_flights(warehouse.spark, data)
     )
 
 
 def preprocess_flights(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession, data: InputData, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Clean the raw flights, add aircraft age and origin weather, and store the result."""
-    warehouse = Warehouse.open(spark, data_dir, warehouse_dir)
-    return warehouse.write(CLEANED_FLIGHTS, read_enriched_flights(spark, data_dir))
+    warehouse = Warehouse.open(spark, data, warehouse_dir)
+    return warehouse.write(CLEANED_FLIGHTS, read_enriched_flights(spark, data))

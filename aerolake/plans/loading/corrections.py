@@ -8,7 +8,7 @@ from aerolake.operators.joins import broadcast_if_small, lookup
 from aerolake.plans.reports.views import delay_summary
 from aerolake.sources.partitioned import PartitionedTable
 from aerolake.sources.schemas import FLIGHTS_RAW
-from aerolake.sources.tables import read_table
+from aerolake.sources.tables import InputData, read_table
 from aerolake.sources.warehouse import Warehouse
 
 CURRENT_FLIGHTS = "flights_current"
@@ -71,7 +71,7 @@ def merge_updates(table: PartitionedTable, updates: DataFrame) -> None:
 
 def upsert_flight_updates(
     spark: SparkSession,
-    data_dir: str,
+    data: InputData,
     *,
     warehouse_dir: str | None = None,
     period_format: str = MONTHLY,
@@ -81,11 +81,11 @@ def upsert_flight_updates(
     ``change_kind`` says whether a row was kept, updated or inserted. Only the partitions that an
     update leaves or enters are rewritten; a very large table does better with daily ones.
     """
-    warehouse = Warehouse.open(spark, data_dir, warehouse_dir)
+    warehouse = Warehouse.open(spark, data, warehouse_dir)
     table = PartitionedTable(warehouse, CURRENT_FLIGHTS, "flight_date", period_format)
     if not table.exists():
-        table.create(as_first_reported(read_table(spark, data_dir, "flights_raw")))
-    merge_updates(table, read_table(spark, data_dir, "flight_updates"))
+        table.create(as_first_reported(read_table(spark, data, "flights_raw")))
+    merge_updates(table, read_table(spark, data, "flight_updates"))
     return table.read().select(*FLIGHTS_RAW, "update_id", "change_kind")
 
 
@@ -107,13 +107,13 @@ def refresh_summary(summary: PartitionedTable, flights: DataFrame, updates: Data
 
 
 def refresh_delay_summary(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession, data: InputData, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Bring the stored daily delay summary up to date with the updates, and return it."""
-    warehouse = Warehouse.open(spark, data_dir, warehouse_dir)
-    flights = read_table(spark, data_dir, "flights_raw")
+    warehouse = Warehouse.open(spark, data, warehouse_dir)
+    flights = read_table(spark, data, "flights_raw")
     summary = PartitionedTable(warehouse, DELAY_SUMMARY, "flight_date")
     if not summary.exists():
         summary.create(delay_summary(flights))
-    refresh_summary(summary, flights, read_table(spark, data_dir, "flight_updates"))
+    refresh_summary(summary, flights, read_table(spark, data, "flight_updates"))
     return summary.read()

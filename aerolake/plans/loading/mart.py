@@ -12,7 +12,7 @@ from aerolake.functions.parsing import parse_time
 from aerolake.functions.weather import FAIR_WEATHER
 from aerolake.models.inputs import LABEL
 from aerolake.operators.reshape import as_rows, stack
-from aerolake.sources.tables import publish_view, read_table
+from aerolake.sources.tables import InputData, publish_view, read_table
 from aerolake.sources.warehouse import Warehouse
 
 FLIGHTS_MART = "mart/fact_flights"
@@ -21,10 +21,10 @@ MART_TEST_RESULTS = "mart/test_results"
 logger = logging.getLogger(__name__)
 
 
-def staging_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+def staging_flights(spark: SparkSession, data: InputData) -> DataFrame:
     """Publish ``stg_flights``: the flights that have an id, with warehouse names and types."""
     staged = (
-        read_table(spark, data_dir, "flights_raw")
+        read_table(spark, data, "flights_raw")
         .where(F.col("flight_id").isNotNull())
         .fillna({"dep_delay_mins": 0, "arr_delay_mins": 0, "cancellation_reason": NO_REASON})
         .select(
@@ -51,7 +51,7 @@ def staging_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_view("stg_flights", staged)
 
 
-def staging_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def staging_weather(spark: SparkSession, data: InputData) -> DataFrame:
     """Publish ``stg_weather``: every report with its time, join hour and fixed-point measures.
 
     A measure that does not fit, such as a failed sensor's 9999.9, becomes null.
@@ -64,7 +64,7 @@ def staging_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     observed = parse_time("utc_timestamp")
     staged = (
-        read_table(spark, data_dir, "weather_hourly")
+        read_table(spark, data, "weather_hourly")
         .fillna(FAIR_WEATHER["weather_condition"], ["weather_condition"])
         .select(
             "airport_code",
@@ -127,19 +127,19 @@ def run_model_tests(staged_flights: DataFrame, mart: DataFrame) -> DataFrame:
     )
 
 
-def mart_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_test_failures(spark: SparkSession, data: InputData) -> DataFrame:
     """Report how the staged flights and the mart would fare in their tests, storing nothing."""
-    flights = staging_flights(spark, data_dir)
-    return run_model_tests(flights, flights_mart(flights, staging_weather(spark, data_dir)))
+    flights = staging_flights(spark, data)
+    return run_model_tests(flights, flights_mart(flights, staging_weather(spark, data)))
 
 
 def build_flights_mart(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession, data: InputData, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Publish the staging views, store the mart, and store and log the results of its tests."""
-    warehouse = Warehouse.open(spark, data_dir, warehouse_dir)
-    flights = staging_flights(spark, data_dir)
-    mart = warehouse.write(FLIGHTS_MART, flights_mart(flights, staging_weather(spark, data_dir)))
+    warehouse = Warehouse.open(spark, data, warehouse_dir)
+    flights = staging_flights(spark, data)
+    mart = warehouse.write(FLIGHTS_MART, flights_mart(flights, staging_weather(spark, data)))
     results = warehouse.write(MART_TEST_RESULTS, run_model_tests(flights, mart))
     for test in results.where(~F.col("passed")).collect():
         logger.warning(

@@ -6,6 +6,8 @@ with a key that is taken, goes to a table of rejects instead.
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,11 +20,12 @@ from aerolake.operators.records import distinct_records
 from aerolake.operators.reshape import stack
 from aerolake.sources import files
 from aerolake.sources.schemas import FLIGHT_TIMES, INPUT_TABLES, TYPED_FLIGHTS
-from aerolake.sources.tables import no_rows, read_table
+from aerolake.sources.tables import InputData, no_rows, read_table
 from aerolake.sources.warehouse import Warehouse
 
 DATABASE = "aerolake"
 REJECTED_ROWS = "star/rejected_rows"
+LOAD_REPORT = "star/load_report"
 MISSING_VALUE, DUPLICATE_KEY = "missing_value", "duplicate_key"
 
 _WEATHER_MEASURES = ("temperature", "wind_speed", "visibility", "precipitation", "snowfall")
@@ -110,7 +113,7 @@ def enforce_constraints(table: StarTable, source: DataFrame) -> tuple[DataFrame,
     rows = source.withColumns(
         {name: parse_time(name) for name in FLIGHT_TIMES if name in source.columns}
     )
-    is_complete = F.least(F.lit(True), *[F.isnotnull(c) for c in (table.key, *table.required)])
+    is_complete = reduce(and_, map(F.isnotnull, (table.key, *table.required)))
     records = distinct_records(rows.where(is_complete), table.key)
     loadable = records.where("is_first").select(
         *[F.col(name).try_cast(kind).alias(name) for name, kind in table.columns.items()]
@@ -155,38 +158,40 @@ def recreate_table(
 
 def load_star_schema(
     spark: SparkSession,
-    data_dir: str,
+    data: InputData,
     *,
     warehouse_dir: str | None = None,
     database: str = DATABASE,
 ) -> DataFrame:
     """Recreate the seven tables in a database, load them, and account for every source row."""
-    warehouse = Warehouse.open(spark, data_dir, warehouse_dir)
-
-    def source_of(table: StarTable) -> DataFrame:
-        if table.source:
-            return read_table(spark, data_dir, table.source)
-        return no_rows(spark, table.columns)
+    warehouse = Warehouse.open(spark, data, warehouse_dir)
 
     def load(table: StarTable) -> DataFrame | None:
-        rows, rejects = source_of(table), None
+        rows, rejects = no_rows(spark, table.columns), None
         if table.source:
-            rows, rejects = enforce_constraints(table, rows)
+            rows, rejects = enforce_constraints(table, read_table(spark, data, table.source))
         recreate_table(warehouse, database, table, rows)
         return rejects
 
-    all_rejects = [part for part in side_by_side(spark, load, STAR_TABLES) if part is not None]
-    rejected = warehouse.write(REJECTED_ROWS, stack(all_rejects))
+    rejects = [part for part in side_by_side(spark, load, STAR_TABLES) if part is not None]
+    rejected = warehouse.write(REJECTED_ROWS, stack(rejects))
+    return warehouse.write(LOAD_REPORT, _load_report(spark, data, database, rejected))
+
+
+def _load_report(
+    spark: SparkSession, data: InputData, database: str, rejected: DataFrame
+) -> DataFrame:
+    """Count sources, stored tables and stored rejects apart, so that their adding up is a check."""
 
     def counted(table: StarTable, reason: str, rows: DataFrame) -> DataFrame:
         labels = F.lit(table.name).alias("table_name"), F.lit(reason).alias("reason")
         return rows.agg(*labels, F.count("*").alias("copies"))
 
-    tallies = [
-        rejected.drop("record"),
-        *[counted(table, "source", source_of(table)) for table in STAR_TABLES if table.source],
-        *[counted(t, "loaded", spark.table(f"{database}.{t.name}")) for t in STAR_TABLES],
-    ]
+    tallies = [rejected.drop("record")]
+    for table in STAR_TABLES:
+        tallies.append(counted(table, "loaded", spark.table(f"{database}.{table.name}")))
+        if table.source:
+            tallies.append(counted(table, "source", read_table(spark, data, table.source)))
     headings = {
         "source": "source_rows",
         "loaded": "loaded_rows",

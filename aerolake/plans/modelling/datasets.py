@@ -10,7 +10,7 @@ from aerolake.models.inputs import DELAY_TARGET, LABEL, MODEL_INPUTS, SEED
 from aerolake.models.splits import modelling_rows, random_order, split_at_random
 from aerolake.models.training import spread_over_tasks
 from aerolake.plans.features.matrix import stored_features
-from aerolake.sources.tables import read_table
+from aerolake.sources.tables import InputData, read_table
 from aerolake.sources.warehouse import Warehouse
 
 ENCODING = "models/encoding"
@@ -27,18 +27,18 @@ def model_dataset(
     return spread_over_tasks(split(rows) if split else rows)
 
 
-def stratified_split(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> DataFrame:
+def stratified_split(spark: SparkSession, data: InputData, *, seed: int = SEED) -> DataFrame:
     """Assign the modelling rows to training and test, 80 to 20 within each label, repeatably."""
-    rows = modelling_rows(read_table(spark, data_dir, "flights_raw"))
+    rows = modelling_rows(read_table(spark, data, "flights_raw"))
     return split_at_random(rows.select("flight_id", LABEL), seed)
 
 
 def explanation_sample(
-    spark: SparkSession, data_dir: str, *, size: int = 2000, seed: int = SEED
+    spark: SparkSession, data: InputData, *, size: int = 2000, seed: int = SEED
 ) -> DataFrame:
     """Draw a repeatable uniform sample of the modelling rows, small enough to plot."""
     return (
-        modelling_rows(read_table(spark, data_dir, "flights_raw"))
+        modelling_rows(read_table(spark, data, "flights_raw"))
         .select("flight_id", "flight_date", "airline_code", "origin_airport", LABEL)
         .orderBy(*random_order(seed))
         .limit(size)
@@ -46,14 +46,14 @@ def explanation_sample(
 
 
 def encode_features(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession, data: InputData, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Fit the input encoding on all modelling rows, and store it and the rows that it encodes.
 
     Returns one row per encoded feature, with the center and spread that it is scaled by.
     """
-    warehouse = Warehouse.open(spark, data_dir, warehouse_dir)
-    rows = modelling_rows(stored_features(warehouse, data_dir))
+    warehouse = Warehouse.open(spark, data, warehouse_dir)
+    rows = modelling_rows(stored_features(warehouse, data))
     description = warehouse.write(f"{ENCODING}/description", describe_features(rows))
     location = warehouse.path(f"{ENCODING}/encoder")
     build_encoder(description).write().overwrite().save(location)

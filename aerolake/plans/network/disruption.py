@@ -7,7 +7,8 @@ from aerolake.functions.flights import arrived_late, is_hub, is_operated, touche
 from aerolake.functions.numbers import rounded_ratio, sum_or_zero
 from aerolake.functions.parsing import parse_time
 from aerolake.plans.loading.cleaning import read_clean_flights
-from aerolake.sources.tables import read_table
+from aerolake.sources.scratch import materialize
+from aerolake.sources.tables import InputData, read_table
 
 # A closure is assumed to start at this hour, in this month of summer storms.
 CLOSURE_START_HOUR = 14
@@ -23,12 +24,18 @@ def closure_exposure(flights: DataFrame, airports: DataFrame, hours: int) -> Dat
     airport. So only totals per aircraft and day are joined, and no flight is paired with another.
     """
     hour = F.col("scheduled_dep_hour")
-    is_later = hour >= CLOSURE_START_HOUR + hours
-    lost = F.greatest("arr_delay_mins", F.lit(0))
+    legs = materialize(
+        flights.where(hour >= CLOSURE_START_HOUR).select(
+            *_ROTATION,
+            touched_airports().alias("airports"),
+            (hour >= CLOSURE_START_HOUR + hours).alias("is_later"),
+            F.greatest("arr_delay_mins", F.lit(0)).alias("lost"),
+        )
+    )
+    is_later, lost = F.col("is_later"), F.col("lost")
 
     at_airport = (
-        flights.where(hour >= CLOSURE_START_HOUR)
-        .withColumn("airport_code", F.explode(touched_airports()))
+        legs.withColumn("airport_code", F.explode("airports"))
         .join(airports, "airport_code", "left_semi")
         .groupBy("airport_code", *_ROTATION)
         .agg(
@@ -39,7 +46,7 @@ def closure_exposure(flights: DataFrame, airports: DataFrame, hours: int) -> Dat
         )
     )
     later_by_day = (
-        flights.where(is_later & F.col("tail_number").isNotNull())
+        legs.where(is_later & F.col("tail_number").isNotNull())
         .groupBy(*_ROTATION)
         .agg(F.count("*").alias("later"), F.sum(lost).alias("later_mins"))
     )
@@ -77,7 +84,7 @@ def closure_exposure(flights: DataFrame, airports: DataFrame, hours: int) -> Dat
 
 
 def hub_closure_exposure(
-    spark: SparkSession, data_dir: str, *, hub: str | None = None, hours: int = 4
+    spark: SparkSession, data: InputData, *, hub: str | None = None, hours: int = 4
 ) -> DataFrame:
     """What a daily afternoon closure in July would hit, at one airport or at each hub in turn.
 
@@ -87,14 +94,14 @@ def hub_closure_exposure(
     """
     if hours < 1:
         raise ValueError("A closure lasts at least one hour.")
-    flights = read_clean_flights(spark, data_dir)
+    flights = read_clean_flights(spark, data)
     in_season = flights.where(F.col("month") == CLOSURE_MONTH)
     is_closed = is_hub() if hub is None else F.col("airport_code") == hub
-    closed = read_table(spark, data_dir, "airports").where(is_closed).select("airport_code")
+    closed = read_table(spark, data, "airports").where(is_closed).select("airport_code")
     return closure_exposure(flights if in_season.isEmpty() else in_season, closed, hours)
 
 
-def delay_cascade_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_cascade_chains(spark: SparkSession, data: InputData) -> DataFrame:
     """Each run of an aircraft's delayed legs in a day, charged to the leg where it began.
 
     A delayed leg continues the run if the leg before it was delayed too and it blames a late
@@ -102,7 +109,7 @@ def delay_cascade_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     departure times of one day.
     """
     legs = (
-        read_table(spark, data_dir, "flights_raw")
+        read_table(spark, data, "flights_raw")
         .where(is_operated())
         .withColumn("departure", parse_time("crs_dep_time"))
         .dropna(subset=[*_ROTATION, "departure"])

@@ -9,7 +9,7 @@ from aerolake.operators.pagerank import pagerank
 from aerolake.operators.reshape import as_rows
 from aerolake.plans.loading.cleaning import read_clean_flights
 from aerolake.sources.scratch import materialize
-from aerolake.sources.tables import read_table
+from aerolake.sources.tables import InputData, read_table
 from aerolake.sources.warehouse import Warehouse
 
 AIRPORT_METRICS = "airport_graph_metrics"
@@ -56,29 +56,29 @@ def airport_metrics(flights: DataFrame) -> DataFrame:
 
 
 def airport_graph_metrics(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession, data: InputData, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store each airport's PageRank, betweenness and flight volumes."""
-    warehouse = Warehouse.open(spark, data_dir, warehouse_dir)
-    return warehouse.write(AIRPORT_METRICS, airport_metrics(read_clean_flights(spark, data_dir)))
+    warehouse = Warehouse.open(spark, data, warehouse_dir)
+    return warehouse.write(AIRPORT_METRICS, airport_metrics(read_clean_flights(spark, data)))
 
 
-def betweenness_by_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+def betweenness_by_frequency(spark: SparkSession, data: InputData) -> DataFrame:
     """Find bottleneck airports: betweenness where the busier a route is, the shorter it counts."""
-    edges = _weighted_edges(read_clean_flights(spark, data_dir))
+    edges = _weighted_edges(read_clean_flights(spark, data))
     centrality = betweenness(edges.withColumn("length", 1 / F.col("weight")), _FRACTION_TOLERANCE)
     return centrality.toDF("airport_code", "betweenness_centrality")
 
 
-def route_network_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_network_edges(spark: SparkSession, data: InputData) -> DataFrame:
     """List each directed route with its volume, mean delay, distance and end points."""
-    positions = read_table(spark, data_dir, "airports").select(
+    positions = read_table(spark, data, "airports").select(
         "airport_code", "latitude", "longitude"
     )
     origins = positions.toDF("origin_airport", "origin_latitude", "origin_longitude")
     destinations = positions.toDF("destination_airport", "dest_latitude", "dest_longitude")
     routes = (
-        read_clean_flights(spark, data_dir)
+        read_clean_flights(spark, data)
         .where(has_route())
         .groupBy(*ROUTE)
         .agg(

@@ -7,7 +7,7 @@ from aerolake.functions.dates import hour_start
 from aerolake.functions.numbers import sum_or_zero
 from aerolake.functions.parsing import parse_time
 from aerolake.operators.reshape import stack
-from aerolake.sources.tables import read_table
+from aerolake.sources.tables import InputData, read_table
 
 # For each table, the dimension table and column that each of its code columns points to.
 FOREIGN_KEYS = {
@@ -21,7 +21,7 @@ FOREIGN_KEYS = {
 }
 
 
-def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+def foreign_key_orphans(spark: SparkSession, data: InputData) -> DataFrame:
     """Each code that its dimension lacks, with the number of rows that use it.
 
     A table is read once for all its keys, and only its distinct codes are looked up.
@@ -30,34 +30,34 @@ def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     def orphans_of(table: str) -> DataFrame:
         keys = FOREIGN_KEYS[table]
         used = (
-            read_table(spark, data_dir, table)
+            read_table(spark, data, table)
             .unpivot([], list(keys), "source_column", "missing_value")
             .dropna()
             .groupBy("source_column", "missing_value")
             .agg(F.count("*").alias("orphan_rows"))
         )
         listed = stack(
-            read_table(spark, data_dir, dimension).select(
+            read_table(spark, data, dimension).select(
                 F.lit(column).alias("source_column"), F.col(code).alias("missing_value")
             )
             for column, (dimension, code) in keys.items()
         )
-        orphans = used.join(listed, listed.columns, "left_anti")
+        orphans = used.join(listed.distinct(), listed.columns, "left_anti")
         return orphans.select(F.lit(table).alias("source_table"), "*")
 
     return stack(map(orphans_of, FOREIGN_KEYS))
 
 
-def weather_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_join_audit(spark: SparkSession, data: InputData) -> DataFrame:
     """Per origin, the flights that have no, one or several weather reports in their hour."""
     departures = (
-        read_table(spark, data_dir, "flights_raw")
+        read_table(spark, data, "flights_raw")
         .where(F.col("origin_airport").isNotNull())
         .groupBy("origin_airport", hour_start(parse_time("crs_dep_time")).alias("hour"))
         .agg(F.count("*").alias("departures"))
     )
     stations = (
-        read_table(spark, data_dir, "weather_hourly")
+        read_table(spark, data, "weather_hourly")
         .groupBy(
             F.col("airport_code").alias("origin_airport"),
             hour_start(parse_time("utc_timestamp")).alias("hour"),

@@ -7,7 +7,7 @@ from aerolake.functions.dates import month_start, year_month
 from aerolake.functions.flights import ROUTE, has_route, is_operated, touched_airports
 from aerolake.functions.numbers import finite_or_null
 from aerolake.operators.profiling import numeric_profile
-from aerolake.sources.tables import read_table
+from aerolake.sources.tables import InputData, read_table
 
 _QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 _FIVE_NUMBERS = {f"{name}_value": p for name, p in {"min": 0.0, **_QUARTILES, "max": 1.0}.items()}
@@ -19,30 +19,30 @@ _ROUTE_ACCURACY = 500
 _TAIL_SKETCH_BITS = 14
 
 
-def profile_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_weather(spark: SparkSession, data: InputData) -> DataFrame:
     """Count, mean, spread and exact quartiles of the finite values of each weather measure."""
-    weather = read_table(spark, data_dir, "weather_hourly")
+    weather = read_table(spark, data, "weather_hourly")
     measures = [name for name, data_type in weather.dtypes if data_type == "double"]
     finite = weather.select(*[finite_or_null(F.col(name)).alias(name) for name in measures])
     return numeric_profile(finite, _FIVE_NUMBERS, interpolate=True).drop("null_count")
 
 
-def approx_flight_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_flight_profile(spark: SparkSession, data: InputData) -> DataFrame:
     """Counts, mean, spread, extremes and quartiles of each numeric column of the raw flights.
 
     A quartile is the nearest value at or below it. Whole minutes and miles take so few values that
     counting them is both faster and closer than a quantile sketch.
     """
-    flights = read_table(spark, data_dir, "flights_raw")
+    flights = read_table(spark, data, "flights_raw")
     numbers = flights.select(*[name for name, data_type in flights.dtypes if data_type == "int"])
     return numeric_profile(numbers, _FIVE_NUMBERS, interpolate=False)
 
 
-def approx_route_delay_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_route_delay_quartiles(spark: SparkSession, data: InputData) -> DataFrame:
     """Each route's box plot of arrival delay: exact extremes, and quartiles within 1% rank."""
     quartiles = F.percentile_approx("arr_delay_mins", list(_QUARTILES.values()), _ROUTE_ACCURACY)
     return (
-        read_table(spark, data_dir, "flights_raw")
+        read_table(spark, data, "flights_raw")
         .where(is_operated() & has_route() & F.col("arr_delay_mins").isNotNull())
         .groupBy(*ROUTE)
         .agg(
@@ -54,13 +54,13 @@ def approx_route_delay_quartiles(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def approx_distinct_tails(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_tails(spark: SparkSession, data: InputData) -> DataFrame:
     """About how many different aircraft touch each airport, per month and over ``all`` months.
 
     The flights are sketched once per airport and month, and those sketches are merged for ``all``.
     """
     monthly = (
-        read_table(spark, data_dir, "flights_raw")
+        read_table(spark, data, "flights_raw")
         .dropna(subset=["tail_number", "flight_date"])
         .select(
             month_start("flight_date").alias("month"),

@@ -15,16 +15,16 @@ from aerolake.functions.flights import (
 )
 from aerolake.functions.numbers import rounded_mean, rounded_pct, rounded_ratio, rounded_share_pct
 from aerolake.functions.parsing import parse_time
-from aerolake.sources.tables import read_table
+from aerolake.sources.tables import InputData, read_table
 
 
-def airline_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+def airline_analysis(spark: SparkSession, data: InputData) -> DataFrame:
     """Each listed airline's reliability, cancellations and minutes lost to late aircraft.
 
     The base is all scheduled flights, so a cancellation without delay minutes counts as on time.
     """
     reliability = (
-        read_table(spark, data_dir, "flights_raw")
+        read_table(spark, data, "flights_raw")
         .groupBy("airline_code")
         .agg(
             F.count("*").alias("total_flights"),
@@ -36,17 +36,17 @@ def airline_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return (
-        read_table(spark, data_dir, "airlines")
+        read_table(spark, data, "airlines")
         .select("airline_code", "airline_name")
         .join(reliability, "airline_code")
         .orderBy(F.desc("ontime_pct"), "airline_code")
     )
 
 
-def airport_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+def airport_analysis(spark: SparkSession, data: InputData) -> DataFrame:
     """Departure bottlenecks per listed airport: taxi-out time, late departures and their causes."""
     departures = (
-        read_table(spark, data_dir, "flights_raw")
+        read_table(spark, data, "flights_raw")
         .groupBy(F.col("origin_airport").alias("airport_code"))
         .agg(
             F.count("*").alias("scheduled_departures"),
@@ -58,19 +58,19 @@ def airport_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return (
-        read_table(spark, data_dir, "airports")
+        read_table(spark, data, "airports")
         .select("airport_code", "airport_name")
         .join(departures, "airport_code")
         .orderBy(F.desc("scheduled_departures"), "airport_code")
     )
 
 
-def delay_reason_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_reason_analysis(spark: SparkSession, data: InputData) -> DataFrame:
     """Delayed flights that operated, by the reason given, with share and minutes lost.
 
     Shares are of all flights with a delay, cancelled ones too, so they can sum to less than 100.
     """
-    delayed = read_table(spark, data_dir, "flights_raw").where(arrived_late())
+    delayed = read_table(spark, data, "flights_raw").where(arrived_late())
     all_delayed = delayed.agg(F.count("*")).scalar()
     return (
         delayed.where(is_operated())
@@ -87,7 +87,7 @@ def delay_reason_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def route_analysis(spark: SparkSession, data_dir: str, *, min_flights: int = 15) -> DataFrame:
+def route_analysis(spark: SparkSession, data: InputData, *, min_flights: int = 15) -> DataFrame:
     """Frequency, air time, delay and on-time share of regularly flown routes, per distance."""
     measures = {
         "frequency": F.count("*"),
@@ -96,7 +96,7 @@ def route_analysis(spark: SparkSession, data_dir: str, *, min_flights: int = 15)
         "ontime_pct": rounded_share_pct(arrived_on_time(), 1),
     }
     return (
-        read_table(spark, data_dir, "flights_raw")
+        read_table(spark, data, "flights_raw")
         .where(is_operated() & has_route())
         .groupBy(*ROUTE, "distance_miles")
         .agg(*[value.alias(name) for name, value in measures.items()])
@@ -106,14 +106,14 @@ def route_analysis(spark: SparkSession, data_dir: str, *, min_flights: int = 15)
     )
 
 
-def weather_analysis(spark: SparkSession, data_dir: str, *, min_flights: int = 10) -> DataFrame:
+def weather_analysis(spark: SparkSession, data: InputData, *, min_flights: int = 10) -> DataFrame:
     """Delays and cancellations by the condition reported at the start of the departure hour.
 
     A flight counts once for each such report, and not at all without one. Both sides are totalled
     per airport and hour first, and the totals are multiplied, so the pairs are never formed.
     """
     departures = (
-        read_table(spark, data_dir, "flights_raw")
+        read_table(spark, data, "flights_raw")
         .groupBy(
             F.col("origin_airport").alias("airport_code"),
             hour_start(parse_time("crs_dep_time")).alias("hour"),
@@ -127,7 +127,7 @@ def weather_analysis(spark: SparkSession, data_dir: str, *, min_flights: int = 1
         )
     )
     reports = (
-        read_table(spark, data_dir, "weather_hourly")
+        read_table(spark, data, "weather_hourly")
         .groupBy("airport_code", parse_time("utc_timestamp").alias("hour"), "weather_condition")
         .agg(F.count("*").alias("reports"))
     )

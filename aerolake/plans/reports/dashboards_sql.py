@@ -102,6 +102,16 @@ FROM {FLIGHTS_WITH_WEATHER}
 WHERE cancelled_flag = 0 AND turnaround_buffer_mins IS NOT NULL GROUP BY 1, 2
 """
 
+HUB_BUFFER_RESPONSE_SQL = f"""
+SELECT airport_code, least(75, greatest(25, turnaround_buffer_mins // 5 * 5)) AS buffer_mins,
+    least(50, greatest(0, floor(wind_speed / 5) * 5))::INT AS wind_knots, count(*) AS flights,
+    100 * {_DELAYED} / count(*) AS delay_rate_pct, avg(arr_delay_mins) AS avg_delay,
+    avg(late_aircraft_delay_mins) AS avg_inherited_delay
+FROM {FLIGHTS_WITH_WEATHER} JOIN airports ON airport_code = origin_airport
+WHERE hub_status = 'Hub' AND cancelled_flag = 0 AND turnaround_buffer_mins IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
 FIRST_FLIGHTS_SQL = f"""
 SELECT row_number() OVER (
         ORDER BY flight_id NULLS LAST, flight_date NULLS LAST, airline_code NULLS LAST,

@@ -28,7 +28,7 @@ from aerolake.functions.parsing import parse_time
 from aerolake.operators.joins import lookup
 from aerolake.operators.reshape import each_and_overall
 from aerolake.plans.loading.cleaning import registered_aircraft
-from aerolake.sources.tables import read_table
+from aerolake.sources.tables import InputData, read_table
 
 # A delayed flight belongs to the first of these categories whose cause has any minutes.
 DELAY_CATEGORIES = {
@@ -40,14 +40,14 @@ DELAY_CATEGORIES = {
 UNEXPLAINED_DELAY = "On-Time / Minor"
 
 
-def _operated_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "flights_raw").where(is_operated())
+def _operated_flights(spark: SparkSession, data: InputData) -> DataFrame:
+    return read_table(spark, data, "flights_raw").where(is_operated())
 
 
-def kpi_busiest_airports(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
+def kpi_busiest_airports(spark: SparkSession, data: InputData, *, count: int = 10) -> DataFrame:
     """The listed airports with most departures, and their mean departure delay."""
     departures = (
-        read_table(spark, data_dir, "flights_raw")
+        read_table(spark, data, "flights_raw")
         .groupBy(F.col("origin_airport").alias("airport_code"))
         .agg(
             F.count("*").alias("total_departures"),
@@ -55,7 +55,7 @@ def kpi_busiest_airports(spark: SparkSession, data_dir: str, *, count: int = 10)
         )
     )
     return (
-        read_table(spark, data_dir, "airports")
+        read_table(spark, data, "airports")
         .select("airport_code", "airport_name", "city")
         .join(departures, "airport_code")
         .orderBy(F.desc("total_departures"), "airport_code")
@@ -63,10 +63,10 @@ def kpi_busiest_airports(spark: SparkSession, data_dir: str, *, count: int = 10)
     )
 
 
-def kpi_airline_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_airline_on_time(spark: SparkSession, data: InputData) -> DataFrame:
     """Each listed airline's on-time share and mean arrival delay, over flights that operated."""
     punctuality = (
-        _operated_flights(spark, data_dir)
+        _operated_flights(spark, data)
         .groupBy("airline_code")
         .agg(
             F.count("*").alias("total_flights"),
@@ -76,17 +76,17 @@ def kpi_airline_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return (
-        read_table(spark, data_dir, "airlines")
+        read_table(spark, data, "airlines")
         .select("airline_code", "airline_name")
         .join(punctuality, "airline_code")
         .orderBy(F.desc("ontime_pct"), "airline_code")
     )
 
 
-def kpi_monthly_delay_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_monthly_delay_trend(spark: SparkSession, data: InputData) -> DataFrame:
     """Operated flights, delay rate and mean delay per month. Undated flights form one row."""
     return (
-        _operated_flights(spark, data_dir)
+        _operated_flights(spark, data)
         .groupBy(month_start("flight_date").alias("year_month"))
         .agg(
             F.count("*").alias("total_flights"),
@@ -99,13 +99,13 @@ def kpi_monthly_delay_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def kpi_airport_two_sided_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_airport_two_sided_delay(spark: SparkSession, data: InputData) -> DataFrame:
     """Every airport's mean departure delay as an origin and mean arrival delay as a destination.
 
     The two sides are averaged apart. Joining both to the airport first would pair each of its
     departures with each of its arrivals.
     """
-    flights = _operated_flights(spark, data_dir)
+    flights = _operated_flights(spark, data)
     departures = flights.groupBy(F.col("origin_airport").alias("airport_code")).agg(
         rounded_mean("dep_delay_mins").alias("avg_dep_delay_mins")
     )
@@ -113,7 +113,7 @@ def kpi_airport_two_sided_delay(spark: SparkSession, data_dir: str) -> DataFrame
         rounded_mean("arr_delay_mins").alias("avg_arr_delay_mins")
     )
     return (
-        read_table(spark, data_dir, "airports")
+        read_table(spark, data, "airports")
         .select("airport_code", "airport_name")
         .join(departures, "airport_code", "left")
         .join(arrivals, "airport_code", "left")
@@ -121,14 +121,14 @@ def kpi_airport_two_sided_delay(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def kpi_airline_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_airline_cancellations(spark: SparkSession, data: InputData) -> DataFrame:
     """Each listed airline's cancellation rate, and how often it gave the three main reasons."""
     by_reason = [
         F.count_if(F.col("cancellation_reason") == reason).alias(f"{reason.lower()}_cancels")
         for reason in ("Weather", "Carrier", "NAS")
     ]
     cancellations = (
-        read_table(spark, data_dir, "flights_raw")
+        read_table(spark, data, "flights_raw")
         .groupBy("airline_code")
         .agg(
             F.count("*").alias("total_flights"),
@@ -138,17 +138,17 @@ def kpi_airline_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return (
-        read_table(spark, data_dir, "airlines")
+        read_table(spark, data, "airlines")
         .select("airline_code", "airline_name")
         .join(cancellations, "airline_code")
         .orderBy(F.desc("cancellation_rate_pct"), "airline_code")
     )
 
 
-def kpi_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_peak_hours(spark: SparkSession, data: InputData) -> DataFrame:
     """Operated departures, taxi-out time and departure delay rate per scheduled hour of day."""
     return (
-        _operated_flights(spark, data_dir)
+        _operated_flights(spark, data)
         .groupBy(F.hour(parse_time("crs_dep_time")).alias("scheduled_hour"))
         .agg(
             F.count("*").alias("total_departures"),
@@ -160,11 +160,11 @@ def kpi_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def kpi_delay_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_delay_categories(spark: SparkSession, data: InputData) -> DataFrame:
     """Delayed flights and their minutes, with each flight charged to one cause category."""
     matches = [F.when(F.col(minutes) > 0, name) for minutes, name in DELAY_CATEGORIES.items()]
     return (
-        _operated_flights(spark, data_dir)
+        _operated_flights(spark, data)
         .where(arrived_late())
         .groupBy(F.coalesce(*matches, F.lit(UNEXPLAINED_DELAY)).alias("delay_category"))
         .agg(
@@ -176,11 +176,11 @@ def kpi_delay_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def kpi_longest_routes(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
+def kpi_longest_routes(spark: SparkSession, data: InputData, *, count: int = 10) -> DataFrame:
     """The longest routes between listed airports. A route counts once per reported distance."""
-    cities = read_table(spark, data_dir, "airports").select("airport_code", "city")
+    cities = read_table(spark, data, "airports").select("airport_code", "city")
     return (
-        read_table(spark, data_dir, "flights_raw")
+        read_table(spark, data, "flights_raw")
         .groupBy(*ROUTE, "distance_miles")
         .agg(
             rounded_mean("air_time_mins", 1).alias("avg_air_time_mins"),
@@ -201,11 +201,11 @@ def kpi_longest_routes(spark: SparkSession, data_dir: str, *, count: int = 10) -
 
 
 def kpi_route_seat_miles(
-    spark: SparkSession, data_dir: str, *, count: int = 10, min_flights: int = 10
+    spark: SparkSession, data: InputData, *, count: int = 10, min_flights: int = 10
 ) -> DataFrame:
     """The regular routes with most seat-miles per flight, with their delay and reliability."""
-    seats = registered_aircraft(read_table(spark, data_dir, "aircraft"))
-    flights = read_table(spark, data_dir, "flights_raw").where(has_route())
+    seats = registered_aircraft(read_table(spark, data, "aircraft"))
+    flights = read_table(spark, data, "flights_raw").where(has_route())
     seat_miles = F.col("distance_miles").cast("bigint") * F.col("capacity")
     return (
         lookup(flights, seats, "tail_number")
@@ -224,10 +224,10 @@ def kpi_route_seat_miles(
     )
 
 
-def kpi_weekday_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_weekday_delays(spark: SparkSession, data: InputData) -> DataFrame:
     """Delay rate and mean arrival delay of operated flights per weekday, from Sunday as 0."""
     return (
-        _operated_flights(spark, data_dir)
+        _operated_flights(spark, data)
         .groupBy((F.dayofweek("flight_date") - 1).alias("weekday_no"))
         .agg(
             F.date_format(F.min("flight_date"), "EEEE").alias("day_of_week"),
@@ -240,7 +240,7 @@ def kpi_weekday_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def official_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def official_kpis(spark: SparkSession, data: InputData) -> DataFrame:
     """The headline KPIs by their formal definitions, per month and for ``all`` flights.
 
     The on-time share is of operated flights, the cancellation rate of scheduled flights, and the
@@ -248,7 +248,7 @@ def official_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     quote.
     """
     months = (
-        read_table(spark, data_dir, "flights_raw")
+        read_table(spark, data, "flights_raw")
         .groupBy(month_start("flight_date").alias("month"))
         .agg(
             F.count("*").alias("scheduled"),

@@ -11,16 +11,16 @@ from aerolake.functions.flights import (
     is_operated,
 )
 from aerolake.functions.numbers import rounded_mean, rounded_pct, rounded_share_pct
-from aerolake.sources.tables import publish_view, read_table
+from aerolake.sources.tables import InputData, publish_view, read_table
 
 
-def view_airline_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def view_airline_performance(spark: SparkSession, data: InputData) -> DataFrame:
     """Publish ``vw_airline_performance``: punctuality and cancellations of every airline.
 
     A cancelled flight is not on time here. An idle airline has no flights and null measures.
     """
     performance = (
-        read_table(spark, data_dir, "flights_raw")
+        read_table(spark, data, "flights_raw")
         .groupBy("airline_code")
         .agg(
             F.count("*").alias("total_flights"),
@@ -30,7 +30,7 @@ def view_airline_performance(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     view = (
-        read_table(spark, data_dir, "airlines")
+        read_table(spark, data, "airlines")
         .select("airline_code", "airline_name", "alliance")
         .join(performance, "airline_code", "left")
         .fillna({"total_flights": 0})
@@ -38,13 +38,13 @@ def view_airline_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_view("vw_airline_performance", view)
 
 
-def view_airport_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def view_airport_metrics(spark: SparkSession, data: InputData) -> DataFrame:
     """Publish ``vw_airport_metrics``: departures, taxi-out time, delays and cancellations.
 
     An idle airport has no departures and null measures.
     """
     departures = (
-        read_table(spark, data_dir, "flights_raw")
+        read_table(spark, data, "flights_raw")
         .groupBy(F.col("origin_airport").alias("airport_code"))
         .agg(
             F.count("*").alias("scheduled_departures"),
@@ -54,7 +54,7 @@ def view_airport_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     view = (
-        read_table(spark, data_dir, "airports")
+        read_table(spark, data, "airports")
         .select("airport_code", "airport_name", "city", "hub_status")
         .join(departures, "airport_code", "left")
         .fillna({"scheduled_departures": 0})
@@ -75,7 +75,7 @@ def delay_summary(flights: DataFrame) -> DataFrame:
     )
 
 
-def view_delay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def view_delay_summary(spark: SparkSession, data: InputData) -> DataFrame:
     """Publish ``vw_delay_summary``: delay minutes by cause, per day, origin and airline."""
-    flights = read_table(spark, data_dir, "flights_raw")
+    flights = read_table(spark, data, "flights_raw")
     return publish_view("vw_delay_summary", delay_summary(flights))

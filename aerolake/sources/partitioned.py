@@ -28,8 +28,9 @@ class PartitionedTable:
     """A warehouse table with one partition per period of its ``dated_by`` column.
 
     A change rewrites only the periods that it touches. Their new content is staged and noted as
-    pending before it overwrites them, and the next use of the table completes a pending change.
-    So a stop at any point loses and doubles nothing. The table takes one writer at a time.
+    pending before it overwrites them. Readers take pending periods from the staged copy, and the
+    next change first completes the pending one. So a stop at any point loses and doubles nothing.
+    The table takes one writer at a time.
     """
 
     warehouse: Warehouse
@@ -50,11 +51,16 @@ class PartitionedTable:
         self.warehouse.write_note(self._layout, layout)
 
     def read(self) -> DataFrame:
-        """The table's rows."""
-        return self._stored().drop(PERIOD)
+        """The table's rows, valid until the next change. Reading never writes."""
+        rows = self._stored()
+        if pending := self.warehouse.read_note(self._pending):
+            settled = rows.where(~F.col(PERIOD).isin(pending["periods"]))
+            rows = settled.unionByName(self._files(self._pending).drop(_VACANT))
+        return rows.drop(PERIOD)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Let the rows take the place of all stored rows with the same key, nulls being equal."""
+        self._publish_pending()
         stored = self._stored()
         rows, is_small = measure(rows.withColumn(PERIOD, self._period()))
         keys = rows.select(*[F.col(name).alias(f"_{name}") for name in key])
@@ -66,18 +72,20 @@ class PartitionedTable:
             touched = entered | _periods_of(lookup(stored, keys, matches, "left_semi"))
         if touched:
             kept = lookup(stored.where(F.col(PERIOD).isin(touched)), keys, matches, "left_anti")
-            self._rewrite(kept.unionByName(rows), at_risk=touched - entered)
+            self._rewrite(kept.unionByName(rows), touched, entered)
 
     def replace_days(self, days: Sequence[date | None], rows: DataFrame) -> None:
         """Let the rows, all dated on the given days, take the place of those days' stored rows."""
         if not days:
             return
+        self._publish_pending()
         stored = self._stored()
         rows = materialize(rows.withColumn(PERIOD, self._period()))
         is_replaced = is_among(F.col(self.dated_by), days)
-        entered, left = _periods_of(rows), _periods_of(stored.where(is_replaced))
-        kept = stored.where(F.col(PERIOD).isin(entered | left) & ~is_replaced)
-        self._rewrite(kept.unionByName(rows), at_risk=left - entered)
+        entered = _periods_of(rows)
+        touched = entered | _periods_of(stored.where(is_replaced))
+        kept = stored.where(F.col(PERIOD).isin(touched) & ~is_replaced)
+        self._rewrite(kept.unionByName(rows), touched, entered)
 
     @property
     def _layout(self) -> str:
@@ -102,14 +110,14 @@ class PartitionedTable:
         return self.warehouse.spark.read.schema(self._schema()).parquet(self.warehouse.path(name))
 
     def _stored(self) -> DataFrame:
-        self._publish_pending()
         return self._files(self.name).where(F.col(_VACANT).isNull()).drop(_VACANT)
 
-    def _rewrite(self, rows: DataFrame, at_risk: set[str]) -> None:
-        """Overwrite the periods of the rows, and those ``at_risk`` of being left without any."""
+    def _rewrite(self, rows: DataFrame, periods: set[str], entered: set[str]) -> None:
+        """Overwrite periods with the rows. Those that new rows ``entered`` cannot be left empty."""
         staged = self.warehouse.write(self._pending, rows)
-        vacated = at_risk - _periods_of(staged) if at_risk else set()
-        self.warehouse.write_note(self._pending, {"vacated": sorted(vacated)})
+        occupied = entered if entered == periods else _periods_of(staged)
+        change = {"periods": sorted(periods), "vacated": sorted(periods - occupied)}
+        self.warehouse.write_note(self._pending, change)
         self._publish_pending()
 
     def _publish_pending(self) -> None:
@@ -119,7 +127,8 @@ class PartitionedTable:
         rows = self._files(self._pending)
         if pending["vacated"]:
             vacancies = self.warehouse.spark.createDataFrame(pa.table({PERIOD: pending["vacated"]}))
-            rows = rows.unionByName(vacancies.withColumn(_VACANT, F.lit(True)), True)
+            vacancies = vacancies.withColumn(_VACANT, F.lit(True))
+            rows = rows.unionByName(vacancies, allowMissingColumns=True)
         self._overwrite(rows, "dynamic")
         self.warehouse.write_note(self._pending, {})
 

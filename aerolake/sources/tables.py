@@ -1,10 +1,13 @@
-"""The input tables.
+"""The input tables that jobs read.
 
-Each is the file or folder ``<name>.parquet`` in the data folder or, failing that, ``<name>.csv``.
+Jobs take them as a folder, where each is the file or folder ``<name>.parquet`` or, failing that,
+``<name>.csv``. Or they take them as DataFrames by name, such as catalog tables or one month of
+flights.
 """
 
 import hashlib
 from collections.abc import Mapping
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,48 +15,73 @@ from pyspark.sql import functions as F
 from aerolake.sources import csv, files
 from aerolake.sources.schemas import INPUT_TABLES, ddl
 
+InputData = str | Mapping[str, DataFrame]
 
-def _location(spark: SparkSession, data_dir: str, name: str) -> str:
-    as_parquet, as_csv = (files.join(data_dir, f"{name}.{kind}") for kind in ("parquet", "csv"))
-    only_csv = not files.exists(spark, as_parquet) and files.exists(spark, as_csv)
-    return as_csv if only_csv else as_parquet
 
+def read_table(spark: SparkSession, data: InputData, name: str) -> DataFrame:
+    """An input table under its declared schema. An absent column or unreadable value is null."""
+    columns = INPUT_TABLES[name]
+    if isinstance(data, Mapping):
+        return _conformed(data[name], columns)
+    location = _location(spark, data, name)
+    if location.endswith(".csv"):
+        return _from_text(csv.read_as_text(spark, location), columns)
+    return spark.read.schema(ddl(columns)).parquet(location)
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table under its declared schema. A column that the files lack is null.
-
-    A registry in CSV needs no ``record_no``; the order of its lines stands in.
-    """
-    location, columns = _location(spark, data_dir, name), INPUT_TABLES[name]
-    if location.endswith(".parquet"):
-        return spark.read.schema(ddl(columns)).parquet(location)
-    text = csv.read_as_text(spark, location)
-    if "record_no" in columns and "record_no" not in text.columns:
-        text = text.withColumn("record_no", F.monotonically_increasing_id())
-    return csv.with_declared_types(text, columns)
 
+def absent_columns(spark: SparkSession, data: InputData, name: str) -> list[str]:
+    """The declared columns that an input table does not really hold."""
+    if isinstance(data, Mapping):
+        given = data[name]
+    elif (location := _location(spark, data, name)).endswith(".csv"):
+        given = csv.read_as_text(spark, location)
+    else:
+        given = spark.read.parquet(location)
+    return [column for column in INPUT_TABLES[name] if column not in given.columns]
 
-def absent_columns(spark: SparkSession, data_dir: str, name: str) -> list[str]:
-    """The declared columns that an input table's files do not hold."""
-    location = _location(spark, data_dir, name)
-    is_parquet = location.endswith(".parquet")
-    stored = spark.read.parquet(location) if is_parquet else csv.read_as_text(spark, location)
-    return [column for column in INPUT_TABLES[name] if column not in stored.columns]
 
+def input_version(spark: SparkSession, data: InputData) -> str:
+    """A short token that changes when an input table is added, replaced or extended.
 
-def input_version(spark: SparkSession, data_dir: str) -> str:
-    """A short token that changes when an input table is added, replaced or extended."""
-    stamps = [files.stamp(spark, _location(spark, data_dir, name)) for name in INPUT_TABLES]
-    return hashlib.sha256(repr((str(data_dir), stamps)).encode()).hexdigest()[:16]
+    What lies behind a DataFrame can change unseen, so DataFrames count as new every time.
+    """
+    if isinstance(data, Mapping):
+        return uuid4().hex
+    stamps = [files.stamp(spark, _location(spark, data, name)) for name in INPUT_TABLES]
+    return hashlib.sha256(repr((str(data), stamps)).encode()).hexdigest()[:16]
 
 
 def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     """An empty table with the given column names and types."""
-    nulls = [F.lit(None).cast(data_type).alias(name) for name, data_type in columns.items()]
-    return spark.range(0).select(*nulls)
+    return _conformed(spark.range(0), columns)
 
 
 def publish_view(name: str, rows: DataFrame) -> DataFrame:
     """Make rows available to the session's SQL under a name, replacing an earlier view."""
     rows.createOrReplaceTempView(name)
     return rows.sparkSession.table(name)
+
+
+def _location(spark: SparkSession, folder: str, name: str) -> str:
+    as_parquet, as_csv = (files.join(folder, f"{name}.{kind}") for kind in ("parquet", "csv"))
+    only_csv = not files.exists(spark, as_parquet) and files.exists(spark, as_csv)
+    return as_csv if only_csv else as_parquet
+
+
+def _conformed(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    present = set(rows.columns)
+    values = {name: F.col(name) if name in present else F.lit(None) for name in columns}
+    return rows.select(*[values[name].try_cast(kind).alias(name) for name, kind in columns.items()])
+
+
+def _from_text(text: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    # Tools that hold missing numbers as NaN write a whole column as 12.0 and so on.
+    repairs = {
+        name: F.regexp_replace(name, r"\.0+\z", "")
+        for name in text.columns
+        if columns.get(name) in ("int", "bigint")
+    }
+    if "record_no" in columns and "record_no" not in text.columns:
+        # A registry file's lines are in the order of its records.
+        repairs["record_no"] = F.monotonically_increasing_id()
+    return _conformed(text.withColumns(repairs), columns)

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from aerolake.sources import csv, files
 from aerolake.sources.scratch import shared_folder
-from aerolake.sources.tables import input_version
+from aerolake.sources.tables import InputData, input_version
 
 # A CSV file whose values may hold line breaks is read by a single task, so files stay small.
 _CSV_ROWS_PER_FILE = 1_000_000
@@ -27,7 +27,7 @@ class Warehouse:
     root: str
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str, root: str | None = None) -> "Warehouse":
+    def open(cls, spark: SparkSession, data: InputData, root: str | None = None) -> "Warehouse":
         """The warehouse at ``root``, or else a private one in the cluster's shared folder.
 
         A private warehouse belongs to one Spark application and one version of the input, so jobs
@@ -35,7 +35,7 @@ class Warehouse:
         """
         if root is None:
             owner = spark.sparkContext.applicationId
-            version = input_version(spark, data_dir)
+            version = input_version(spark, data)
             root = files.join(shared_folder(spark), "aerolake", owner, version)
         return cls(spark, str(root))
 

@@ -55,7 +55,8 @@ def read_stream(
 ) -> DataFrame:
     """The Parquet files that appear in a folder, under the declared schema of an input table."""
     reader = spark.readStream.schema(ddl(INPUT_TABLES[table]))
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    # By default, Spark ignores a file that is a week older than the newest one.
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").parquet(folder)
 
 
 def thinned(stream: DataFrame) -> DataFrame:

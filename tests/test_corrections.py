@@ -22,7 +22,7 @@ from aerolake.sources.partitioned import PartitionedTable
 from aerolake.sources.tables import read_table
 from aerolake.sources.warehouse import NotStoredError
 from tests.builders import flight, update
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_same_rows
 
 FLIGHTS = [
     flight("JAN", "2024-01-05 10:00:00"),
@@ -85,7 +85,13 @@ class TestStoredTables:
         with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
             patch.setattr(PartitionedTable, "_overwrite", stop_halfway)
             job(spark, data_dir, warehouse_dir=warehouse.root)
+
+        stored = PartitionedTable(warehouse, table, "flight_date")
+        damaged = files_of(warehouse, table, "2024-03")
+        seen_meanwhile = stored.read().collect()
+        assert files_of(warehouse, table, "2024-03") == damaged
         assert_matches_sql(job(spark, data_dir, warehouse_dir=warehouse.root), sql, data_dir)
+        assert_same_rows(stored.read(), seen_meanwhile)
 
 
 def test_a_table_keeps_the_partitioning_it_was_created_with(spark, warehouse, tables):

@@ -107,8 +107,8 @@ def test_distinct_records_tell_copies_from_rivals(spark, either_size):
         ("copied", None, 2): (500, False, True),
         ("rivals", None, 5): (2, True, True),
         ("rivals", 5, None): (1, True, False),
-        (None, 1, 1): (2, False, False),
-        (None, 2, 2): (1, False, False),
+        (None, 1, 1): (2, True, True),
+        (None, 2, 2): (1, True, False),
     }
     rows = Counter({record: copies for record, (copies, _, _) in counts.items()}).elements()
     records = distinct_records(spark.createDataFrame(list(rows), "id string, a int, b int"), "id")

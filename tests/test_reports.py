@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from aerolake.functions.parsing import parse_time
 from aerolake.plans.reports import analyses, dashboards, extracts, kpis, views
 from tests.builders import airport, flight, report
 from tests.support import assert_same_rows, executed_plan
@@ -29,6 +30,20 @@ def test_kpis_round_halves_up_and_extracts_to_even(spark, tables):
     assert extracts.bi_airline_scorecard(spark, data_dir).first().avg_delay_mins == 0.12
 
 
+def test_a_job_runs_on_dataframes_as_it_does_on_a_folder(spark, odd_dir):
+    flights = spark.read.parquet(f"{odd_dir}/flights_raw.parquet")
+    typed = {
+        "flights_raw": flights.withColumn("crs_dep_time", parse_time("crs_dep_time")),
+        "weather_hourly": spark.read.parquet(f"{odd_dir}/weather_hourly.parquet").drop("snowfall"),
+    }
+    from_folder = analyses.weather_analysis(spark, odd_dir)
+    assert_same_rows(analyses.weather_analysis(spark, typed), from_folder)
+
+    december = {"flights_raw": flights.where("month(flight_date) = 12")}
+    (month,) = kpis.kpi_monthly_delay_trend(spark, december).collect()
+    assert month.year_month == "2024-12"
+
+
 def test_ties_at_the_cut_go_to_the_smaller_code_point(spark, tables):
     codes = ["𝔛", "a", "ｚ", "B"]
     data_dir = tables(

@@ -1,6 +1,7 @@
 """Streams that are fed late, repeated and out-of-order rows, stopped, and started again."""
 
-from datetime import date, datetime
+import os
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -16,7 +17,7 @@ from tests.support import assert_same_rows
 
 
 class Inbox:
-    """A folder that a stream watches. Each delivery becomes one batch."""
+    """A folder that a stream watches. Each delivery is one batch, a month older than the last."""
 
     def __init__(self, spark, folder: Path, table: str):
         self.folder, self.table = folder / table, table
@@ -25,7 +26,10 @@ class Inbox:
 
     def deliver(self, *rows):
         number = len(list(self.folder.iterdir()))
-        write_table(self.folder / f"{number}.parquet", self.table, list(rows))
+        path = self.folder / f"{number}.parquet"
+        write_table(path, self.table, list(rows))
+        written = (datetime.now() - timedelta(days=30 * number)).timestamp()
+        os.utime(path, (written, written))
 
 
 @pytest.fixture
