@@ -8,32 +8,11 @@ from aerolake import cli
 from aerolake.models.store import ModelStore
 from aerolake.plans import daily
 from aerolake.plans.daily import MODES, STAGES, DailyStages, daily_refresh
+from aerolake.plans.daily_sql import STAGE_ROWS_SQL
 from aerolake.plans.modelling.evaluation import EVALUATION_SUMMARY
 from aerolake.plans.quality.gate import QualityGateError
-from aerolake.plans.quality.gate_sql import QUARANTINE_VERDICTS_SQL
-from aerolake.plans.shared_sql import CLEAN_FLIGHTS, HAS_ROUTE
 from tests.builders import SMALL_MODELS, flight, odd_tables, write_table
-from tests.support import assert_same_rows, duckdb_over
-
-STAGE_ROWS_SQL = f"""
-WITH accepted AS (
-    SELECT DISTINCT * FROM {CLEAN_FLIGHTS} WHERE flight_id IN (
-        SELECT flight_id FROM ({QUARANTINE_VERDICTS_SQL}) WHERE verdict = 'accepted')),
-flown AS (FROM accepted WHERE cancelled_flag = 0)
-SELECT (SELECT count(*) FROM flights_raw),
-    (SELECT count(*) FROM {CLEAN_FLIGHTS}),
-    (SELECT count(*) FROM accepted),
-    (SELECT list_unique(list(origin_airport) || list(destination_airport))
-        FROM accepted WHERE {HAS_ROUTE}),
-    (SELECT count(*) FROM accepted),
-    (SELECT count(*) FROM flown),
-    (SELECT 23 + count(DISTINCT airline_code) + count(DISTINCT origin_airport)
-        + count(DISTINCT destination_airport) FROM flown),
-    (SELECT 14 * count(*) FROM airports WHERE hub_status = 'Hub' AND 17 <= (
-        SELECT count(DISTINCT flight_date) FROM accepted WHERE origin_airport = airport_code)),
-    (SELECT 1 + count(DISTINCT airline_code) + count(DISTINCT origin_airport)
-        + count(DISTINCT origin_airport || '-' || destination_airport) FROM accepted)
-"""
+from tests.support import assert_same_rows, sql_rows
 
 
 class Rehearsal:
@@ -87,10 +66,9 @@ def test_a_stopped_and_restarted_run_stores_everything(refresh, warehouse, table
         {name: None if value == "" else value for name, value in row.items()}
         for row in inputs["flights_raw"]
     ]
-    with duckdb_over(tables(**inputs)) as database:
-        (expected,) = database.sql(STAGE_ROWS_SQL).fetchall()
-    assert all(expected)
-    assert_same_rows(refresh(data_dir), zip(STAGES, range(1, 10), expected))
+    expected = sql_rows(STAGE_ROWS_SQL, tables(**inputs))
+    assert all(rows > 0 for _, _, rows in expected)
+    assert_same_rows(refresh(data_dir), expected)
     assert ModelStore(warehouse).threshold()
     assert "ROC area" in Path(warehouse.path(EVALUATION_SUMMARY)).read_text()
 

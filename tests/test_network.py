@@ -18,8 +18,9 @@ from aerolake.plans.network.graph import (
     airport_graph_metrics,
     betweenness_by_frequency,
 )
+from aerolake.plans.network.graph_sql import ROUTE_EDGES_SQL
 from tests.builders import airport, flight
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows, sql_rows
 
 
 def random_graph(seed):
@@ -54,6 +55,30 @@ def betweenness_by_listing_paths(lengths):
     return totals
 
 
+def betweenness_by_all_distances(lengths):
+    """For graphs too large to list their paths: Floyd-Warshall, counting shortest paths too."""
+    nodes = nodes_in(lengths)
+    distance = np.array([[lengths.get((a, b), np.inf) for b in nodes] for a in nodes])
+    np.fill_diagonal(distance, 0)
+    paths = (np.isfinite(distance) & (distance > 0)).astype(float)
+
+    def by_way_of(node):
+        detour = distance[:, node, None] + distance[node]
+        is_tied = np.isclose(detour, distance, rtol=1e-12, atol=0)
+        return detour, is_tied, np.outer(paths[:, node], paths[node])
+
+    for node in range(len(nodes)):
+        detour, is_tied, count = by_way_of(node)
+        is_shorter = (detour < distance) & ~is_tied
+        paths = np.where(is_shorter, count, paths + is_tied * count)
+        distance = np.where(is_shorter, detour, distance)
+    pairs = (len(nodes) - 1) * (len(nodes) - 2)
+    return {
+        name: (is_tied * count / np.maximum(paths, 1)).sum() / pairs
+        for name, (_, is_tied, count) in zip(nodes, map(by_way_of, range(len(nodes))))
+    }
+
+
 def pagerank_by_solving(weights, damping=0.85):
     nodes = nodes_in(weights)
     moves = np.array([[weights.get((src, dst), 0.0) for dst in nodes] for src in nodes])
@@ -92,6 +117,17 @@ def test_airport_metrics_are_exact_and_stored(spark, tables, warehouse, seed):
     assert_same_rows(warehouse.read(AIRPORT_METRICS), expected)
 
 
+def test_measures_of_a_realistic_network_are_exact(spark, sample_dir):
+    weights = {edge[:2]: edge[2] for edge in sql_rows(ROUTE_EDGES_SQL, sample_dir)}
+    central, ranks = betweenness_by_all_distances(weights), pagerank_by_solving(weights)
+    assert_same_rows(
+        [row[:3] for row in airport_graph_metrics(spark, sample_dir).collect()],
+        [(node, round(central[node], 6), round(ranks[node], 6)) for node in ranks],
+    )
+    by_frequency = betweenness_by_all_distances({e: 1 / count for e, count in weights.items()})
+    assert_same_rows(betweenness_by_frequency(spark, sample_dir), by_frequency.items())
+
+
 def test_graphs_too_small_to_have_a_middle(spark, tables, empty_dir):
     assert airport_graph_metrics(spark, empty_dir).collect() == []
     one_loop = tables(flights_raw=flights_on({("a", "a"): 2}))

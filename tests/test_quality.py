@@ -23,9 +23,10 @@ from aerolake.plans.quality.profiles import (
     approx_flight_profile,
     approx_route_delay_quartiles,
 )
+from aerolake.plans.quality.profiles_sql import EXACT_DISTINCT_TAILS_SQL, SORTED_ROUTE_DELAYS_SQL
 from aerolake.sources.schemas import FLIGHTS_RAW
 from tests.builders import flight, report
-from tests.support import duckdb_over
+from tests.support import sql_rows
 
 
 def assert_quartiles_within(quartiles, ordered, rank_error):
@@ -96,12 +97,7 @@ def test_flight_profile_is_within_its_error(spark, any_dir):
 
 
 def test_route_quartiles_are_within_their_error(spark, any_dir):
-    with duckdb_over(any_dir) as database:
-        exact = database.sql(
-            """SELECT origin_airport, destination_airport, list_sort(list(arr_delay_mins))
-            FROM flights_raw WHERE cancelled_flag = 0 AND arr_delay_mins IS NOT NULL
-                AND origin_airport IS NOT NULL AND destination_airport IS NOT NULL GROUP BY 1, 2"""
-        ).fetchall()
+    exact = sql_rows(SORTED_ROUTE_DELAYS_SQL, any_dir)
     routes = approx_route_delay_quartiles(spark, any_dir).collect()
     for got, (*route, delays) in zip(sorted(routes), sorted(exact), strict=True):
         assert (*got[:4], got.max_delay) == (*route, len(delays), delays[0], delays[-1])
@@ -109,14 +105,7 @@ def test_route_quartiles_are_within_their_error(spark, any_dir):
 
 
 def test_distinct_tails_are_within_their_error(spark, any_dir):
-    with duckdb_over(any_dir) as database:
-        exact = database.sql(
-            """SELECT code, coalesce(month, 'all'), count(*), count(DISTINCT tail_number)
-            FROM (SELECT unnest(list_distinct([origin_airport, destination_airport])) AS code,
-                    strftime(flight_date, '%Y-%m') AS month, tail_number
-                FROM flights_raw WHERE tail_number IS NOT NULL AND flight_date IS NOT NULL)
-            GROUP BY code, ROLLUP (month)"""
-        ).fetchall()
+    exact = sql_rows(EXACT_DISTINCT_TAILS_SQL, any_dir)
     estimates = approx_distinct_tails(spark, any_dir).collect()
     for got, wanted in zip(sorted(estimates), sorted(exact), strict=True):
         assert got[:3] == wanted[:3] and got.distinct_tails >= 1
