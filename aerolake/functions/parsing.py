@@ -8,23 +8,28 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DATE_SHAPE = r"(?!0000)\d{4}-\d\d-\d\d"
+_TIME_SHAPE = rf"{_DATE_SHAPE} \d\d:[0-5]\d:[0-5]\d"
 
 
-def _cast_if_shaped(text: Column | str, shape: str, data_type: str) -> Column:
-    text = F.col(text) if isinstance(text, str) else text
-    return F.when(text.rlike(rf"\A{shape}\z"), text.try_cast(data_type))
+def _if_shaped(column: str, shape: str) -> Column:
+    return F.when(F.col(column).rlike(rf"\A{shape}\z"), F.col(column))
 
 
-def parse_time(text: Column | str) -> Column:
+def parse_time(column: str) -> Column:
     """Read ``yyyy-MM-dd HH:mm:ss`` as a time without zone."""
-    return _cast_if_shaped(text, rf"{_DATE_SHAPE} \d\d:\d\d:\d\d", "timestamp_ntz")
+    return _if_shaped(column, _TIME_SHAPE).try_cast("timestamp_ntz")
 
 
-def parse_date(text: Column | str) -> Column:
+def parse_hour(column: str) -> Column:
+    """Read ``yyyy-MM-dd HH:mm:ss`` as the start of its hour, faster than by way of the time."""
+    return _if_shaped(column, _TIME_SHAPE).substr(1, len("yyyy-MM-dd HH")).try_cast("timestamp_ntz")
+
+
+def parse_date(column: str) -> Column:
     """Read ``yyyy-MM-dd``."""
-    return _cast_if_shaped(text, _DATE_SHAPE, "date")
+    return _if_shaped(column, _DATE_SHAPE).try_cast("date")
 
 
-def parse_int(text: Column | str) -> Column:
+def parse_int(column: str) -> Column:
     """Read an optional sign and digits that fit 32 bits."""
-    return _cast_if_shaped(text, r"[+-]?\d+", "int")
+    return _if_shaped(column, r"[+-]?\d+").try_cast("int")

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.functions.dates import hour_start
 from aerolake.functions.numbers import sum_or_zero
-from aerolake.functions.parsing import parse_time
+from aerolake.functions.parsing import parse_hour
 from aerolake.operators.reshape import stack
 from aerolake.sources.tables import InputData, read_table
 
@@ -53,14 +52,14 @@ def weather_join_audit(spark: SparkSession, data: InputData) -> DataFrame:
     departures = (
         read_table(spark, data, "flights_raw")
         .where(F.col("origin_airport").isNotNull())
-        .groupBy("origin_airport", hour_start(parse_time("crs_dep_time")).alias("hour"))
+        .groupBy("origin_airport", parse_hour("crs_dep_time").alias("hour"))
         .agg(F.count("*").alias("departures"))
     )
     stations = (
         read_table(spark, data, "weather_hourly")
         .groupBy(
             F.col("airport_code").alias("origin_airport"),
-            hour_start(parse_time("utc_timestamp")).alias("hour"),
+            parse_hour("utc_timestamp").alias("hour"),
         )
         .agg(F.count("*").alias("reports"))
     )

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.functions.dates import hour_start
 from aerolake.functions.flights import (
     ROUTE,
     arrived_late,
@@ -14,7 +13,7 @@ from aerolake.functions.flights import (
     route_label,
 )
 from aerolake.functions.numbers import rounded_mean, rounded_pct, rounded_ratio, rounded_share_pct
-from aerolake.functions.parsing import parse_time
+from aerolake.functions.parsing import parse_hour, parse_time
 from aerolake.sources.tables import InputData, read_table
 
 
@@ -116,7 +115,7 @@ def weather_analysis(spark: SparkSession, data: InputData, *, min_flights: int =
         read_table(spark, data, "flights_raw")
         .groupBy(
             F.col("origin_airport").alias("airport_code"),
-            hour_start(parse_time("crs_dep_time")).alias("hour"),
+            parse_hour("crs_dep_time").alias("hour"),
         )
         .agg(
             F.count("*").alias("flights"),

@@ -8,7 +8,7 @@ it is stopped; without, until it has worked off the files that are there.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolake.functions.dates import hour_start
+from aerolake.functions.dates import MONTHLY, hour_start
 from aerolake.functions.flights import arrived_late, is_cancelled, surge_alert
 from aerolake.functions.numbers import rounded_pct
 from aerolake.functions.parsing import parse_time
@@ -62,9 +62,15 @@ def track_hourly_traffic(
 
 
 def track_flight_state(
-    updates: DataFrame, warehouse: Warehouse, interval: str | None = None
+    updates: DataFrame,
+    warehouse: Warehouse,
+    interval: str | None = None,
+    period_format: str = MONTHLY,
 ) -> LiveTable:
-    """Keep the newest version, the status and the number of versions of every corrected flight."""
+    """Keep the newest version, the status and the number of versions of every corrected flight.
+
+    A batch rewrites the partitions of its flights, so a very large table needs daily ones.
+    """
     status = F.when(is_cancelled(), "cancelled").when(arrived_late(), "delayed")
     messages = updates.where(F.col("flight_id").isNotNull()).select(
         "flight_id",
@@ -85,7 +91,7 @@ def track_flight_state(
         )
         .select("flight_id", "current.*", "versions")
     )
-    table = PartitionedTable(warehouse, FLIGHT_STATE, "flight_date")
+    table = PartitionedTable(warehouse, FLIGHT_STATE, "flight_date", period_format)
     return keep_current(states, table, ["flight_id"], interval)
 
 

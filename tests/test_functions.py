@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from aerolake.functions.dates import hour_start, is_among, minutes_between
 from aerolake.functions.flights import surge_alert, touched_airports
 from aerolake.functions.numbers import finite_or_null, rounded_ratio
-from aerolake.functions.parsing import parse_date, parse_int, parse_time
+from aerolake.functions.parsing import parse_date, parse_hour, parse_int, parse_time
 from tests.builders import DAMAGED_TIMES, INFINITY, NAN
 
 
@@ -22,10 +22,11 @@ def evaluate(spark):
     return values_of
 
 
-def test_only_well_formed_existing_times_are_read(evaluate):
+@pytest.mark.parametrize("parse, clock", [(parse_time, (23, 59, 59)), (parse_hour, (23, 0, 0))])
+def test_only_well_formed_existing_times_are_read(evaluate, parse, clock):
     texts = ["2024-02-29 23:59:59", None, *DAMAGED_TIMES]
-    first, *rest = evaluate(parse_time("text"), "text string", texts)
-    assert first == datetime(2024, 2, 29, 23, 59, 59)
+    first, *rest = evaluate(parse("text"), "text string", texts)
+    assert first == datetime(2024, 2, 29, *clock)
     assert set(rest) == {None}
 
 
