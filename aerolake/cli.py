@@ -15,6 +15,7 @@ from aerolake.models.scoring import Scorer
 from aerolake.models.store import ModelStore
 from aerolake.plans.daily import MODES, daily_refresh
 from aerolake.plans.loading.deliveries import delivery_ledger, ingest_delivery
+from aerolake.plans.loading.star_schema import attach_star_schema
 from aerolake.plans.quality.gate import QualityGateError
 from aerolake.session import build_session
 from aerolake.sources.warehouse import NotStoredError, Warehouse
@@ -77,6 +78,14 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return delivery_ledger(warehouse)
 
 
+def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    attach_star_schema(Warehouse(spark, args.warehouse))
+    for name, job in batch_jobs().items():
+        if name.startswith(("staging_", "view_")):
+            job(spark, args.data)
+    return spark.sql(args.query)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     start, tables = _STREAMS[args.stream]
     inputs = [read_stream(spark, f"{args.data}/{table}.parquet", table) for table in tables]
@@ -103,6 +112,8 @@ def _parser() -> argparse.ArgumentParser:
     refresh = command("refresh", _refresh, "run the daily job")
     refresh.add_argument("--mode", choices=MODES, default="all")
     command("ingest", _ingest, "load a folder of delivered CSV files")
+    sql = command("sql", _sql, "query the stored star schema and the views with Spark SQL")
+    sql.add_argument("query")
     stream = command("stream", _stream, "keep a table current as Parquet files arrive")
     stream.add_argument("stream", choices=_STREAMS)
     stream.add_argument("--interval", help="such as '1 minute'; without, stop when caught up")

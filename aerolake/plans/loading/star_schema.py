@@ -20,7 +20,7 @@ from aerolake.operators.records import distinct_records
 from aerolake.operators.reshape import stack
 from aerolake.sources import files
 from aerolake.sources.schemas import FLIGHT_TIMES, INPUT_TABLES, TYPED_FLIGHTS
-from aerolake.sources.tables import InputData, no_rows, read_table
+from aerolake.sources.tables import InputData, no_rows, publish_view, read_table
 from aerolake.sources.warehouse import Warehouse
 
 DATABASE = "aerolake"
@@ -156,6 +156,12 @@ def recreate_table(
     return spark.table(name)
 
 
+def attach_star_schema(warehouse: Warehouse) -> None:
+    """Publish the stored tables as views, for a session whose catalog does not remember them."""
+    for table in STAR_TABLES:
+        publish_view(table.name, warehouse.read(f"star/{table.name}"))
+
+
 def load_star_schema(
     spark: SparkSession,
     data: InputData,

@@ -25,7 +25,8 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
-    return build_session("local[*]", settings)
+    # A failed task gets a second attempt, as on a cluster.
+    return build_session("local[*,2]", settings)
 
 
 @pytest.fixture(scope="session")

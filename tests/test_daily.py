@@ -14,6 +14,8 @@ from aerolake.plans.quality.gate import QualityGateError
 from tests.builders import SMALL_MODELS, flight, odd_tables, write_table
 from tests.support import assert_same_rows, sql_rows
 
+PANEL_COLUMNS = "panel string, label string, measure string, amount double"
+
 
 class Rehearsal:
     """Stands in for the stages: notes which ones ran, and lets chosen ones fail."""
@@ -70,6 +72,9 @@ def test_a_stopped_and_restarted_run_stores_everything(refresh, warehouse, table
     assert all(rows > 0 for _, _, rows in expected)
     assert_same_rows(refresh(data_dir), expected)
     assert ModelStore(warehouse).threshold()
+    panels = warehouse.read_csv("dashboards/executive", PANEL_COLUMNS).where("panel = 'status'")
+    accepted = next(rows for stage, _, rows in expected if stage == "validate")
+    assert sum(row.amount for row in panels.collect()) == accepted
     assert "ROC area" in Path(warehouse.path(EVALUATION_SUMMARY)).read_text()
 
 
@@ -125,6 +130,17 @@ def test_the_command_line_lists_and_runs_jobs(spark, odd_dir, tmp_path, capsys):
     assert [row.airport_code for row in spark.read.parquet(output).collect()] == ["AAA", "BBB"]
 
 
+def test_the_command_line_answers_sql_once_the_schema_is_loaded(warehouse, tables, capsys):
+    data_dir = tables(flights_raw=[flight("ONLY", carrier_delay_mins=77)])
+    options = ["--data", data_dir, "--warehouse", warehouse.root]
+    query = """SELECT concat(flight_id, ':', total_carrier_delay)
+        FROM fact_flights JOIN vw_delay_summary USING (flight_date)"""
+    assert cli.main(["sql", query, *options]) == 1
+    assert cli.main(["run", "load_star_schema", *options]) == 0
+    assert cli.main(["sql", query, *options]) == 0
+    assert "ONLY:77" in capsys.readouterr().out
+
+
 def test_the_command_line_drains_a_stream(spark, warehouse, tmp_path, capsys):
     (tmp_path / "flights_raw.parquet").mkdir()
     write_table(tmp_path / "flights_raw.parquet" / "first.parquet", "flights_raw", [flight()])
