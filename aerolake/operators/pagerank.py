@@ -1,16 +1,10 @@
-"""Weighted PageRank.
+"""Weighted PageRank. Each step joins the ranks to the edges and sums what every node receives."""
 
-Each step joins the ranks to the edges and sums what every node receives. A graph that is measured
-to fit the broadcast limit takes the same steps on arrays, which spares it some forty shuffles.
-"""
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolake.operators.graphs import edge_arrays, nodes_of
-from aerolake.operators.joins import lookup, measure
+from aerolake.operators.graphs import nodes_of
+from aerolake.operators.joins import broadcast_if_small, lookup
 from aerolake.sources.scratch import materialize
 
 _STEPS_PER_CHECKPOINT = 6
@@ -22,21 +16,18 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     A walk follows an edge with probability ``damping``, in proportion to the positive weights.
     Otherwise, and from dead ends, it jumps to any node. The ranks sum to 1. Iteration ends when a
     step moves less than ``tolerance`` of all rank.
+
+    Every node receives the same amount from jumps, so that amount only sets the scale of the
+    ranks. It can therefore stay fixed between checkpoints, and no step needs a pass over the dead
+    ends.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1.")
-    edges, is_small = measure(edges.select("src", "dst", "weight"))
-    return (_ranks_by_arrays if is_small else _ranks_by_joins)(edges, damping, tolerance)
-
-
-def _ranks_by_joins(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    """Iterate with a fixed amount that every node receives from jumps.
-
-    Being the same for all nodes, that amount only sets the scale of the ranks. So a step needs no
-    pass over the dead ends.
-    """
     nodes = materialize(nodes_of(edges))
-    moves = materialize(_moves(edges, nodes, damping))
+    if nodes.isEmpty():
+        return nodes.withColumn("pagerank", F.lit(0.0))
+
+    moves = broadcast_if_small(_moves(edges, nodes, damping))
     ranks, jump = nodes.withColumn("rank", F.lit(1.0)), 1 - damping
     while True:
         for _ in range(_STEPS_PER_CHECKPOINT):
@@ -72,16 +63,3 @@ def _step(ranks: DataFrame, moves: DataFrame, jump: float) -> DataFrame:
         .groupBy(F.col("dst").alias("node"))
         .agg(received.alias("rank"), (received - before).alias("change"))
     )
-
-
-def _ranks_by_arrays(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    names, src, dst, weight = edge_arrays(edges, "weight")
-    share = damping * weight / np.bincount(src, weights=weight)[src]
-    ranks = uniform = np.ones(len(names)) / len(names)
-    moved = 1.0
-    while moved >= tolerance:
-        followed = np.bincount(dst, weights=ranks[src] * share, minlength=len(names))
-        before, ranks = ranks, followed + (1 - followed.sum()) * uniform
-        moved = np.abs(ranks - before).sum()
-    result = pa.table({"node": pa.array(names, pa.string()), "pagerank": ranks})
-    return edges.sparkSession.createDataFrame(result)

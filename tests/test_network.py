@@ -144,7 +144,7 @@ def test_busy_routes_count_as_short_and_equal_fractions_tie(spark, tables, copie
     assert_same_rows(result, expected.items())
 
 
-def test_pagerank_by_joins_is_exact(spark, as_if_large):
+def test_pagerank_is_exact_without_broadcasts(spark, as_if_large):
     weights = random_graph(4)
     ranks = pagerank(edge_table(spark, weights, "weight"))
     assert dict(ranks.collect()) == pytest.approx(pagerank_by_solving(weights), abs=1e-9)
