@@ -1,4 +1,4 @@
-"""The rows that each stage of the daily job must put out, in DuckDB SQL over the landed tables."""
+"""The rows that each stage of the daily job must put out, in DuckDB SQL."""
 
 from aerolake.plans.quality.gate_sql import QUARANTINE_VERDICTS_SQL
 from aerolake.plans.shared_sql import CLEAN_FLIGHTS, HAS_ROUTE

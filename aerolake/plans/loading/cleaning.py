@@ -59,7 +59,7 @@ def registered_aircraft(aircraft: DataFrame) -> DataFrame:
 
 def with_aircraft(flights: DataFrame, aircraft: DataFrame) -> DataFrame:
     """Add ``year_built``, ``capacity`` and ``aircraft_age``, which is never negative."""
-    age = F.year("flight_date") - F.coalesce("year_built", F.lit(ASSUMED_YEAR_BUILT))
+    age = F.try_subtract(F.year("flight_date"), F.coalesce("year_built", F.lit(ASSUMED_YEAR_BUILT)))
     return lookup(flights, registered_aircraft(aircraft), "tail_number").select(
         *flights.columns,
         "year_built",

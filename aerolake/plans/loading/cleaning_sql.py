@@ -6,7 +6,8 @@ CLEANED_FLIGHTS_SQL = f"""
 SELECT f.* EXCLUDE (temperature, wind_speed, visibility, precipitation, weather_condition),
     year_built, capacity,
     CASE WHEN flight_date IS NOT NULL
-        THEN greatest(year(flight_date) - coalesce(year_built, 2015), 0) END::INT AS aircraft_age,
+        THEN TRY_CAST(greatest(year(flight_date) - coalesce(year_built, 2015), 0) AS INT)
+    END AS aircraft_age,
     temperature, wind_speed, visibility, precipitation, weather_condition
 FROM {FLIGHTS_WITH_WEATHER} f LEFT JOIN {FIRST_AIRCRAFT_RECORDS} USING (tail_number)
 """

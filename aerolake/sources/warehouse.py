@@ -3,6 +3,7 @@
 import json
 from collections.abc import Callable
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -76,9 +77,17 @@ class Warehouse:
         writer.csv(self.path(name), mode="overwrite")
         return self.read_csv(name, rows.schema)
 
-    def read_csv(self, name: str, schema: StructType | str) -> DataFrame:
-        """A stored CSV folder. Empty text is null; a wrong header or value is an error."""
+    def read_csv(
+        self, name: str, schema: StructType | str, *, keep_empty_text: bool = False
+    ) -> DataFrame:
+        """A stored CSV folder. A wrong header or value is an error.
+
+        Like most CSV tools, this reads empty text as null, unless it is told to keep it.
+        """
         reader = self.spark.read.schema(schema).options(**csv.LOSSLESS)
+        if keep_empty_text:
+            # Spark tells "" from a bare field only if the null marker is some text no field holds.
+            reader = reader.option("nullValue", uuid4().hex)
         return reader.csv(
             self._finished(name), multiLine=True, enforceSchema=False, mode="FAILFAST"
         )

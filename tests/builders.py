@@ -238,6 +238,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
             {"record_no": 2, "tail_number": "T2"},
             {"record_no": 3, "tail_number": "T2", "capacity": 50, "year_built": 2001},
             {"record_no": 4, "tail_number": "T3", "capacity": 75, "year_built": 2031},
+            {"record_no": 7, "tail_number": "", "year_built": -(2**31)},
             {"record_no": 6, "tail_number": "IDLE", "manufacturer": 'Bolt, "Nut" & Co'},
         ],
         "airports": [

@@ -11,7 +11,7 @@ from aerolake.plans.daily import MODES, STAGES, DailyStages, daily_refresh
 from aerolake.plans.daily_sql import STAGE_ROWS_SQL
 from aerolake.plans.modelling.evaluation import EVALUATION_SUMMARY
 from aerolake.plans.quality.gate import QualityGateError
-from tests.builders import SMALL_MODELS, flight, odd_tables, write_table
+from tests.builders import SMALL_MODELS, flight, write_table
 from tests.support import assert_same_rows, sql_rows
 
 PANEL_COLUMNS = "panel string, label string, measure string, amount double"
@@ -50,9 +50,7 @@ def refresh(spark, warehouse, empty_dir):
     return run
 
 
-def test_a_stopped_and_restarted_run_stores_everything(refresh, warehouse, tables, monkeypatch):
-    inputs = odd_tables()
-    data_dir = tables(**inputs)
+def test_a_stopped_and_restarted_run_stores_everything(refresh, warehouse, odd_dir, monkeypatch):
     features = DailyStages.features
 
     def stop_after_writing(stages):
@@ -61,16 +59,11 @@ def test_a_stopped_and_restarted_run_stores_everything(refresh, warehouse, table
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(DailyStages, "features", stop_after_writing)
-        refresh(data_dir)
-
-    # Landing as CSV turns empty text into null.
-    inputs["flights_raw"] = [
-        {name: None if value == "" else value for name, value in row.items()}
-        for row in inputs["flights_raw"]
-    ]
-    expected = sql_rows(STAGE_ROWS_SQL, tables(**inputs))
+        refresh(odd_dir)
+
+    expected = sql_rows(STAGE_ROWS_SQL, odd_dir)
     assert all(rows > 0 for _, _, rows in expected)
-    assert_same_rows(refresh(data_dir), expected)
+    assert_same_rows(refresh(odd_dir), expected)
     assert ModelStore(warehouse).threshold()
     panels = warehouse.read_csv("dashboards/executive", PANEL_COLUMNS).where("panel = 'status'")
     accepted = next(rows for stage, _, rows in expected if stage == "validate")

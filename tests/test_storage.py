@@ -86,8 +86,7 @@ def test_landed_tables_read_back_unchanged_also_after_a_rerun(spark, warehouse,
     land(warehouse, tables(flights_raw=[flight("EARLIER")]))
     land(warehouse, odd_dir)
     for name in RAW_TABLES:
-        original = read_table(spark, odd_dir, name).replace("", None)
-        assert_same_rows(read_landed(warehouse, name), original)
+        assert_same_rows(read_landed(warehouse, name), read_table(spark, odd_dir, name))
 
 
 def test_inputs_may_be_csv_with_columns_in_any_order(spark, tmp_path):
@@ -175,7 +174,7 @@ def test_star_schema_is_typed_constrained_and_prunable(spark, warehouse, tables,
     ids = [row.flight_id for row in facts.collect()]
     assert len(ids) == len(set(ids)) and "HOT" in ids and "EARLIER" not in ids
     seats = dict(spark.table("ops.dim_aircraft").select("tail_number", "capacity").collect())
-    assert seats == {"T1": 180, "T2": None, "T3": 75, "IDLE": None}
+    assert seats == {"T1": 180, "T2": None, "T3": 75, "": None, "IDLE": None}
     hot = warehouse.read(REJECTED_ROWS).where(F.col("record").contains('"flight_id":"HOT"'))
     assert_same_rows(hot.drop("record"), [("fact_flights", "duplicate_key", 299)])
     assert "= 2024-12)]" in executed_plan(facts.where("flight_month = '2024-12'"))
