@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.operators.execution import ship_with_tasks
-from aerolake.operators.graphs import edge_arrays, nodes_of
+from aerolake.operators.graphs import nodes_of
 from aerolake.operators.joins import measure
 from aerolake.operators.reshape import stack
 from aerolake.sources.scratch import materialize
@@ -45,9 +45,11 @@ def betweenness(edges: DataFrame, tie_tolerance: float = 0.0) -> DataFrame:
 
 def _dependencies_by_broadcast(edges: DataFrame, tie_tolerance: float) -> tuple[DataFrame, int]:
     spark = edges.sparkSession
-    arrays = edge_arrays(edges, "length")
-    node_count = len(arrays[0])
-    graph = spark.sparkContext.broadcast(arrays)
+    table = edges.toArrow().sort_by([("src", "ascending"), ("dst", "ascending")])
+    ends = np.concatenate([table["src"].to_numpy(), table["dst"].to_numpy()])
+    names, numbers = np.unique(ends, return_inverse=True)
+    node_count = len(names)
+    graph = spark.sparkContext.broadcast((names, *np.split(numbers, 2), table["length"].to_numpy()))
 
     def sum_over_sources(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nodes, src, dst, length = graph.value

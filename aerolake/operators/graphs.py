@@ -1,6 +1,5 @@
 """Graphs are tables of edges between the text columns ``src`` and ``dst``."""
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,17 +7,3 @@ from pyspark.sql import functions as F
 def nodes_of(edges: DataFrame) -> DataFrame:
     """Every ``node`` at either end of an edge, once."""
     return edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-
-
-def edge_arrays(
-    edges: DataFrame, value: str
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Node names, then each edge's source number, destination number and value.
-
-    This fetches the edges, so the caller must have measured them to be small.
-    """
-    table = edges.toArrow().sort_by([("src", "ascending"), ("dst", "ascending")])
-    ends = np.concatenate([table["src"].to_numpy(), table["dst"].to_numpy()])
-    names, numbers = np.unique(ends, return_inverse=True)
-    src, dst = np.split(numbers, 2)
-    return names, src, dst, table[value].to_numpy()

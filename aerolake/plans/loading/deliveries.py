@@ -82,7 +82,8 @@ def ingest_delivery(warehouse: Warehouse, delivery_dir: str) -> DataFrame:
     """Load a delivery and return all delivered flights so far.
 
     Both the flights and the lines set aside are partitioned by file. Loading a file again replaces
-    that file's partition and no other, so it adds no rows.
+    that file's partition and no other, so it adds no rows. A new version without any readable
+    flight leaves the file's earlier flights in place.
     """
     spark = warehouse.spark
     lines = read_delivery(spark, delivery_dir)
