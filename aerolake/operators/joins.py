@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from aerolake.sources.scratch import materialize
 
@@ -16,18 +17,29 @@ _BYTES_PER_ROW, _BYTES_PER_FIELD = 48, 12
 _MORE_PARTITIONS_THAN_ANY_SHUFFLE = 1 << 24
 
 
+def fits_broadcast(stored: DataFrame, default_limit: int = DEFAULT_BROADCAST_LIMIT) -> bool:
+    """Measure a computed table against the session's broadcast limit, or else the given one."""
+    row = F.struct(*stored.columns)
+    size = stored.agg(F.sum(_BYTES_PER_ROW + _bytes_of(row, stored.schema))).first()[0] or 0
+    return size <= int(stored.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(default_limit)))
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), F.lit(0))
+    fixed = F.lit(_BYTES_PER_FIELD).cast("long")
+    if isinstance(kind, ArrayType):
+        total = F.aggregate(value, fixed, lambda n, item: n + _bytes_of(item, kind.elementType))
+        return F.coalesce(total, fixed)
+    if isinstance(kind, (StringType, BinaryType)):
+        return fixed + F.coalesce(F.octet_length(value), F.lit(0))
+    return fixed
+
+
 def measure(table: DataFrame) -> tuple[DataFrame, bool]:
-    """Compute a table of flat columns once, and tell whether it is small enough to broadcast."""
-    text_bytes = [
-        F.coalesce(F.octet_length(name), F.lit(0))
-        for name, data_type in table.dtypes
-        if data_type == "string"
-    ]
-    row_bytes = sum(text_bytes, F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(table.columns)))
+    """Compute a table once, and tell whether it is small enough to broadcast."""
     stored = materialize(table)
-    size = stored.agg(F.sum(row_bytes)).first()[0] or 0
-    limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    return stored, size <= int(limit)
+    return stored, fits_broadcast(stored)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
