@@ -35,9 +35,9 @@ def row_key(*content: Column | str) -> Column:
     return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64(*content).alias("content"))
 
 
-def spare_name(rows: DataFrame) -> str:
+def spare_name(rows: DataFrame, purpose: str) -> str:
     """A column name that the rows do not use."""
-    return "_" * max(map(len, rows.columns)) + "own"
+    return "_" * max(map(len, rows.columns)) + purpose
 
 
 def settle(rows: DataFrame) -> DataFrame:
@@ -69,10 +69,12 @@ def with_notes(
 
     ``notes`` has at most one row per ``key``. Its names never meet those of the documents.
     """
-    name = spare_name(documents)
-    side = settle_for_join(notes).select(F.struct(*notes.columns).alias(name))
-    joined = documents.join(side, key == F.col(name)["key"], "left")
-    return joined.withColumns(dict(columns(F.col(name)))).drop(name)
+    note, own_key = spare_name(documents, "note"), spare_name(documents, "key")
+    side = settle_for_join(notes).select(F.struct(*notes.columns).alias(note))
+    # With the key as a column, a shuffle carries the texts only if the caller needs them.
+    keyed = documents.withColumn(own_key, key)
+    joined = keyed.join(side, F.col(own_key) == F.col(note)["key"], "left")
+    return joined.withColumns(dict(columns(F.col(note)))).drop(note, own_key)
 
 
 def sample_by_id(rows: DataFrame, id_column: str, limit: int) -> DataFrame:

@@ -95,7 +95,7 @@ def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness())
     repeated_ids = affected.where("kept")
     if repeated_ids.isEmpty():
         return survivors
-    name = spare_name(documents)
+    name = spare_name(documents, "best")
     best = F.max_by(F.struct("*"), F.struct("text")).alias(name)
     repeated = documents.join(repeated_ids, "doc_id", "left_semi")
     return survivors.unionByName(repeated.groupBy("doc_id").agg(best).select(f"{name}.*"))

@@ -43,7 +43,7 @@ def apply_quality_rules(
     if the row neither failed nor was depleted. A null or empty text fails for want of words. All
     other odd rows are treated as in ``remove_frequent_lines``.
     """
-    name = spare_name(documents)
+    name = spare_name(documents, "counts")
     # Behind a generator, a later filter on the verdict cannot make Spark count everything twice.
     counted = documents.withColumn(name, F.explode(F.array(text_statistics(F.col("text")))))
     counts = {field: F.col(name)[field] for field in counted.schema[name].dataType.names}
