@@ -59,8 +59,8 @@ def remove_frequent_lines(
 ) -> DataFrame:
     """Take boilerplate lines out of ``text``, and add ``n_removed_lines`` and ``depleted``.
 
-    Lines are compared in lower case, with numbers as 0 and white space as single inner spaces.
-    Blank lines always stay. Documents with the same text count as one, so that copies and repeated
+    Lines are compared and measured in lower case, without digits and white space; those with
+    nothing else always stay. Documents with the same text count as one, so that copies and repeated
     rows never deplete their original; dropping those is left to deduplication.
 
     Every row comes back once, also one without an id or with that of another row, and an empty
@@ -71,8 +71,7 @@ def remove_frequent_lines(
 
 
 def _normalised(line: Column) -> Column:
-    spaced = F.regexp_replace(line, r"\s{2,}|[\x09-\x0D]", " ")
-    return F.lower(F.trim(F.regexp_replace(spaced, r"\d+", "0")))
+    return F.lower(F.regexp_replace(F.replace(line, F.lit(" ")), r"[0-9\x09-\x0D]", ""))
 
 
 def _frequent_lines(documents: DataFrame, host: str, limits: QualityLimits) -> DataFrame:

@@ -20,8 +20,7 @@ repeats AS (
     FROM (SELECT doc_id, unnest(range(place, place + 3)) AS covered FROM twice) GROUP BY doc_id
 ),
 lines AS (
-    SELECT *, lower(trim(regexp_replace(
-        regexp_replace(line, '[\x20\x09-\x0D]+', ' ', 'g'), '[0-9]+', '0', 'g'), ' ')) AS plain
+    SELECT *, lower(regexp_replace(line, '[0-9\x20\x09-\x0D]', '', 'g')) AS plain
     FROM (
         SELECT doc_id, source, md5(text) AS content, unnest(string_split(text, chr(10))) AS line
         FROM docs
