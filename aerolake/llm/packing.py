@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from aerolake.llm.batches import binary_array, map_chunks, offsets_of, ragged
 from aerolake.llm.bpe import ENCODING_CHUNK_BYTES, ID_TYPE, BytePairCodec
-from aerolake.llm.frames import settle, settle_for_join, text_or_empty
+from aerolake.llm.frames import settle, text_or_empty
 from aerolake.llm.packing_plan import Pattern, plan_sequences
 from aerolake.operators.ordering import numbered
 
@@ -87,7 +87,7 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW, depth: int = 3) -> Dat
         (F.col("first_offset") + seat % copies * length).alias("offset"),
     )
     own = [F.col("piece")[name].alias(name) for name in pieces.drop("sequence_id", "offset").columns]
-    return stored.join(settle_for_join(places), "serial").select(*own, "sequence_id", "offset")
+    return stored.join(places, "serial").select(*own, "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
