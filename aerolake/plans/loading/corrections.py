@@ -1,13 +1,17 @@
 """Applying corrections and late reports to stored tables, touching only what they concern."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.functions.dates import MONTHLY, is_among
+from aerolake.functions.dates import MONTHLY
 from aerolake.operators.joins import broadcast_if_small, lookup
 from aerolake.plans.reports.views import delay_summary
 from aerolake.sources.partitioned import PartitionedTable
 from aerolake.sources.schemas import FLIGHTS_RAW
+from aerolake.sources.scratch import materialize
 from aerolake.sources.tables import InputData, read_table
 from aerolake.sources.warehouse import Warehouse
 
@@ -45,11 +49,22 @@ def as_first_reported(flights: DataFrame) -> DataFrame:
     )
 
 
+def _changed_days(table: PartitionedTable) -> list[date | None]:
+    """The days on which flights were merged since the summary was last refreshed."""
+    noted = table.warehouse.read_note(f"{table.name}_changed_days").get("days", [])
+    return [date.fromisoformat(day) if day else None for day in noted]
+
+
+def _note_changed_days(table: PartitionedTable, days: Iterable[date | None]) -> None:
+    noted = sorted({day.isoformat() if day else "" for day in days})
+    table.warehouse.write_note(f"{table.name}_changed_days", {"days": noted})
+
+
 def merge_updates(table: PartitionedTable, updates: DataFrame) -> None:
     """Let each flight's newest update replace its stored rows, unless those are newer still.
 
     Stored rows remember their version. So updates may come twice, or in any batches and order, and
-    the table ends up the same.
+    the table ends up the same. The table is searched for the flights once.
     """
     held = (
         lookup(table.read(), _updated_ids(updates), "flight_id", "left_semi")
@@ -57,16 +72,29 @@ def merge_updates(table: PartitionedTable, updates: DataFrame) -> None:
         .agg(
             F.max(version()).alias("held_version"),
             F.bool_or(F.col("change_kind") != "inserted").alias("was_reported"),
+            F.collect_set(F.struct("flight_date")).alias("held_on"),
         )
     )
     kind = F.when(F.col("was_reported"), "updated").otherwise("inserted")
-    changes = (
+    changes = materialize(
         latest_updates(updates)
         .join(held, "flight_id", "left")
         .where(F.col("held_version").isNull() | (version() > F.col("held_version")))
-        .select(*updates.columns, kind.alias("change_kind"))
+        .select(*updates.columns, kind.alias("change_kind"), "held_on")
     )
-    table.upsert(changes, ["flight_id"])
+    old_and_new = changes.select(F.inline("held_on")).union(changes.select("flight_date"))
+    # The calendar bounds this list. It is noted first, so that no stop can hide a change.
+    days = [row.flight_date for row in old_and_new.distinct().collect()]
+    if days:
+        _note_changed_days(table, [*_changed_days(table), *days])
+        table.upsert(changes.drop("held_on"), ["flight_id"], held_on=days)
+
+
+def _current_flights(warehouse: Warehouse, data: InputData, period_format: str) -> PartitionedTable:
+    table = PartitionedTable(warehouse, CURRENT_FLIGHTS, "flight_date", period_format)
+    if not table.exists():
+        table.create(as_first_reported(read_table(warehouse.spark, data, "flights_raw")))
+    return table
 
 
 def upsert_flight_updates(
@@ -81,39 +109,35 @@ def upsert_flight_updates(
     ``change_kind`` says whether a row was kept, updated or inserted. Only the partitions that an
     update leaves or enters are rewritten; a very large table does better with daily ones.
     """
-    warehouse = Warehouse.open(spark, data, warehouse_dir)
-    table = PartitionedTable(warehouse, CURRENT_FLIGHTS, "flight_date", period_format)
-    if not table.exists():
-        table.create(as_first_reported(read_table(spark, data, "flights_raw")))
+    table = _current_flights(Warehouse.open(spark, data, warehouse_dir), data, period_format)
     merge_updates(table, read_table(spark, data, "flight_updates"))
     return table.read().select(*FLIGHTS_RAW, "update_id", "change_kind")
 
 
-def refresh_summary(summary: PartitionedTable, flights: DataFrame, updates: DataFrame) -> None:
-    """Recompute the summary for the days that the updates so far have touched.
-
-    Those are the days on which an updated flight was first reported or was put by any version,
-    since an earlier refresh may have counted it there.
-    """
-    updated = _updated_ids(updates)
-    old_days = lookup(flights, updated, "flight_id", "left_semi").select("flight_date")
-    new_days = updates.where(F.col("flight_id").isNotNull()).select("flight_date")
-    # The calendar bounds this list. As constants, the days reach the scan, which skips the rest.
-    days = [row.flight_date for row in old_days.union(new_days).distinct().collect()]
-    on_those_days = flights.where(is_among(F.col("flight_date"), days))
-    unchanged = lookup(on_those_days, updated, "flight_id", "left_anti")
-    current = unchanged.unionByName(latest_updates(updates).select(*flights.columns))
-    summary.replace_days(days, delay_summary(current))
+def refresh_summary(summary: PartitionedTable, flights: PartitionedTable) -> None:
+    """Recompute the summary from the merged flights, for the days that changed since last time."""
+    if days := _changed_days(flights):
+        summary.replace_days(days, delay_summary(flights.read_days(days)))
+        _note_changed_days(flights, [])
 
 
 def refresh_delay_summary(
-    spark: SparkSession, data: InputData, *, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data: InputData,
+    *,
+    warehouse_dir: str | None = None,
+    period_format: str = MONTHLY,
 ) -> DataFrame:
-    """Bring the stored daily delay summary up to date with the updates, and return it."""
+    """Bring the stored daily delay summary up to date with the updates, and return it.
+
+    The updates are merged into the stored flights as by ``upsert_flight_updates``, unless that job
+    has done so. They may therefore come in any batches and order, and to either job.
+    """
     warehouse = Warehouse.open(spark, data, warehouse_dir)
-    flights = read_table(spark, data, "flights_raw")
+    flights = _current_flights(warehouse, data, period_format)
     summary = PartitionedTable(warehouse, DELAY_SUMMARY, "flight_date")
     if not summary.exists():
-        summary.create(delay_summary(flights))
-    refresh_summary(summary, flights, read_table(spark, data, "flight_updates"))
+        summary.create(delay_summary(flights.read()))
+    merge_updates(flights, read_table(spark, data, "flight_updates"))
+    refresh_summary(summary, flights)
     return summary.read()

@@ -53,3 +53,22 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's own files and folders."""
+    file_system, location = _resolve(spark, folder)
+    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
+
+
+def urls_beneath(spark: SparkSession, folder: str) -> list[str]:
+    """The URL of every file at any depth, also of those that Spark's readers take for hidden."""
+    file_system, location = _resolve(spark, folder)
+    pending, found = [location], []
+    while pending:
+        for entry in file_system.listStatus(pending.pop()):
+            if entry.isDirectory():
+                pending.append(entry.getPath())
+            else:
+                found.append(entry.getPath().toUri().toString())
+    return found

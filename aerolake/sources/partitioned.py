@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
-from operator import and_
+from operator import and_, itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -12,25 +12,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aerolake.functions.dates import MONTHLY, is_among, period_of
+from aerolake.functions.numbers import flag
 from aerolake.operators.joins import lookup, measure
+from aerolake.sources import files
 from aerolake.sources.scratch import materialize
 from aerolake.sources.warehouse import NotStoredError, Warehouse
 
-PERIOD = "period"
-
-# Dynamic overwrite leaves alone a partition that gets no rows. So a partition that has lost all
-# its rows gets a single one with this flag, which ``read`` hides.
-_VACANT = "is_vacant"
+PERIOD, _SLOT = "period", "slot"
 
 
 @dataclass(frozen=True)
 class PartitionedTable:
     """A warehouse table with one partition per period of its ``dated_by`` column.
 
-    A change rewrites only the periods that it touches. Their new content is staged and noted as
-    pending before it overwrites them. Readers take pending periods from the staged copy, and the
-    next change first completes the pending one. So a stop at any point loses and doubles nothing.
-    The table takes one writer at a time.
+    Each period has two slots, and a manifest names the one in use. A change writes the periods that
+    it touches once, into their spare slots, and takes effect as a whole with the next manifest. So
+    a stop at any point loses and doubles nothing. The table takes one writer at a time, and is to
+    be read through ``read`` only, since spare slots keep their old files.
     """
 
     warehouse: Warehouse
@@ -40,103 +38,112 @@ class PartitionedTable:
 
     def exists(self) -> bool:
         """Whether ``create`` has run to its end."""
-        return bool(self.warehouse.read_note(self._layout))
+        return bool(self._manifests())
 
     def create(self, rows: DataFrame) -> None:
         """Store the rows as the table's whole content."""
-        self.warehouse.write_note(self._layout, {})
-        self.warehouse.write_note(self._pending, {})
-        self._overwrite(rows.withColumn(PERIOD, self._period()), "static")
+        for version in (0, 1):
+            self.warehouse.write_note(self._manifest_name(version), {})
+        self._overwrite(rows.withColumns({PERIOD: self._period(), _SLOT: F.lit(0)}), "static")
+        folders = files.names_in(self.warehouse.spark, self.warehouse.path(self.name))
+        periods = [own.partition("=")[2] for own in folders if own.startswith(f"{PERIOD}=")]
         layout = {"period_format": self.period_format, "schema": rows.schema.jsonValue()}
-        self.warehouse.write_note(self._layout, layout)
+        self._publish(layout | {"version": 0, "slots": dict.fromkeys(periods, 0)})
 
     def read(self) -> DataFrame:
-        """The table's rows, valid until the next change. Reading never writes."""
-        rows = self._stored()
-        if pending := self.warehouse.read_note(self._pending):
-            settled = rows.where(~F.col(PERIOD).isin(pending["periods"]))
-            rows = settled.unionByName(self._files(self._pending).drop(_VACANT))
-        return rows.drop(PERIOD)
-
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Let the rows take the place of all stored rows with the same key, nulls being equal."""
-        self._publish_pending()
-        stored = self._stored()
+        """The table's rows, valid until the change after the next. Reading never writes."""
+        return self._stored().drop(PERIOD)
+
+    def read_days(self, days: Sequence[date | None]) -> DataFrame:
+        """The rows of some days, from the files of their periods alone."""
+        rows = self._stored(self._periods_of_days(days))
+        return rows.where(is_among(F.col(self.dated_by), days)).drop(PERIOD)
+
+    def upsert(
+        self, rows: DataFrame, key: Sequence[str], held_on: Sequence[date | None] | None = None
+    ) -> None:
+        """Let the rows take the place of all stored rows with the same key, nulls being equal.
+
+        A caller who knows the days on which those are ``held_on`` spares the search for them.
+        """
         rows, is_small = measure(rows.withColumn(PERIOD, self._period()))
         keys = rows.select(*[F.col(name).alias(f"_{name}") for name in key])
         keys = F.broadcast(keys) if is_small else keys
         matches = reduce(and_, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in key])
 
         entered = touched = _periods_of(rows)
-        if self.dated_by not in key:
-            touched = entered | _periods_of(lookup(stored, keys, matches, "left_semi"))
-        if touched:
-            kept = lookup(stored.where(F.col(PERIOD).isin(touched)), keys, matches, "left_anti")
-            self._rewrite(kept.unionByName(rows), touched, entered)
+        if not entered:
+            return
+        if held_on is not None:
+            touched = entered | self._periods_of_days(held_on)
+        elif self.dated_by not in key:
+            touched = entered | _periods_of(lookup(self._stored(), keys, matches, "left_semi"))
+        kept = lookup(self._stored(touched), keys, matches, "left_anti")
+        self._rewrite(kept, rows, touched, entered)
 
     def replace_days(self, days: Sequence[date | None], rows: DataFrame) -> None:
         """Let the rows, all dated on the given days, take the place of those days' stored rows."""
         if not days:
             return
-        self._publish_pending()
-        stored = self._stored()
         rows = materialize(rows.withColumn(PERIOD, self._period()))
-        is_replaced = is_among(F.col(self.dated_by), days)
-        entered = _periods_of(rows)
-        touched = entered | _periods_of(stored.where(is_replaced))
-        kept = stored.where(F.col(PERIOD).isin(touched) & ~is_replaced)
-        self._rewrite(kept.unionByName(rows), touched, entered)
-
-    @property
-    def _layout(self) -> str:
-        return f"{self.name}_layout"
-
-    @property
-    def _pending(self) -> str:
-        return f"{self.name}_pending"
+        touched = self._periods_of_days(days)
+        kept = self._stored(touched).where(~is_among(F.col(self.dated_by), days))
+        self._rewrite(kept, rows, touched, _periods_of(rows))
 
     def _period(self) -> Column:
         return period_of(self.dated_by, self.period_format)
 
-    def _schema(self) -> StructType:
-        layout = self.warehouse.read_note(self._layout)
-        if not layout:
+    def _periods_of_days(self, days: Sequence[date | None]) -> set[str]:
+        listed = pa.table({self.dated_by: pa.array(days, pa.date32())})
+        dated = self.warehouse.spark.createDataFrame(listed)
+        return {period for (period,) in dated.select(self._period()).collect()}
+
+    def _manifest_name(self, version: int) -> str:
+        # Two notes take turns, so that one cut short leaves the one before it in force.
+        return f"{self.name}_manifest_{version % 2}"
+
+    def _manifests(self) -> list[dict]:
+        notes = (self.warehouse.read_note(self._manifest_name(version)) for version in (0, 1))
+        return [note for note in notes if note]
+
+    def _manifest(self) -> dict:
+        manifest = max(self._manifests(), key=itemgetter("version"), default=None)
+        if not manifest:
             raise NotStoredError(f"Table {self.name!r} was not created in {self.warehouse.root}.")
-        if layout["period_format"] != self.period_format:
-            raise ValueError(f"Table {self.name!r} is partitioned by {layout['period_format']}.")
-        return StructType.fromJson(layout["schema"]).add(_VACANT, "boolean").add(PERIOD, "string")
-
-    def _files(self, name: str) -> DataFrame:
-        return self.warehouse.spark.read.schema(self._schema()).parquet(self.warehouse.path(name))
-
-    def _stored(self) -> DataFrame:
-        return self._files(self.name).where(F.col(_VACANT).isNull()).drop(_VACANT)
-
-    def _rewrite(self, rows: DataFrame, periods: set[str], entered: set[str]) -> None:
-        """Overwrite periods with the rows. Those that new rows ``entered`` cannot be left empty."""
-        staged = self.warehouse.write(self._pending, rows)
-        occupied = entered if entered == periods else _periods_of(staged)
-        change = {"periods": sorted(periods), "vacated": sorted(periods - occupied)}
-        self.warehouse.write_note(self._pending, change)
-        self._publish_pending()
-
-    def _publish_pending(self) -> None:
-        pending = self.warehouse.read_note(self._pending)
-        if not pending:
-            return
-        rows = self._files(self._pending)
-        if pending["vacated"]:
-            vacancies = self.warehouse.spark.createDataFrame(pa.table({PERIOD: pending["vacated"]}))
-            vacancies = vacancies.withColumn(_VACANT, F.lit(True))
-            rows = rows.unionByName(vacancies, allowMissingColumns=True)
-        self._overwrite(rows, "dynamic")
-        self.warehouse.write_note(self._pending, {})
+        if manifest["period_format"] != self.period_format:
+            raise ValueError(f"Table {self.name!r} is partitioned by {manifest['period_format']}.")
+        return manifest
+
+    def _publish(self, manifest: dict) -> None:
+        self.warehouse.write_note(self._manifest_name(manifest["version"]), manifest)
+
+    def _stored(self, periods: set[str] | None = None) -> DataFrame:
+        manifest, root = self._manifest(), self.warehouse.path(self.name)
+        folders = [
+            files.join(root, f"{PERIOD}={period}", f"{_SLOT}={slot}")
+            for period, slot in manifest["slots"].items()
+            if periods is None or period in periods
+        ]
+        schema = StructType.fromJson(manifest["schema"]).add(PERIOD, "string").add(_SLOT, "integer")
+        reader = self.warehouse.spark.read.schema(schema).option("basePath", root)
+        return reader.parquet(*folders).drop(_SLOT)
+
+    def _rewrite(self, kept: DataFrame, new: DataFrame, touched: set[str], entered: set[str]) -> None:
+        """Replace the touched periods. Those that new rows ``entered`` cannot be left empty."""
+        manifest, occupied = self._manifest(), entered
+        if left := touched - entered:
+            occupied = entered | _periods_of(kept.where(F.col(PERIOD).isin(left)))
+        spare = {period: 1 - manifest["slots"].get(period, 1) for period in occupied}
+        slot = flag(F.col(PERIOD).isin([period for period in spare if spare[period]]))
+        self._overwrite(kept.unionByName(new).withColumn(_SLOT, slot), "dynamic")
+        others = {period: own for period, own in manifest["slots"].items() if period not in touched}
+        self._publish(manifest | {"version": manifest["version"] + 1, "slots": others | spare})
 
     def _overwrite(self, rows: DataFrame, scope: str) -> None:
         # Rebalancing gives a small period one file and spreads a large one over many tasks.
-        clustered = rows.hint("rebalance", PERIOD).sortWithinPartitions(PERIOD, self.dated_by)
+        clustered = rows.hint("rebalance", PERIOD).sortWithinPartitions(PERIOD, _SLOT, self.dated_by)
         clustered.write.option("partitionOverwriteMode", scope).parquet(
-            self.warehouse.path(self.name), mode="overwrite", partitionBy=PERIOD
+            self.warehouse.path(self.name), mode="overwrite", partitionBy=[PERIOD, _SLOT]
         )
 
 
