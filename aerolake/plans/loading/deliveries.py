@@ -5,15 +5,23 @@ folder ``file_name=<name>``. Files are read as plain lines, so Spark can split t
 one unclosed quote cannot swallow the lines after it.
 """
 
+import logging
+import re
+from collections.abc import Mapping
+from urllib.parse import urlparse
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerolake.functions.numbers import sum_or_zero
 from aerolake.functions.parsing import parse_date, parse_int, parse_time
 from aerolake.operators.execution import side_by_side
-from aerolake.sources import csv
+from aerolake.sources import csv, files
 from aerolake.sources.schemas import TYPED_FLIGHTS, ddl
 from aerolake.sources.warehouse import Warehouse
 
+DELIVERED_FILES = "delivered_files"
 DELIVERED_FLIGHTS = "delivered_flights"
 SET_ASIDE_LINES = "delivered_lines_set_aside"
 
@@ -26,18 +34,41 @@ _FIELD = r'(?>"(?:[^"]++|"")*+"|[^",]*+)'
 
 _READERS = {"date": parse_date, "timestamp_ntz": parse_time, "int": parse_int}
 
+# An overwrite leaves alone a partition that gets no rows. So each delivered file has a row with this
+# flag in both tables of lines, which their readers leave out.
+_PLACEHOLDER = "is_placeholder"
+
+# What Hadoop's writers leave beside the data: a success marker and checksums.
+_MARKER = re.compile(r"/(_SUCCESS|\.[^/]+\.crc)\Z")
+
+logger = logging.getLogger(__name__)
+
 
 def read_delivery(spark: SparkSession, delivery_dir: str) -> DataFrame:
-    """Every ``line_text`` of a delivery, with its ``file_name``."""
+    """Every ``line_text`` of a delivery's readable files, with its ``file_name``."""
     lines = spark.read.text(delivery_dir, lineSep="\n", recursiveFileLookup=True)
-    folder = F.regexp_extract("_metadata.file_path", r"/file_name=([^/]+)/[^/]+\z", 1)
-    # The path is a URL, and a partition folder's name is escaped once more.
-    name = F.when(folder != "", _unescape(_unescape(folder))).otherwise(
-        _unescape(F.col("_metadata.file_name"))
-    )
     text = F.col("value")
     without_line_end = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return lines.select(name.alias("file_name"), without_line_end.alias("line_text"))
+    return lines.select(_file_name("_metadata.file_path"), without_line_end.alias("line_text"))
+
+
+def list_delivery(lines: DataFrame, delivery_dir: str) -> DataFrame:
+    """The ``file_name`` of everything in a delivery, and whether it ``is_read`` into the lines."""
+    spark = lines.sparkSession
+    urls = [url for url in files.urls_beneath(spark, delivery_dir) if not _MARKER.search(url)]
+    read = {urlparse(url).path for url in lines.inputFiles()}
+    is_read = [urlparse(url).path in read for url in urls]
+    if unread := [url for url, own in zip(urls, is_read) if not own]:
+        logger.warning("Not read, because a name starts with _ or a dot: %s", ", ".join(unread))
+    listed = pa.table({"url": pa.array(urls, pa.string()), "is_read": pa.array(is_read, pa.bool_())})
+    return spark.createDataFrame(listed).select(_file_name("url"), "is_read")
+
+
+def _file_name(url: str) -> Column:
+    folder = F.regexp_extract(url, r"/file_name=([^/]+)/[^/]+\z", 1)
+    # A partition folder's name is escaped once more than the rest of a URL.
+    name = F.when(folder != "", _unescape(folder)).otherwise(F.substring_index(url, "/", -1))
+    return _unescape(name).alias("file_name")
 
 
 def _unescape(name: Column) -> Column:
@@ -81,29 +112,53 @@ def set_aside_lines(lines: DataFrame) -> DataFrame:
 def ingest_delivery(warehouse: Warehouse, delivery_dir: str) -> DataFrame:
     """Load a delivery and return all delivered flights so far.
 
-    Both the flights and the lines set aside are partitioned by file. Loading a file again replaces
-    that file's partition and no other, so it adds no rows. A new version without any readable
-    flight leaves the file's earlier flights in place.
+    The flights, the lines set aside and the count of lines are all partitioned by file. Loading a
+    file again replaces everything stored of that file and of no other, even with nothing.
+
+    Spark reads no file or folder whose name starts with ``_`` or a dot, as uploads under way do.
+    Such a file draws a warning, and stands in the ledger with an unknown number of lines.
     """
     spark = warehouse.spark
     lines = read_delivery(spark, delivery_dir)
-    tables = {DELIVERED_FLIGHTS: parse_flight_lines(lines), SET_ASIDE_LINES: set_aside_lines(lines)}
-    flights, _ = side_by_side(
+    listed = list_delivery(lines, delivery_dir)
+    placeholders = listed.where("is_read").select("file_name", F.lit(True).alias(_PLACEHOLDER))
+    counts = lines.groupBy("file_name").count().unionByName(listed, allowMissingColumns=True)
+    all_lines = F.when(F.bool_and("is_read"), sum_or_zero("count")).alias("lines")
+    tables = {
+        DELIVERED_FLIGHTS: parse_flight_lines(lines).unionByName(placeholders, True),
+        SET_ASIDE_LINES: set_aside_lines(lines).unionByName(placeholders, True),
+        DELIVERED_FILES: counts.groupBy("file_name").agg(all_lines),
+    }
+    side_by_side(
         spark, lambda name: warehouse.write_partitions(name, tables[name], "file_name"), tables
     )
-    return flights.select("file_name", *TYPED_FLIGHTS)
+    return delivered_flights(warehouse)
+
+
+def delivered_flights(warehouse: Warehouse) -> DataFrame:
+    """The flights of the latest version of every delivered file."""
+    return _stored(warehouse, DELIVERED_FLIGHTS, TYPED_FLIGHTS)
 
 
 def delivery_ledger(warehouse: Warehouse) -> DataFrame:
-    """Per delivered file, its lines and how many were loaded, rejected and skipped."""
+    """Per delivered file, its lines and how many are stored as loaded, rejected and skipped.
+
+    ``lines`` was counted in the file itself, so a loss shows as a sum that falls short of it. It is
+    null for a file that could not be read.
+    """
     outcome = F.col("is_rejected")
-    lines = warehouse.read(DELIVERED_FLIGHTS, "flight_id string, file_name string").unionByName(
-        warehouse.read(SET_ASIDE_LINES, "is_rejected boolean, file_name string"),
-        allowMissingColumns=True,
+    lines = _stored(warehouse, DELIVERED_FLIGHTS, {}).unionByName(
+        _stored(warehouse, SET_ASIDE_LINES, {"is_rejected": "boolean"}), allowMissingColumns=True
     )
-    return lines.groupBy("file_name").agg(
-        F.count("*").alias("lines"),
+    outcomes = lines.groupBy("file_name").agg(
         F.count_if(outcome.isNull()).alias("loaded_lines"),
         F.count_if(outcome).alias("rejected_lines"),
         F.count_if(~outcome).alias("skipped_lines"),
     )
+    counted = _stored(warehouse, DELIVERED_FILES, {"lines": "bigint"})
+    return counted.join(outcomes, "file_name", "full").fillna(0, outcomes.columns[1:])
+
+
+def _stored(warehouse: Warehouse, table: str, columns: Mapping[str, str]) -> DataFrame:
+    rows = warehouse.read(table, ddl({**columns, _PLACEHOLDER: "boolean", "file_name": "string"}))
+    return rows.where(F.col(_PLACEHOLDER).isNull()).select("file_name", *columns)

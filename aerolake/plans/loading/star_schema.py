@@ -76,6 +76,13 @@ DIM_CALENDAR = StarTable(
     },
 )
 
+DIM_WEATHER = StarTable(
+    "dim_weather_hourly",
+    {"weather_id": "string", **INPUT_TABLES["weather_hourly"], "utc_timestamp": "timestamp_ntz"}
+    | dict.fromkeys(_WEATHER_MEASURES, "decimal(5,2)"),
+    required=("airport_code", "utc_timestamp"),
+)
+
 STAR_TABLES = (
     StarTable("dim_airlines", INPUT_TABLES["airlines"], ("airline_name",), source="airlines"),
     StarTable(
@@ -89,12 +96,7 @@ STAR_TABLES = (
         {name: kind for name, kind in INPUT_TABLES["aircraft"].items() if name != "record_no"},
         source="aircraft",
     ),
-    StarTable(
-        "dim_weather_hourly",
-        {"weather_id": "string", **INPUT_TABLES["weather_hourly"], "utc_timestamp": "timestamp_ntz"}
-        | dict.fromkeys(_WEATHER_MEASURES, "decimal(5,2)"),
-        required=("airport_code", "utc_timestamp"),
-    ),
+    DIM_WEATHER,
     DIM_CALENDAR,
     StarTable(
         "dim_fuel_prices",

@@ -9,16 +9,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from aerolake.plans.loading import deliveries
 from aerolake.plans.loading.calendar import build_calendar
 from aerolake.plans.loading.cleaning import CLEANED_FLIGHTS, clean_flights, preprocess_flights
 from aerolake.plans.loading.deliveries import SET_ASIDE_LINES, delivery_ledger, ingest_delivery
 from aerolake.plans.loading.landing import RAW_TABLES, land, read_landed
 from aerolake.plans.loading.star_schema import REJECTED_ROWS, STAR_TABLES, load_star_schema
+from aerolake.plans.loading.weather_dimension import REJECTED_REPORTS, load_weather_dimension
 from aerolake.sources.schemas import FLIGHTS_RAW
 from aerolake.sources.scratch import shared_folder
 from aerolake.sources.tables import absent_columns, read_table
 from aerolake.sources.warehouse import NotStoredError, Warehouse
-from tests.builders import AWKWARD_TEXTS, flight, write_table
+from tests.builders import AWKWARD_TEXTS, airport, flight, report, write_table
 from tests.support import assert_same_rows, executed_plan
 
 HEADER = ",".join(FLIGHTS_RAW)
@@ -162,6 +164,48 @@ def test_loading_a_file_again_replaces_only_that_file(warehouse, tmp_path):
     assert_same_rows(delivery_ledger(warehouse), [("001", 2, 1, 0, 1), ("002", 3, 2, 0, 1)])
 
 
+def test_a_new_version_replaces_a_file_even_with_nothing(warehouse, tmp_path):
+    deliver(tmp_path / "monday", "repaired", csv_line("A"), "cut")
+    deliver(tmp_path / "monday", "emptied", csv_line("E"))
+    ingest_delivery(warehouse, deliver(tmp_path / "monday", "broken", csv_line("B"), csv_line("C")))
+    deliver(tmp_path / "tuesday", "repaired", csv_line("A"), csv_line("D"))
+    delivery = deliver(tmp_path / "tuesday", "broken", "cut", "cut")
+    Path(delivery, "emptied").touch()
+    assert_same_rows(ingest_delivery(warehouse, delivery).select("flight_id"), [("A",), ("D",)])
+    assert_same_rows(
+        delivery_ledger(warehouse),
+        [("repaired", 2, 2, 0, 0), ("broken", 2, 0, 2, 0), ("emptied", 0, 0, 0, 0)],
+    )
+
+
+def test_the_ledger_shows_unread_files_and_lost_lines(warehouse, tmp_path, monkeypatch):
+    parse = deliveries.parse_flight_lines
+    monkeypatch.setattr(deliveries, "parse_flight_lines", lambda lines: parse(lines).limit(1))
+    deliver(tmp_path, "_c.csv", csv_line("C"))
+    ingest_delivery(warehouse, deliver(tmp_path, "a.csv", csv_line("A"), csv_line("B")))
+    assert_same_rows(delivery_ledger(warehouse), [("a.csv", 2, 1, 0, 0), ("_c.csv", None, 0, 0, 0)])
+
+
+def test_weather_dimension_loads_the_strongest_report_and_accounts_for_all(spark, warehouse, tables):
+    reports = [
+        report(wind_speed=float("nan")),
+        *[report(wind_speed=5.004, temperature=999.995, visibility=-0.125)] * 2,
+        report(wind_speed=5.001, precipitation=9.0),
+        report("soon"),
+        report("soon", airport_code="ZZZ"),
+        report(airport_code="aaa"),
+    ]
+    data_dir = tables(weather_hourly=reports, airports=[airport("AAA")])
+    for _ in range(2):
+        loaded = load_weather_dimension(spark, data_dir, warehouse_dir=warehouse.root)
+    measures = loaded.selectExpr("temperature", "string(wind_speed)", "string(visibility)")
+    assert_same_rows(measures, [(None, "5.00", "-0.13")])
+    assert_same_rows(
+        warehouse.read(REJECTED_REPORTS).groupBy("reason").sum("copies"),
+        [("duplicate_key", 3), ("missing_value", 2), ("unknown_airport", 1)],
+    )
+
+
 def test_star_schema_is_typed_constrained_and_prunable(spark, warehouse, tables, odd_dir):
     options = {"warehouse_dir": warehouse.root, "database": "ops"}
     load_star_schema(spark, tables(flights_raw=[flight("EARLIER")]), **options)
