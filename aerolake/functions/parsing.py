@@ -25,6 +25,13 @@ def parse_hour(column: str) -> Column:
     return _if_shaped(column, _TIME_SHAPE).substr(1, len("yyyy-MM-dd HH")).try_cast("timestamp_ntz")
 
 
+def hour_text(column: str) -> Column:
+    """The text before a valid ``:mm:ss`` in its place. Whether it is an hour is left open."""
+    head = len("yyyy-MM-dd HH")
+    tail = F.substr(column, F.lit(head + 1))
+    return F.when(tail.rlike(r"\A:[0-5]\d:[0-5]\d\z"), F.col(column).substr(1, head))
+
+
 def parse_date(column: str) -> Column:
     """Read ``yyyy-MM-dd``."""
     return _if_shaped(column, _DATE_SHAPE).try_cast("date")

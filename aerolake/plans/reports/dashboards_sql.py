@@ -6,6 +6,7 @@ from aerolake.plans.shared_sql import (
     HAS_ROUTE,
     LATE,
     ON_TIME,
+    REPORTS,
     count_where,
 )
 
@@ -103,11 +104,17 @@ WHERE cancelled_flag = 0 AND turnaround_buffer_mins IS NOT NULL GROUP BY 1, 2
 """
 
 HUB_BUFFER_RESPONSE_SQL = f"""
-SELECT airport_code, least(75, greatest(25, turnaround_buffer_mins // 5 * 5)) AS buffer_mins,
-    least(50, greatest(0, floor(wind_speed / 5) * 5))::INT AS wind_knots, count(*) AS flights,
-    100 * {_DELAYED} / count(*) AS delay_rate_pct, avg(arr_delay_mins) AS avg_delay,
-    avg(late_aircraft_delay_mins) AS avg_inherited_delay
-FROM {FLIGHTS_WITH_WEATHER} JOIN airports ON airport_code = origin_airport
+WITH winds AS (
+    SELECT airport_code AS station, observation_time, max(wind_speed) AS wind_speed
+    FROM {REPORTS} WHERE observation_time IS NOT NULL GROUP BY ALL
+)
+SELECT airport_code, TRY_CAST(floor(turnaround_buffer_mins / 5) * 5 AS INT) AS buffer_mins,
+    CASE WHEN crs_dep_time < observation_time + INTERVAL 181 MINUTE
+        THEN TRY_CAST(floor(wind_speed / 5) * 5 AS INT) END AS wind_knots,
+    count(*) AS flights, 100 * {_DELAYED} / count(*) AS delay_rate_pct,
+    avg(arr_delay_mins) AS avg_delay, avg(late_aircraft_delay_mins) AS avg_inherited_delay
+FROM {CLEAN_FLIGHTS} JOIN airports ON airport_code = origin_airport
+ASOF LEFT JOIN winds ON origin_airport = station AND crs_dep_time >= observation_time
 WHERE hub_status = 'Hub' AND cancelled_flag = 0 AND turnaround_buffer_mins IS NOT NULL
 GROUP BY 1, 2, 3
 """

@@ -24,7 +24,7 @@ from aerolake.functions.numbers import (
     rounded_share_pct,
     sum_or_zero,
 )
-from aerolake.functions.parsing import parse_time
+from aerolake.functions.parsing import hour_text, parse_time
 from aerolake.operators.joins import lookup
 from aerolake.operators.reshape import each_and_overall
 from aerolake.plans.loading.cleaning import registered_aircraft
@@ -147,13 +147,24 @@ def kpi_airline_cancellations(spark: SparkSession, data: InputData) -> DataFrame
 
 def kpi_peak_hours(spark: SparkSession, data: InputData) -> DataFrame:
     """Operated departures, taxi-out time and departure delay rate per scheduled hour of day."""
-    return (
+    # Flights are first counted by the text of their day and hour, so each such text is parsed once.
+    by_text = (
         _operated_flights(spark, data)
-        .groupBy(F.hour(parse_time("crs_dep_time")).alias("scheduled_hour"))
+        .groupBy(hour_text("crs_dep_time").alias("hour_text"))
         .agg(
-            F.count("*").alias("total_departures"),
-            rounded_mean("taxi_out_mins").alias("avg_taxi_out_tarmac_mins"),
-            rounded_share_pct(departed_late()).alias("dep_delay_rate_pct"),
+            F.count("*").alias("flights"),
+            F.count_if(departed_late()).alias("late"),
+            F.count("taxi_out_mins").alias("timed"),
+            F.sum("taxi_out_mins").alias("minutes"),
+        )
+        .withColumn("time_text", F.concat("hour_text", F.lit(":00:00")))
+    )
+    return (
+        by_text.groupBy(F.hour(parse_time("time_text")).alias("scheduled_hour"))
+        .agg(
+            F.sum("flights").alias("total_departures"),
+            rounded_ratio(F.sum("minutes"), F.sum("timed")).alias("avg_taxi_out_tarmac_mins"),
+            rounded_pct(F.sum("late"), F.sum("flights")).alias("dep_delay_rate_pct"),
         )
         .withColumn("scheduled_hour", F.lpad(F.col("scheduled_hour").cast("string"), 2, "0"))
         .orderBy(F.desc("total_departures"), "scheduled_hour")

@@ -7,7 +7,7 @@ import pytest
 
 from aerolake.functions.parsing import parse_time
 from aerolake.plans.reports import analyses, dashboards, extracts, kpis, views
-from tests.builders import airport, flight, report
+from tests.builders import DAMAGED_TIMES, airport, flight, report
 from tests.support import assert_same_rows, executed_plan
 
 AIRLINES = [{"airline_code": "X1", "airline_name": "One"}]
@@ -108,3 +108,61 @@ def test_a_report_reads_only_its_columns_and_filters_in_the_scan(spark, odd_dir)
 def test_top_lists_need_no_full_sort(spark, odd_dir, job):
     plan = executed_plan(job(spark, odd_dir))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
+
+
+def test_buffer_response_has_no_caps_and_invents_no_wind(spark, tables):
+    flights = [
+        flight(at="2024-07-01 16:59:00", turnaround_buffer_mins=15, arr_delay_mins=40),
+        flight(at="2024-07-01 18:00:00", turnaround_buffer_mins=19, late_aircraft_delay_mins=6),
+        flight(at="2024-07-01 15:00:00", turnaround_buffer_mins=600),
+        flight(at="2024-07-01 14:59:00", turnaround_buffer_mins=600, arr_delay_mins=20),
+        flight(at="2024-07-01 18:01:00", turnaround_buffer_mins=600, arr_delay_mins=30),
+        flight(origin_airport="BBB"),
+    ]
+    weather = [report("2024-07-01 15:00:00", wind_speed=64.0)]
+    data_dir = tables(flights_raw=flights, weather_hourly=weather, airports=[airport("AAA")])
+    assert_same_rows(
+        dashboards.hub_buffer_response(spark, data_dir),
+        [
+            ("AAA", 15, 60, 2, 50.0, 20.0, 3.0),
+            ("AAA", 600, 60, 1, 0.0, 0.0, 0.0),
+            ("AAA", 600, None, 2, 100.0, 25.0, 0.0),
+        ],
+    )
+
+
+def test_peak_hours_join_days_and_keep_damaged_times_apart(spark, tables):
+    flights = [
+        flight(at="2024-07-01 09:00:00", taxi_out_mins=10, dep_delay_mins=15),
+        flight(at="2024-07-01 09:59:59", taxi_out_mins=None),
+        flight(at="2024-12-24 09:30:00", taxi_out_mins=15),
+        *[flight(crs_dep_time=text, taxi_out_mins=7) for text in DAMAGED_TIMES],
+    ]
+    assert_same_rows(
+        kpis.kpi_peak_hours(spark, tables(flights_raw=flights)),
+        [("09", 3, 12.5, 33.33), (None, len(DAMAGED_TIMES), 7.0, 0.0)],
+    )
+
+
+def test_turnaround_and_wind_bands_at_their_borders(spark, tables):
+    delays = {34: 15, 35: 14, 50: 20, 51: -5}
+    flights = [flight(turnaround_buffer_mins=own, arr_delay_mins=delays[own]) for own in delays]
+    flights.append(flight(at="2024-07-01 18:10:00", turnaround_buffer_mins=34))
+    weather = [report(wind_speed=22.0), report("2024-07-01 18:00:00", wind_speed=22.1)]
+    assert_same_rows(
+        dashboards.turnaround_wind_risk(spark, tables(flights_raw=flights, weather_hourly=weather)),
+        [
+            ("tight", "normal", 1, 1, 100.0, 15.0),
+            ("medium", "normal", 2, 1, 50.0, 17.0),
+            ("ample", "normal", 1, 0, 0.0, -5.0),
+            ("tight", "strong", 1, 0, 0.0, 0.0),
+        ],
+    )
+
+
+def test_the_explorer_can_show_any_feature(spark, tables):
+    data_dir = tables(flights_raw=[flight("B"), flight("A")])
+    shown = dashboards.explorer_first_flights(spark, data_dir, more_columns=["origin_hourly_traffic"])
+    assert_same_rows(
+        shown.select("place", "flight_id", "origin_hourly_traffic"), [(1, "A", 2), (2, "B", 2)]
+    )
