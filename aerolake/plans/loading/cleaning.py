@@ -1,5 +1,7 @@
 """From raw flights to the cleaned table that the feature, network and BI jobs read."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,8 +47,17 @@ def clean_flights(flights: DataFrame) -> DataFrame:
     )
 
 
+def _has_cleaned_flights(data: InputData) -> bool:
+    return isinstance(data, Mapping) and CLEANED_FLIGHTS in data
+
+
 def read_clean_flights(spark: SparkSession, data: InputData) -> DataFrame:
-    """The raw flights, cleaned on the fly. Only the columns that a caller uses are read."""
+    """The raw flights, cleaned on the fly. Only the columns that a caller uses are read.
+
+    If the input is DataFrames and the cleaned table is among them, that is taken as it is.
+    """
+    if _has_cleaned_flights(data):
+        return data[CLEANED_FLIGHTS]
     return clean_flights(read_table(spark, data, "flights_raw"))
 
 
@@ -103,7 +114,9 @@ def enrich_flights(flights: DataFrame, aircraft: DataFrame, weather: DataFrame)
 
 
 def read_flights_with_weather(spark: SparkSession, data: InputData) -> DataFrame:
-    """Clean flights with their departure weather, computed on the fly."""
+    """Clean flights with their departure weather, computed on the fly unless they are given."""
+    if _has_cleaned_flights(data):
+        return data[CLEANED_FLIGHTS]
     weather = read_table(spark, data, "weather_hourly")
     return with_departure_weather(read_clean_flights(spark, data), weather)
 

@@ -9,6 +9,7 @@ from aerolake.models.store import ModelStore
 from aerolake.plans import daily
 from aerolake.plans.daily import MODES, STAGES, DailyStages, daily_refresh
 from aerolake.plans.daily_sql import STAGE_ROWS_SQL
+from aerolake.plans.features.matrix import build_flight_features
 from aerolake.plans.modelling.evaluation import EVALUATION_SUMMARY
 from aerolake.plans.quality.gate import QualityGateError
 from tests.builders import SMALL_MODELS, flight, write_table
@@ -107,11 +108,27 @@ def test_a_failed_gate_stops_this_run_and_later_phases(refresh, warehouse, table
     refresh(data_dir, mode="preprocess")
     monkeypatch.setattr(daily, "quarantine", lambda _, flights: (flights, None))
     assert cli.main(["refresh", "--data", data_dir, "--warehouse", warehouse.root]) == 1
-    assert not warehouse.has(daily.AIRPORT_METRICS)
+    assert not warehouse.has(daily.GATED_METRICS)
     with pytest.raises(QualityGateError):
         refresh(data_dir, mode="visualize")
 
 
+def test_single_jobs_cannot_slip_quarantined_flights_into_training(
+    spark, refresh, warehouse, tables, monkeypatch
+):
+    data_dir = tables(flights_raw=[flight("GOOD"), flight("BAD", distance_miles=-1)])
+    refresh(data_dir, mode="dry_run")
+    assert build_flight_features(spark, data_dir, warehouse_dir=warehouse.root).count() == 2
+
+    def show_features(_warehouse, _data, features, _settings):
+        raise KeyboardInterrupt([row.flight_id for row in features.collect()])
+
+    monkeypatch.setattr(daily, "train_all", show_features)
+    with pytest.raises(KeyboardInterrupt) as shown:
+        refresh(data_dir, mode="train")
+    assert shown.value.args == (["GOOD"],)
+
+
 def test_the_command_line_lists_and_runs_jobs(spark, odd_dir, tmp_path, capsys):
     assert cli.main(["list"]) == 0
     listed = [line.split()[0] for line in capsys.readouterr().out.splitlines()]
