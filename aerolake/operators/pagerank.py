@@ -4,18 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.operators.graphs import nodes_of
-from aerolake.operators.joins import broadcast_if_small, lookup
+from aerolake.operators.joins import fits_broadcast, lookup
 from aerolake.sources.scratch import materialize
 
-_STEPS_PER_CHECKPOINT = 6
+_STEPS_PER_CHECKPOINT = 8
+_BYTES_FOR_ONE_TASK = 16 * 1024 * 1024
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+def pagerank(
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, max_steps: int = 600
+) -> DataFrame:
     """The ``pagerank`` of each ``node`` of the directed edges ``(src, dst, weight)``.
 
     A walk follows an edge with probability ``damping``, in proportion to the positive weights.
     Otherwise, and from dead ends, it jumps to any node. The ranks sum to 1. Iteration ends when a
-    step moves less than ``tolerance`` of all rank.
+    step moves less than ``tolerance`` of all rank, and fails if none of ``max_steps`` does.
 
     Every node receives the same amount from jumps, so that amount only sets the scale of the
     ranks. It can therefore stay fixed between checkpoints, and no step needs a pass over the dead
@@ -23,23 +26,26 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1.")
-    nodes = materialize(nodes_of(edges))
-    if nodes.isEmpty():
-        return nodes.withColumn("pagerank", F.lit(0.0))
-
-    moves = broadcast_if_small(_moves(edges, nodes, damping))
+    moves = materialize(_moves(edges, nodes_of(edges), damping))
+    is_small = fits_broadcast(moves, _BYTES_FOR_ONE_TASK)
+    nodes = moves.where(F.col("share").isNull()).select(F.col("src").alias("node"))
     ranks, jump = nodes.withColumn("rank", F.lit(1.0)), 1 - damping
-    while True:
+    # A graph that is one task's worth of work needs no shuffle, so all steps up to a checkpoint are
+    # one job. A larger one is shuffled by source once for those steps, and the ranks come to it.
+    moves = F.broadcast(moves) if is_small else moves
+    for _ in range(0, max_steps, _STEPS_PER_CHECKPOINT):
+        ranks = ranks.coalesce(1) if is_small else ranks
         for _ in range(_STEPS_PER_CHECKPOINT):
             ranks = _step(ranks, moves, jump)
         ranks = materialize(ranks)
         total, moved, mean_gain = ranks.agg(
             F.sum("rank"), F.sum(F.abs("change")), F.avg("change")
         ).first()
-        if moved < tolerance * total:
-            return ranks.select("node", (F.col("rank") / total).alias("pagerank"))
+        if total is None or moved < tolerance * total:
+            return ranks.select("node", (F.col("rank") / (total or 1)).alias("pagerank"))
         # Matching the jumps to what leaks away keeps the total still, which converges fastest.
         jump -= mean_gain
+    raise RuntimeError(f"PageRank did not converge in {max_steps} steps.")
 
 
 def _moves(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:

@@ -8,8 +8,7 @@ from aerolake.functions.flights import ROUTE, arrived_late, departed_beyond_grac
 from aerolake.functions.numbers import flag
 from aerolake.functions.weather import is_hazardous
 from aerolake.models.inputs import DELAY_TARGET, LABEL, MODEL_INPUTS
-from aerolake.operators.execution import side_by_side
-from aerolake.operators.joins import broadcast_if_small, lookup
+from aerolake.operators.joins import lookup, measure
 from aerolake.plans.loading.cleaning import (
     read_clean_flights,
     read_flights_with_weather,
@@ -54,12 +53,21 @@ def with_traffic_and_rates(flights: DataFrame) -> DataFrame:
     Both rates cover the whole table, the flight's own outcome included, whatever their names say.
     ``aerolake.plans.features.history`` has versions that only look back.
     """
-    summaries = [
-        flights.groupBy(*_DEPARTURE_SLOT).agg(F.count("*").alias("origin_hourly_traffic")),
-        flights.groupBy("airline_code").agg(F.avg(flag(departed_beyond_grace())).alias("overall")),
-        flights.groupBy(*CARRIER_ROUTE).agg(F.avg(flag(departed_late())).alias("on_route")),
-    ]
-    traffic, carriers, routes = side_by_side(flights.sparkSession, broadcast_if_small, summaries)
+    # One pass gives all three summaries, and together they are held to the broadcast limit.
+    sets = [list(_DEPARTURE_SLOT), ["airline_code"], list(CARRIER_ROUTE)]
+    summaries, is_small = measure(
+        flights.groupingSets(sets, *dict.fromkeys([*_DEPARTURE_SLOT, *CARRIER_ROUTE])).agg(
+            F.count("*").alias("origin_hourly_traffic"),
+            F.avg(flag(departed_beyond_grace())).alias("overall"),
+            F.avg(flag(departed_late())).alias("on_route"),
+            (F.grouping("flight_date") == 0).alias("is_slot"),
+            (F.grouping("destination_airport") == 0).alias("is_route"),
+        )
+    )
+    summaries = F.broadcast(summaries) if is_small else summaries
+    traffic = summaries.where("is_slot").select(*_DEPARTURE_SLOT, "origin_hourly_traffic")
+    carriers = summaries.where("NOT is_slot AND NOT is_route").select("airline_code", "overall")
+    routes = summaries.where("is_route").select(*CARRIER_ROUTE, "on_route")
     joined = lookup(flights, traffic, _DEPARTURE_SLOT)
     joined = lookup(joined, carriers, "airline_code")
     joined = lookup(joined, routes, CARRIER_ROUTE)

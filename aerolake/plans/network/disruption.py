@@ -1,13 +1,16 @@
 """How trouble at one place or on one leg reaches an aircraft's later flights."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from aerolake.functions.dates import month_start
 from aerolake.functions.flights import arrived_late, is_hub, is_operated, touched_airports
 from aerolake.functions.numbers import rounded_ratio, sum_or_zero
 from aerolake.functions.parsing import parse_time
 from aerolake.plans.loading.cleaning import read_clean_flights
-from aerolake.sources.scratch import materialize
 from aerolake.sources.tables import InputData, read_table
 
 # A closure is assumed to start at this hour, in this month of summer storms.
@@ -24,13 +27,11 @@ def closure_exposure(flights: DataFrame, airports: DataFrame, hours: int) -> Dat
     airport. So only totals per aircraft and day are joined, and no flight is paired with another.
     """
     hour = F.col("scheduled_dep_hour")
-    legs = materialize(
-        flights.where(hour >= CLOSURE_START_HOUR).select(
-            *_ROTATION,
-            touched_airports().alias("airports"),
-            (hour >= CLOSURE_START_HOUR + hours).alias("is_later"),
-            F.greatest("arr_delay_mins", F.lit(0)).alias("lost"),
-        )
+    legs = flights.where(hour >= CLOSURE_START_HOUR).select(
+        *_ROTATION,
+        touched_airports().alias("airports"),
+        (hour >= CLOSURE_START_HOUR + hours).alias("is_later"),
+        F.greatest("arr_delay_mins", F.lit(0)).alias("lost"),
     )
     is_later, lost = F.col("is_later"), F.col("lost")
 
@@ -83,6 +84,14 @@ def closure_exposure(flights: DataFrame, airports: DataFrame, hours: int) -> Dat
     )
 
 
+def _in_season(flights: DataFrame) -> DataFrame:
+    """The flights of the closure month, or all if it has none. Ranges of dates reach the scan."""
+    day = F.col("flight_date")
+    seasons = flights.where(F.month(day) == CLOSURE_MONTH).select(month_start(day), F.last_day(day))
+    ranges = [day.between(first, last) for first, last in sorted(seasons.distinct().collect())]
+    return flights.where(reduce(or_, ranges)) if ranges else flights
+
+
 def hub_closure_exposure(
     spark: SparkSession, data: InputData, *, hub: str | None = None, hours: int = 4
 ) -> DataFrame:
@@ -94,11 +103,9 @@ def hub_closure_exposure(
     """
     if hours < 1:
         raise ValueError("A closure lasts at least one hour.")
-    flights = read_clean_flights(spark, data)
-    in_season = flights.where(F.col("month") == CLOSURE_MONTH)
     is_closed = is_hub() if hub is None else F.col("airport_code") == hub
     closed = read_table(spark, data, "airports").where(is_closed).select("airport_code")
-    return closure_exposure(flights if in_season.isEmpty() else in_season, closed, hours)
+    return closure_exposure(_in_season(read_clean_flights(spark, data)), closed, hours)
 
 
 def delay_cascade_chains(spark: SparkSession, data: InputData) -> DataFrame:

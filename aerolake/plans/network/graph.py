@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from aerolake.functions.flights import ROUTE, first_distance, has_route
 from aerolake.operators.betweenness import betweenness
+from aerolake.operators.execution import side_by_side
 from aerolake.operators.pagerank import pagerank
 from aerolake.operators.reshape import as_rows
 from aerolake.plans.loading.cleaning import read_clean_flights
@@ -40,9 +41,13 @@ def airport_metrics(flights: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(F.sum("inbound").alias("inbound"), F.sum("outbound").alias("outbound"))
     )
+    routes = edges.withColumn("length", F.col("weight"))
+    ranks, centrality = side_by_side(
+        flights.sparkSession, lambda measure: measure(routes), [pagerank, betweenness]
+    )
     return (
-        volumes.join(pagerank(edges), "node")
-        .join(betweenness(edges.withColumnRenamed("weight", "length")), "node")
+        volumes.join(ranks, "node")
+        .join(centrality, "node")
         .select(
             F.col("node").alias("airport_code"),
             F.bround("betweenness", 6).alias("betweenness_centrality"),

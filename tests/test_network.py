@@ -20,7 +20,7 @@ from aerolake.plans.network.graph import (
 )
 from aerolake.plans.network.graph_sql import ROUTE_EDGES_SQL
 from tests.builders import airport, flight
-from tests.support import assert_matches_sql, assert_same_rows, sql_rows
+from tests.support import assert_matches_sql, assert_same_rows, executed_plan, sql_rows
 
 
 def random_graph(seed):
@@ -128,6 +128,23 @@ def test_measures_of_a_realistic_network_are_exact(spark, sample_dir):
     assert_same_rows(betweenness_by_frequency(spark, sample_dir), by_frequency.items())
 
 
+def test_betweenness_by_joins_is_exact_on_a_realistic_network(spark, sample_dir, as_if_large):
+    lengths = {edge[:2]: 1 / edge[2] for edge in sql_rows(ROUTE_EDGES_SQL, sample_dir)}
+    expected = betweenness_by_all_distances(lengths)
+    assert_same_rows(betweenness_by_frequency(spark, sample_dir), expected.items())
+
+
+def test_pagerank_fails_rather_than_return_unsettled_ranks(spark):
+    with pytest.raises(RuntimeError, match="did not converge"):
+        pagerank(edge_table(spark, random_graph(4), "weight"), max_steps=1)
+
+
+def test_the_closure_month_reaches_the_scan(spark, odd_dir, configure):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    exposure = hub_closure_exposure(spark, odd_dir)
+    assert "GreaterThanOrEqual(flight_date,2024-07-01)" in executed_plan(exposure)
+
+
 def test_graphs_too_small_to_have_a_middle(spark, tables, empty_dir):
     assert airport_graph_metrics(spark, empty_dir).collect() == []
     one_loop = tables(flights_raw=flights_on({("a", "a"): 2}))
