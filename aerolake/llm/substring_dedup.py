@@ -143,7 +143,8 @@ def _cut_suspects(passages: DataFrame, min_words: int, anchor_words: int) -> Dat
         .agg(F.collect_list(F.struct("first", "end", "owner", "is_reference")).alias("runs"))
     )
     schema = "doc long, variant int, start int, words int, owner long, is_reference boolean"
-    with_runs = passages.join(settle_for_join(runs), _PASSAGE)
+    # The checkpoint frees the disk of the anchors' shuffles before the texts are shuffled.
+    with_runs = passages.join(settle(runs), _PASSAGE)
     return settle(map_chunks(with_runs, _cut_runs, f"{schema}, text binary"))
 
 
