@@ -171,10 +171,13 @@ def _match_against_shards(suspects: DataFrame, min_words: int, shard_words: int)
     # Unpacking an automaton pays once a batch is a few times as long as the shard.
     later = suspects.where(~F.col("is_reference"))
     loads = later.groupBy("shard").agg(F.ceil(F.sum("words") / (4 * shard_words)).alias("batches"))
+    # With the shard itself among the keys, Spark could keep all of its batches in one task.
+    batch = F.struct("shard", F.pmod(F.xxhash64(*_PASSAGE), F.col("batches"))).alias("batch")
     batches = (
-        lookup(later, loads, "shard", "inner")
-        .groupBy("shard", F.pmod(F.xxhash64(*_PASSAGE), F.col("batches")).alias("batch"))
+        later.join(settle_for_join(loads), "shard")
+        .groupBy(batch)
         .agg(F.collect_list(F.struct(*_PASSAGE, "text")).alias("passages"))
+        .select("batch.shard", "passages")
     )
     return map_batches(
         batches.join(settle_for_join(automata), "shard"),
