@@ -155,7 +155,7 @@ def _stray_seats(leaves: DataFrame, likeness: Likeness) -> DataFrame:
     groups = leaves.groupBy("centre", "component_id").count()
     main = groups.groupBy("centre").agg(F.max(F.struct("count", "component_id")).alias("main"))
     strays = lookup(leaves, main, "centre").where("component_id != main.component_id")
-    strays = settle(_in_blocks(strays, "tour", likeness))
+    strays = settle(_in_blocks(settle(strays), "tour", likeness))
     tours = strays.select("centre", "tours").distinct()
     visitors = strays.withColumn("block", _each_below("blocks"))
     hosts = lookup(leaves, tours, "centre", "inner").withColumn("tour", _each_below("tours"))
