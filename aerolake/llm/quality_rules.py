@@ -82,9 +82,8 @@ def _frequent_lines(documents: DataFrame, host: str, limits: QualityLimits) -> D
 
     lines = F.transform(F.transform(F.split("text", "\n"), _normalised), hashed)
     outlines = settle(documents.select(row_key(host, "text").alias("key"), lines.alias("lines")))
-    all_chars = F.aggregate("lines", F.lit(0).cast("long"), lambda n, line: n + line["chars"])
     occurrences = (
-        outlines.select("key", "lines", all_chars.alias("all_chars"))
+        outlines.select("key", "lines", _chars_of(F.col("lines")).alias("all_chars"))
         .select("key", "all_chars", F.posexplode("lines").alias("line_number", "line"))
         .select("key", "all_chars", "line_number", "line.*")
         .where(F.col("chars") > 0)
@@ -98,13 +97,19 @@ def _frequent_lines(documents: DataFrame, host: str, limits: QualityLimits) -> D
         .where(F.col("documents") > limit)
         .select("line_hash")
     )
-    removed = lookup(occurrences, frequent, "line_hash", "left_semi").distinct()
-    return removed.groupBy("key").agg(
-        F.collect_list("line_number").alias("line_numbers"),
-        (100 * F.sum("chars") > limits.max_removed_percent * F.max("all_chars")).alias("depleted"),
+    removed = F.collect_set(F.struct("line_number", "chars"))
+    depleted = 100 * _chars_of(removed) > limits.max_removed_percent * F.max("all_chars")
+    return (
+        lookup(occurrences, frequent, "line_hash", "left_semi")
+        .groupBy("key")
+        .agg(removed["line_number"].alias("line_numbers"), depleted.alias("depleted"))
     )
 
 
+def _chars_of(lines: Column) -> Column:
+    return F.aggregate(lines, F.lit(0).cast("long"), lambda total, line: total + line["chars"])
+
+
 def _without_lines(documents: DataFrame, frequent: DataFrame, host: str) -> DataFrame:
     def results(note: Column) -> dict[str, Column]:
         def other_lines(lines: Column) -> Column:
