@@ -53,10 +53,10 @@ def settle(rows: DataFrame) -> DataFrame:
     return materialize(releasing)
 
 
-def settle_for_join(table: DataFrame) -> DataFrame:
+def settle_for_join(table: DataFrame, default_limit: int = _BROADCAST_BYTES) -> DataFrame:
     """Compute a join's side and broadcast it if it measures small; beyond that it is shuffled."""
     stored = settle(table)
-    return F.broadcast(stored) if fits_broadcast(stored, _BROADCAST_BYTES) else stored
+    return F.broadcast(stored) if fits_broadcast(stored, default_limit) else stored
 
 
 def with_notes(

@@ -47,6 +47,8 @@ MIN_WORDS = 20
 SHARD_WORDS = 50_000
 
 _ANCHOR_WORDS = 8
+# Packed automata do not compress, and Spark copies a broadcast table several times to send it.
+_AUTOMATA_BROADCAST_BYTES = 16 << 20
 _LAST_ID = (1 << 63) - 1
 # A passage is known by its document, the hash of that document's text, and its first word there.
 _PASSAGE = ["doc", "variant", "start"]
@@ -180,7 +182,7 @@ def _match_against_shards(suspects: DataFrame, min_words: int, shard_words: int)
         .select("batch.shard", "passages")
     )
     return map_batches(
-        batches.join(settle_for_join(automata), "shard"),
+        batches.join(settle_for_join(automata, _AUTOMATA_BROADCAST_BYTES), "shard"),
         partial(_stream_passages, min_words=min_words),
         "doc long, variant int, start int, end int, text binary",
     )
