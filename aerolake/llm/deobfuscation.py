@@ -209,7 +209,8 @@ def _suspicious_stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.nda
     same, same_pair = data[1:] == data[:-1], data[2:] == data[:-2]
     wide = is_letter[:-5] & (data[:-5] >= 0xC0) & same_pair[:-3] & same_pair[1:-2]
     suspect = np.zeros(len(starts), bool)
-    suspect[words_holding((is_letter[:-1] & is_sign[1:]) | (is_sign[:-1] & is_letter[1:]), 2)] = True
+    mixed = (is_letter[:-1] & is_sign[1:]) | (is_sign[:-1] & is_letter[1:])
+    suspect[words_holding(mixed, 2)] = True
     suspect[words_holding(is_letter[:-2] & same[:-1] & same[1:], 3)] = True
     suspect[words_holding(wide & same_pair[2:-1] & same_pair[3:], 6)] = True
 

@@ -79,8 +79,8 @@ def find_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness())
         if not links.isEmpty():
             components = connected_components(components.union(links))
 
-    kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
-    return _with_component(signed.select("doc_id", "n_shingles"), components).withColumn("kept", kept)
+    grouped = _with_component(signed.select("doc_id", "n_shingles"), components)
+    return grouped.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:

@@ -86,7 +86,8 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW, depth: int = 3) -> Dat
         (F.col("first_sequence") + F.call_function("div", seat, copies)).alias("sequence_id"),
         (F.col("first_offset") + seat % copies * length).alias("offset"),
     )
-    own = [F.col("piece")[name].alias(name) for name in pieces.drop("sequence_id", "offset").columns]
+    carried = pieces.drop("sequence_id", "offset").columns
+    own = [F.col("piece")[name].alias(name) for name in carried]
     return stored.join(places, "serial").select(*own, "sequence_id", "offset")
 
 
@@ -109,8 +110,9 @@ def _slots(plan: list[Pattern]) -> pa.Table:
     for lengths, repeats in plan:
         offset = 0
         for length, copies in lengths.items():
-            rows.append((length, used[length] + 1, copies * repeats, first_sequence, copies, offset))
-            used[length] += copies * repeats
+            pieces = copies * repeats
+            rows.append((length, used[length] + 1, pieces, first_sequence, copies, offset))
+            used[length] += pieces
             offset += copies * length
         first_sequence += repeats
     columns = np.array(rows, np.int64).reshape(-1, len(_SLOT_COLUMNS)).T

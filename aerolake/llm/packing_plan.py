@@ -59,7 +59,8 @@ def solve_repeats(ways: np.ndarray, demand: np.ndarray) -> np.ndarray:
         if gains[best] <= 1e-9 * max(demand.max(), 1):
             break
         use = np.bincount(ways[best][ways[best] > 0], minlength=len(demand))
-        chosen, amounts, uses = np.append(chosen, best), np.append(amounts, 0), np.vstack([uses, use])
+        chosen, amounts = np.append(chosen, best), np.append(amounts, 0)
+        uses = np.vstack([uses, use])
         while ((free := np.linalg.solve(uses @ uses.T, uses @ demand)) < 0).any():
             # Go towards the unconstrained solution until a way reaches 0, and drop that way.
             falling = np.flatnonzero(free < 0)

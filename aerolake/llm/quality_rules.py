@@ -117,9 +117,10 @@ def _without_lines(documents: DataFrame, frequent: DataFrame, host: str) -> Data
             return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
 
         cleaned = let(F.split("text", "\n"), other_lines)
+        count = F.coalesce(F.array_size(note["line_numbers"]), F.lit(0))
         return {
             "text": F.when(note.isNull(), F.col("text")).otherwise(cleaned),
-            "n_removed_lines": F.coalesce(F.array_size(note["line_numbers"]), F.lit(0)).cast("long"),
+            "n_removed_lines": count.cast("long"),
             "depleted": F.coalesce(note["depleted"], F.lit(False)),
         }
 

@@ -27,7 +27,8 @@ _SLOTS_PER_TRAIT = 1 << 14
 SLOTS = 16 * _SLOTS_PER_TRAIT
 
 # Kinds of ASCII characters whose shares describe a text. All remaining ones form a last kind.
-_CHARACTER_KINDS = (ascii_lowercase + " \t\n\r", ascii_uppercase, digits, ".", ",;:", "!?", "\"'()-")
+_PUNCTUATION = (".", ",;:", "!?", "\"'()-")
+_CHARACTER_KINDS = (ascii_lowercase + " \t\n\r", ascii_uppercase, digits, *_PUNCTUATION)
 _KIND_OF_BYTE = bytes(
     next(
         (kind for kind, own in enumerate(_CHARACTER_KINDS) if code >= 0x80 or chr(code) in own),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from aerolake.llm.frames import let, row_key, settle, with_notes
 from aerolake.operators.joins import lookup
 
-# Each kind's pattern, whose one group is the value and ends the match, and the value's least length.
+# Each kind's pattern, whose one group is the value and ends the match, and its least length.
 KINDS = {
     "assign": (
         r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""

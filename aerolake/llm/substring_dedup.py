@@ -111,7 +111,8 @@ def _find_anchors(chunk: pa.RecordBatch, min_words: int, anchor_words: int) -> l
     picked = (least & 0xFFFFFFFF).astype(np.int64)
     changes = np.flatnonzero(np.diff(picked, prepend=-1))
     per_row = np.searchsorted(rows[changes], np.arange(len(chunk) + 1))
-    lists = grams[picked[changes]].view(np.int64), places[changes], np.diff(changes, append=len(rows))
+    counts = np.diff(changes, append=len(rows))
+    lists = grams[picked[changes]].view(np.int64), places[changes], counts
     return [*chunk.select(_PASSAGE).columns, *(list_array(own, per_row) for own in lists)]
 
 
@@ -167,7 +168,8 @@ def _match_against_shards(suspects: DataFrame, min_words: int, shard_words: int)
     reference_words = suspects.where("is_reference").agg(F.sum("words")).first()[0] or 1
     shard = F.pmod(F.xxhash64("owner"), -(-reference_words // shard_words))
     suspects = suspects.withColumn("shard", shard)
-    shards = suspects.where("is_reference").groupBy("shard").agg(F.collect_set("text").alias("texts"))
+    texts = F.collect_set("text").alias("texts")
+    shards = suspects.where("is_reference").groupBy("shard").agg(texts)
     automata = map_batches(shards, _build_automata, "shard long, automaton binary")
 
     # Unpacking an automaton pays once a batch is a few times as long as the shard.

@@ -153,7 +153,9 @@ def _telling_terms(examples: DataFrame, limit: int) -> np.ndarray:
     return np.sort(np.array([row.term for row in best.collect()], np.int64))
 
 
-def _training_matrix(examples: DataFrame, terms: np.ndarray, limit: int) -> tuple[Design, np.ndarray]:
+def _training_matrix(
+    examples: DataFrame, terms: np.ndarray, limit: int
+) -> tuple[Design, np.ndarray]:
     """The term weights and the labels of the examples, in an order that their texts decide."""
 
     def weigh(chunk: pa.RecordBatch) -> list:

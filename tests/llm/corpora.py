@@ -19,7 +19,8 @@ CLASHING_NAMES = """key lines kept count start end kind doc variant runs spans m
 def prose(seed: int, words: int) -> str:
     """So many words that repeat neither within the text nor under another seed, in any run."""
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(_SYLLABLES, k=chance.randint(2, 5))) for _ in range(words))
+    spelled = (chance.choices(_SYLLABLES, k=chance.randint(2, 5)) for _ in range(words))
+    return " ".join(map("".join, spelled))
 
 
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:

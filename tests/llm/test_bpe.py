@@ -48,7 +48,8 @@ def test_odd_rows_make_the_round_trip(spark, tokenizer, codec):
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids
         expected.append((doc_id, len(ids), np.array(ids, "<u4").tobytes(), text or ""))
     assert_same_rows(encoded, expected)
-    stored = frame(spark, [(row[0], row[2]) for row in expected] + [(9, None)], "doc_id long, ids binary")
+    packed = [(row[0], row[2]) for row in expected]
+    stored = frame(spark, [*packed, (9, None)], "doc_id long, ids binary")
     texts = [(row[0], row[3]) for row in expected]
     assert_same_rows(decode_documents(stored, codec), [*texts, (9, "")])
 

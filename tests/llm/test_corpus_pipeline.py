@@ -25,7 +25,8 @@ def test_every_stage_takes_effect(spark, tokenizer, tmp_path):
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     pieces = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")).collect()
 
-    packed = {own.doc_id: tokenizer.decode(np.frombuffer(own.ids, "<u4")[:-1].tolist()) for own in pieces}
+    ids = {piece.doc_id: np.frombuffer(piece.ids, "<u4").tolist() for piece in pieces}
+    packed = {doc_id: tokenizer.decode(own[:-1]) for doc_id, own in ids.items()}
     assert packed == {
         1: original,
         4: rows[3][1],

@@ -21,7 +21,8 @@ def test_each_view_teaches_the_other_what_no_label_shows(spark):
 
     # Labels cover good prose and the spam host's shouting. That host also emits numeric junk, which
     # only its address gives away, and a new host shouts too, which only its content gives away.
-    kinds = [(plain, "good"), (shouted, "spam"), (plain, "good"), (numeric, "spam"), (shouted, "new")]
+    kinds = [(plain, "good"), (shouted, "spam"), (plain, "good")]
+    kinds += [(numeric, "spam"), (shouted, "new")]
     rows = [
         (1_000 * kind + own, write(1_000 * kind + own), f"https://{host}.example/page")
         for kind, (write, host) in enumerate(kinds)
@@ -29,7 +30,8 @@ def test_each_view_teaches_the_other_what_no_label_shows(spark):
     ]
     rows += [(9_001, numeric(1), "https://unseen.example/page")]
     rows += [(9_002, prose(1, 60), "https://new.example/page")]
-    described = settle(describe_documents(frame(spark, rows, "doc_id long, text string, url string")))
+    corpus = frame(spark, rows, "doc_id long, text string, url string")
+    described = settle(describe_documents(corpus))
     labels = frame(spark, [(row[0], int(row[0] < 1_000)) for row in rows[:240]], LABELS)
 
     def scores(settings):

@@ -24,7 +24,8 @@ def near(one, other):
 
 
 def test_features_equal_a_plain_vote_whatever_the_neighbouring_texts():
-    texts = [prose(1, 150).encode(), b"=" * 90, prose(2, 9).encode()[:WINDOW], prose(3, 40).encode()]
+    texts = [prose(1, 150).encode(), b"=" * 90, prose(2, 9).encode()[:WINDOW]]
+    texts.append(prose(3, 40).encode())
     offsets = np.cumsum([0, *map(len, texts)])
     found = fingerprints.select_features(np.frombuffer(b"".join(texts), np.uint8), offsets)
     expected = [start + at for start, text in zip(offsets, texts) for at in features_by_hand(text)]
@@ -58,7 +59,8 @@ def test_odd_rows_and_the_column_function(spark):
 
 def test_text_columns_are_compared_row_by_row(spark):
     text = prose(1, 100)
-    rows = frame(spark, [(1, text, text, None)], "doc_id long, text string, copy string, draft string")
+    schema = "doc_id long, text string, copy string, draft string"
+    rows = frame(spark, [(1, text, text, None)], schema)
     (row,) = fingerprints.compare_texts(rows, ["copy", "draft"]).collect()
     assert row[1:] == (row.fingerprint, *digests([text.encode()]), 1.0, "", 0.0)
 

@@ -32,8 +32,9 @@ LAYOUTS = {
         <aside>{CHATTER}</aside><form><label>Mail</label><button>Go</button></form>""",
     "classes": f"""<body class="sidebar"><div class="cookieNotice">We use cookies.</div>
         <div class="wrap has-sidebar"><div class=post-content>{BODY}</div>
-        <div class="sidebar">{CHATTER}</div></div><div class="comment"><div class="content">{CHATTER}""",
-    "bare": f"<div>{MENU}</div><div><div>{BODY}</div></div><div><div>Made by us in 2020</div></div>",
+        <div class="sidebar">{CHATTER}</div></div>
+        <div class="comment"><div class="content">{CHATTER}""",
+    "bare": f"<div>{MENU}</div><div><div>{BODY}</div></div><div><div>Made by us, 2020</div></div>",
     "table": f"<table><tr><td>{MENU}<td>{BODY}<tr><td>Imprint | <a href=y>Contact us</a></table>",
 }
 
@@ -47,7 +48,8 @@ def test_minimum_cut_is_the_best_of_all_labellings():
     chance = random.Random(7)
     for _ in range(100):
         gains = [chance.randint(-9, 9) for _ in range(7)]
-        edges = [(*pair, chance.randint(0, 6)) for pair in chance.sample(list(combinations(range(7), 2)), 9)]
+        pairs = chance.sample(list(combinations(range(7), 2)), 9)
+        edges = [(*pair, chance.randint(0, 6)) for pair in pairs]
 
         def worth(labels):
             cut = sum(weight for one, other, weight in edges if labels[one] != labels[other])

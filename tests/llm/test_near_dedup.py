@@ -28,7 +28,8 @@ def groups_by_hand(rows, percent):
         for one, other in combinations(sets, 2)
         if 100 * len(sets[one] & sets[other]) >= percent * len(sets[one] | sets[other])
     ]
-    return [(own, len(sets[own]), least, own == least) for own, least in least_reached(sets, links).items()]
+    least = least_reached(sets, links)
+    return [(own, len(sets[own]), least[own], own == least[own]) for own in sets]
 
 
 @pytest.mark.parametrize("words", [6, 60, 3_000])
@@ -65,7 +66,7 @@ def test_no_link_is_lost_behind_an_unlike_centre_or_between_blocks(spark, as_if_
     for pair in range(1, 16):
         shared = [*core, *(f"pair{pair}:{number}" for number in range(9))]
         rows += [(10 * pair + own, " ".join([*shared, f"own{pair}:{own}"])) for own in range(2)]
-    likeness = Likeness(shingle_words=1, min_similarity=0.98, miss_chance=1e-9, block_shingles=1_000)
+    likeness = Likeness(1, 0.98, miss_chance=1e-9, block_shingles=1_000)
     expected = groups_by_hand(rows, 98)
     assert sum(row[3] for row in expected) == 16
     assert_same_rows(find_near_duplicates(documents(spark, rows), likeness), expected)
@@ -77,7 +78,8 @@ def test_threshold_chains_and_a_large_group_equal_brute_force(spark):
 
     texts = [span("a", 0, 20), span("a", 0, 17), span("b", 0, 100), span("b", 0, 84)]
     texts += [span("c", 7 * step, 7 * step + 100) for step in (2, 0, 3, 1)]
-    texts += [span("d", 0, 50)] * 60 + [f"{span('d', 0, 50)} {prose(seed, 3)}" for seed in range(60)]
+    texts += [span("d", 0, 50)] * 60
+    texts += [f"{span('d', 0, 50)} {prose(seed, 3)}" for seed in range(60)]
     rows = list(enumerate(texts))
     result = find_near_duplicates(documents(spark, rows), Likeness(1, 0.85))
     assert_same_rows(result, groups_by_hand(rows, 85))

@@ -32,7 +32,8 @@ def padding_share(pieces, window):
 
 
 def test_repeats_meet_the_conditions_of_the_least_squares_optimum():
-    ways = np.array([(a, b, 12 - a - b) for a in range(13) for b in range(a + 1) if 0 <= 12 - a - b <= b])
+    triples = [(a, b, 12 - a - b) for a in range(13) for b in range(a + 1)]
+    ways = np.array([way for way in triples if 0 <= way[2] <= way[1]])
     demand = np.append(0, np.random.default_rng(4).integers(0, 90, 12)).astype(float)
     repeats = solve_repeats(ways, demand)
     uses = np.array([np.bincount(way[way > 0], minlength=13) for way in ways])
@@ -60,7 +61,8 @@ def test_plan_uses_up_any_histogram(window, scale):
 def test_sample_corpus_is_packed_whole_with_little_padding(spark, sample_dir, tokenizer):
     pieces = packed_pieces(spark, sample_dir).collect()
     rows = read_corpus_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
-    expected = [(*own[:3], zlib.crc32(own[3]), own[4]) for own in cut_by_hand(tokenizer, rows, 2048)]
+    by_hand = cut_by_hand(tokenizer, rows, 2048)
+    expected = [(*own[:3], zlib.crc32(own[3]), own[4]) for own in by_hand]
     assert_same_rows([piece[:5] for piece in pieces], expected)
     assert padding_share(pieces, 2048) < 0.01
 

@@ -14,7 +14,8 @@ HEX, ACCESS = "9f3a7c1e5b2d8046ac", "AKIAZ7Q2M9X4T8W3K6"
 
 def base_spans_by_hand(text):
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([\w+/.=-]+)"""
-    kinds = [("assign", assign, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
+    kinds = [("assign", assign, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18)]
+    kinds.append(("hex", "[0-9a-f]+", 0, 16))
     spans = [
         (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
         for rank, (kind, pattern, group, least) in enumerate(kinds)
@@ -26,8 +27,8 @@ def base_spans_by_hand(text):
 
 def test_base_findings_equal_a_plain_scan(spark, tmp_path):
     chance = random.Random(2)
-    parts = ["token", "PassWd", "api_key", "secret", "=", ": ", " = '", '"', " ", "\n", "🙂é", "AKIA"]
-    parts += [HEX, HEX[:15], ACCESS, ACCESS[:17], "token=", "toKen=", "short"]
+    parts = ["token", "PassWd", "api_key", "secret", "=", ": ", " = '", '"', " ", "\n", "🙂é"]
+    parts += ["AKIA", HEX, HEX[:15], ACCESS, ACCESS[:17], "token=", "toKen=", "short"]
     texts = ["".join(chance.choices(parts, k=size)) for size in range(150)]
     texts += [None, f"token=secret: {HEX[:15]}", f"{HEX} " * 2_000]
     documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
@@ -35,7 +36,7 @@ def test_base_findings_equal_a_plain_scan(spark, tmp_path):
     assert len(rows) == len(texts)
     for row in rows:
         spans = base_spans_by_hand(texts[row.doc_id])
-        counts = [sum(span.startswith(kind) for span in spans) for kind in ("assign", "access", "hex")]
+        counts = [sum(kind in span for span in spans) for kind in ("assign", "access", "hex")]
         assert [row.n_assign, row.n_access, row.n_hex] == counts
         assert row.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
         assert [own for own in row.spans.split(",") if own and "opaque" not in own] == spans
@@ -66,7 +67,7 @@ def test_overlapping_secrets_share_a_mask_also_in_repeated_rows(spark):
     rows = [(1, text), (1, text), (1, HEX), (None, text)]
     masked = "🙂 token = '[SECRET]' and [SECRET]."
     result = redact_secrets(documents(spark, rows)).selectExpr("doc_id", "text", "size(secrets)")
-    assert_same_rows(result, [(1, masked, 4), (1, masked, 4), (1, "[SECRET]", 1), (None, masked, 4)])
+    assert_same_rows(result, [(1, masked, 4)] * 2 + [(1, "[SECRET]", 1), (None, masked, 4)])
 
 
 def test_odd_rows_come_back_unchanged(spark):

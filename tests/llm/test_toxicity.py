@@ -61,7 +61,8 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model, stretch):
         reading = "".join(text for text, _ in path)
         return sum(cost for _, cost in path) + model.deobfuscator.read(f"{reading} ")[0], reading
 
-    assert model.deobfuscator.decode(stretch) == min(map(reading_cost, product(*lattice(stretch))))[1]
+    _, cheapest = min(map(reading_cost, product(*lattice(stretch))))
+    assert model.deobfuscator.decode(stretch) == cheapest
 
 
 def test_odd_rows_are_scored_and_can_be_learnt_from(spark, model):
