@@ -75,7 +75,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply all stages to the folder's documents, and return what the last one wrote.
 
     Each stage writes Parquet to a folder of its name in ``output_dir``, which must not have one
-    yet, and the next stage reads that. The default is a new folder beneath ``spark.checkpoint.dir``.
+    yet, and the next stage reads that. The default is a new folder in ``spark.checkpoint.dir``.
     """
     output_dir = output_dir or files.join(shared_folder(spark), f"corpus-{uuid4().hex}")
     docs = read_corpus_table(spark, sf_dir, "documents")
