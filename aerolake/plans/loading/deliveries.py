@@ -34,8 +34,8 @@ _FIELD = r'(?>"(?:[^"]++|"")*+"|[^",]*+)'
 
 _READERS = {"date": parse_date, "timestamp_ntz": parse_time, "int": parse_int}
 
-# An overwrite leaves alone a partition that gets no rows. So each delivered file has a row with this
-# flag in both tables of lines, which their readers leave out.
+# An overwrite leaves alone a partition that gets no rows. So each delivered file has a row with
+# this flag in both tables of lines, which their readers leave out.
 _PLACEHOLDER = "is_placeholder"
 
 # What Hadoop's writers leave beside the data: a success marker and checksums.
@@ -60,7 +60,7 @@ def list_delivery(lines: DataFrame, delivery_dir: str) -> DataFrame:
     is_read = [urlparse(url).path in read for url in urls]
     if unread := [url for url, own in zip(urls, is_read) if not own]:
         logger.warning("Not read, because a name starts with _ or a dot: %s", ", ".join(unread))
-    listed = pa.table({"url": pa.array(urls, pa.string()), "is_read": pa.array(is_read, pa.bool_())})
+    listed = pa.table([urls, is_read], schema=pa.schema({"url": "string", "is_read": "bool"}))
     return spark.createDataFrame(listed).select(_file_name("url"), "is_read")
 
 

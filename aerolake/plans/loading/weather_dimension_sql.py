@@ -16,7 +16,8 @@ strongest AS (
     QUALIFY row_number() OVER (PARTITION BY airport_code, observed
         ORDER BY {STRONGEST_REPORT_FIRST}, snowfall DESC NULLS LAST) = 1
 )
-SELECT sha256(time_text || airport_code)[:40] AS weather_id, airport_code, observed AS utc_timestamp,
+SELECT sha256(time_text || airport_code)[:40] AS weather_id, airport_code,
+    observed AS utc_timestamp,
     {", ".join(f"TRY_CAST({name}::VARCHAR AS DECIMAL(5, 2)) AS {name}" for name in _MEASURES)},
     weather_condition
 FROM strongest

@@ -128,7 +128,9 @@ class PartitionedTable:
         reader = self.warehouse.spark.read.schema(schema).option("basePath", root)
         return reader.parquet(*folders).drop(_SLOT)
 
-    def _rewrite(self, kept: DataFrame, new: DataFrame, touched: set[str], entered: set[str]) -> None:
+    def _rewrite(
+        self, kept: DataFrame, new: DataFrame, touched: set[str], entered: set[str]
+    ) -> None:
         """Replace the touched periods. Those that new rows ``entered`` cannot be left empty."""
         manifest, occupied = self._manifest(), entered
         if left := touched - entered:
@@ -141,8 +143,8 @@ class PartitionedTable:
 
     def _overwrite(self, rows: DataFrame, scope: str) -> None:
         # Rebalancing gives a small period one file and spreads a large one over many tasks.
-        clustered = rows.hint("rebalance", PERIOD).sortWithinPartitions(PERIOD, _SLOT, self.dated_by)
-        clustered.write.option("partitionOverwriteMode", scope).parquet(
+        ordered = rows.hint("rebalance", PERIOD).sortWithinPartitions(PERIOD, _SLOT, self.dated_by)
+        ordered.write.option("partitionOverwriteMode", scope).parquet(
             self.warehouse.path(self.name), mode="overwrite", partitionBy=[PERIOD, _SLOT]
         )
 

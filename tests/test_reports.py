@@ -162,7 +162,8 @@ def test_turnaround_and_wind_bands_at_their_borders(spark, tables):
 
 def test_the_explorer_can_show_any_feature(spark, tables):
     data_dir = tables(flights_raw=[flight("B"), flight("A")])
-    shown = dashboards.explorer_first_flights(spark, data_dir, more_columns=["origin_hourly_traffic"])
+    wanted = ["origin_hourly_traffic"]
+    shown = dashboards.explorer_first_flights(spark, data_dir, more_columns=wanted)
     assert_same_rows(
         shown.select("place", "flight_id", "origin_hourly_traffic"), [(1, "A", 2), (2, "B", 2)]
     )

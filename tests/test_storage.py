@@ -186,7 +186,7 @@ def test_the_ledger_shows_unread_files_and_lost_lines(warehouse, tmp_path, monke
     assert_same_rows(delivery_ledger(warehouse), [("a.csv", 2, 1, 0, 0), ("_c.csv", None, 0, 0, 0)])
 
 
-def test_weather_dimension_loads_the_strongest_report_and_accounts_for_all(spark, warehouse, tables):
+def test_weather_dimension_loads_the_strongest_and_accounts_for_all(spark, warehouse, tables):
     reports = [
         report(wind_speed=float("nan")),
         *[report(wind_speed=5.004, temperature=999.995, visibility=-0.125)] * 2,
