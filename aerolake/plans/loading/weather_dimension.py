@@ -36,7 +36,7 @@ _PRECEDENCE = (
 
 
 def judge_reports(weather: DataFrame, airports: DataFrame) -> DataFrame:
-    """Each distinct report, whether it ``is_loaded``, and its rejected ``copies`` and ``reason``."""
+    """Each distinct report, if it ``is_loaded``, and its rejected ``copies`` and ``reason``."""
     listed = airports.select("airport_code", F.lit(True).alias("is_listed")).distinct()
     reason = (
         F.when(F.col("airport_code").isNull() | parse_time("utc_timestamp").isNull(), MISSING_VALUE)
