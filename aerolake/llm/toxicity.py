@@ -1,8 +1,9 @@
 """Toxicity scores of texts, taken after their disguised words were restored.
 
-The classifier is a sparse logistic regression on words and word beginnings. Spark counts in how
-many toxic and clean examples each of them occurs, and the most telling ones become its terms. A
-term can only raise a score, so clean text around an insult does not hide it.
+Spark counts in how many toxic and clean examples each word and word beginning occurs. The most
+telling ones become the terms of two sparse logistic regressions, and the higher score holds. One
+sees only how often a term occurs, so clean text around an insult does not hide it. The other also
+sees how densely, which tells a short rant from a long text that has the same stems by chance.
 """
 
 from dataclasses import dataclass
@@ -32,6 +33,8 @@ THRESHOLD = 0.7
 # Word beginnings of so many bytes let a stem stand for all its endings.
 _STEM_BYTES = (4, 5, 6, 7)
 _SIEVE_BITS = 18
+# A density is a count per so many words. Shorter texts are not scaled up.
+_DENSITY_WORDS = 100
 _SPARSITY, _RIDGE = 0.15, 0.005
 
 
@@ -41,19 +44,22 @@ class ToxicityModel:
 
     deobfuscator: Deobfuscator
     terms: np.ndarray
-    classifier: LinearModel
+    classifiers: tuple[LinearModel, ...]
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The chance that each text is toxic."""
         found = term_weights(self.deobfuscator.restore(texts), self.terms)
-        evidence = found.values * self.classifier.weights[found.columns]
-        return sigmoid(self.classifier.bias + np.bincount(found.rows, evidence, len(texts)))
+        log_odds = [
+            bias + np.bincount(found.rows, found.values * weights[found.columns], len(texts))
+            for bias, weights in self.classifiers
+        ]
+        return sigmoid(np.max(log_odds, axis=0))
 
 
 def fit_toxicity_model(
     documents: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_terms: int = 500
 ) -> ToxicityModel:
-    """Fit the language model on all documents, and the classifier on some labelled ones.
+    """Fit the language model on all documents, and the classifiers on some labelled ones.
 
     ``labels`` has ``doc_id`` and ``toxic``. Labels other than 0 and 1 and those without an id are
     ignored, and an id with both is toxic. At most ``max_examples`` labelled ids are drawn by hash,
@@ -73,8 +79,14 @@ def fit_toxicity_model(
     )
     terms = _telling_terms(examples, max_terms)
     design, targets = _training_matrix(examples, terms, max_examples)
-    bias, weights = fit_logistic(design, targets, ridge=_RIDGE, sparsity=_SPARSITY)
-    return ToxicityModel(deobfuscator, terms[weights > 0], LinearModel(bias, weights[weights > 0]))
+    is_count = design.columns % 2 == 0
+    counts = Design(*(cells[is_count] for cells in design[:3]), design.width)
+    fits = [
+        fit_logistic(own, targets, ridge=_RIDGE, sparsity=_SPARSITY) for own in (counts, design)
+    ]
+    used = sum(fit.weights for fit in fits).reshape(-1, 2).any(axis=1)
+    classifiers = tuple(LinearModel(bias, weights[used.repeat(2)]) for bias, weights in fits)
+    return ToxicityModel(deobfuscator, terms[used], classifiers)
 
 
 def score_toxicity(
@@ -95,8 +107,8 @@ def score_toxicity(
     return map_chunks(texts, score, "doc_id long, score double, predicted int")
 
 
-def _terms_in(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text number and the hash of every lower-case word and word beginning."""
+def _terms_in(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text number and hash of every lower-case word and word beginning, and words per text."""
     data, offsets = flat_bytes(pc.utf8_lower(texts))
     words = find_runs(letter_mask(data), offsets)
     owners = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(words.firsts))
@@ -106,24 +118,27 @@ def _terms_in(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         fitting = np.flatnonzero(lengths >= size)
         rows.append(owners[fitting])
         terms.append((heads[fitting] & FIRST_BYTES[size]) * GOLDEN)
-    return np.concatenate(rows), np.concatenate(terms).view(np.int64)
+    return np.concatenate(rows), np.concatenate(terms).view(np.int64), np.diff(words.firsts)
 
 
 def term_weights(texts: pa.Array, terms: np.ndarray) -> Design:
-    """Per text and term that it holds, the logarithm of one more than how often it does."""
-    rows, found = _terms_in(texts)
+    """Two columns per term: the logarithms of one more than its count and than its density."""
+    rows, found, n_words = _terms_in(texts)
     sieve = np.zeros(1 << _SIEVE_BITS, bool)
     sieve[terms >> (64 - _SIEVE_BITS)] = True
     hits = np.flatnonzero(sieve[found >> (64 - _SIEVE_BITS)])
     columns = np.minimum(np.searchsorted(terms, found[hits]), len(terms) - 1)
     cells = (rows[hits].astype(np.int64) << 32 | columns)[terms[columns] == found[hits]]
     cells, counts = np.unique(cells, return_counts=True)
-    return Design(cells >> 32, cells & 0xFFFFFFFF, np.log1p(counts), len(terms))
+    rows, columns = cells >> 32, 2 * (cells & 0xFFFFFFFF)
+    densities = counts / np.maximum(n_words[rows] / _DENSITY_WORDS, 1)
+    columns, values = np.column_stack([columns, columns + 1]), np.column_stack([counts, densities])
+    return Design(rows.repeat(2), columns.ravel(), np.log1p(values.ravel()), 2 * len(terms))
 
 
 def count_terms(chunk: pa.RecordBatch) -> list:
     """Each term of some examples, with how many toxic ones and how many in all hold it."""
-    rows, terms = _terms_in(chunk["text"])
+    rows, terms, _ = _terms_in(chunk["text"])
     coded = pa.array(terms).dictionary_encode()
     cells = np.sort(coded.indices.to_numpy().astype(np.int64) << 32 | rows)
     cells = cells[np.diff(cells, prepend=-1) != 0]
@@ -169,4 +184,4 @@ def _training_matrix(
     table = weighed.orderBy("lot").limit(limit).toArrow().combine_chunks()
     rows = pc.list_parent_indices(table["columns"]).to_numpy()
     columns, values = (pc.list_flatten(table[name]).to_numpy() for name in ("columns", "values"))
-    return Design(rows, columns, values, len(terms)), table["toxic"].to_numpy()
+    return Design(rows, columns, values, 2 * len(terms)), table["toxic"].to_numpy()

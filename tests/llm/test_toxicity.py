@@ -42,6 +42,25 @@ def test_held_out_texts_are_told_apart(model):
     assert (scores >= 0.7).tolist() == [seed % 5 == 0 for seed in range(1_000, 1_200)]
 
 
+def test_a_long_clean_text_does_not_hide_insults_at_its_end(model):
+    text = prose(7, 20_000)
+    clean, insulting = model.score(pa.array([text, f"{text} dolt nitwit"]))
+    assert clean < 0.7 <= insulting
+
+
+def test_a_word_is_told_apart_by_how_densely_it_is_used(spark):
+    def text(seed):
+        return f"{prose(seed, 40 if seed % 4 == 0 else 900)} weasel weasel"
+
+    labels = frame(spark, [(seed, int(seed % 4 == 0)) for seed in range(120)], LABELS)
+    corpus = documents(spark, [(seed, text(seed)) for seed in range(120)])
+    plain = documents(spark, [(seed, prose(seed, 40)) for seed in range(200, 400)])
+    labels = labels.union(frame(spark, [(seed, 0) for seed in range(200, 400)], LABELS))
+    own_model = fit_toxicity_model(corpus.union(plain), labels)
+    scores = own_model.score(pa.array([text(seed) for seed in range(1_000, 1_020)]))
+    assert (scores >= 0.7).tolist() == [seed % 4 == 0 for seed in range(1_000, 1_020)]
+
+
 def test_disguises_are_restored_and_plain_text_is_left(spark, model):
     plain = [prose(1, 50), "Call 555 at 10!", "dolt$$$", "a", "b", "c", "€5 — ok", ""]
     rows = list(enumerate([*DISGUISES, *plain, None]))
