@@ -51,7 +51,8 @@ def find_secrets(documents: DataFrame, ownership: Ownership = Ownership()) -> Da
     ``verdict``: ``example`` if widely copied, else ``live`` if it looks random, else ``inert``.
     Repeated rows are listed once. Other odd rows are treated as in ``redact_secrets``.
     """
-    return _judged_candidates(documents, ownership).select("key.doc_id", "*").drop("key", "rank")
+    candidates = _judged_candidates(documents, ownership).select("key.doc_id", "*")
+    return candidates.drop("key", "rank", "byte_start", "byte_end")
 
 
 def redact_secrets(
@@ -65,41 +66,51 @@ def redact_secrets(
 
     Every row comes back once, also a repeated one or one without an id, and an empty table stays
     empty. A null text stays null and has no secrets; texts of any length are read whole. A null
-    owner or repository counts as one more name. Other columns pass through, except ``secrets``.
+    owner or repository counts as one more name. In a text with secrets, bytes that are not UTF-8
+    become U+FFFD. Other columns pass through, except ``secrets``.
     """
     is_base = F.col("kind").isin(*BASE_KINDS)
     before = Window.partitionBy("key").orderBy("start", "rank")
-    covered = F.max("end").over(before.rowsBetween(Window.unboundedPreceding, -1))
-    span = F.struct("start", "rank", "end", "kind", "verdict", "covered")
+    covered = F.max("byte_end").over(before.rowsBetween(Window.unboundedPreceding, -1))
+    span = F.struct("start", "rank", "end", "kind", "verdict", "byte_start", "covered")
     found = (
         _judged_candidates(documents, ownership)
         .where(is_base | (F.col("verdict") == "live"))
         .withColumn("covered", F.coalesce(covered, F.lit(0)))
-        .where(is_base | (F.col("end") > F.col("covered")))
+        .where(is_base | (F.col("byte_end") > F.col("covered")))
         .groupBy("key")
-        .agg(F.sort_array(F.collect_list(span)).alias("spans"), F.max("end").alias("last_end"))
+        .agg(F.sort_array(F.collect_list(span)).alias("spans"), F.max("byte_end").alias("last_end"))
     )
-    text = F.col("text")
-
-    def gap_and_mask(span: Column) -> Column:
-        gap = span["start"] - span["covered"]
-        return F.when(gap >= 0, F.concat(F.substr(text, span["covered"] + 1, gap), F.lit(mask)))
 
     def described(span: Column) -> Column:
         return F.struct(*[span[name].alias(name) for name in ("kind", "start", "end", "verdict")])
 
     def results(note: Column) -> dict[str, Column]:
-        masked = F.array_join(F.transform(note["spans"], gap_and_mask), "")
         return {
-            "text": F.coalesce(F.concat(masked, F.substr(text, note["last_end"] + 1)), text),
+            "text": F.when(note.isNull(), F.col("text")).otherwise(_masked(note, mask)),
             "secrets": F.coalesce(F.transform(note["spans"], described), F.array()),
         }
 
     return with_notes(documents, row_key("text"), found, results)
 
 
+def _masked(note: Column, mask: str) -> Column:
+    """The text with its spans masked. It is cut as bytes, since finding a code point is a scan."""
+
+    def rebuilt(raw: Column) -> Column:
+        def gap_and_mask(span: Column) -> Column:
+            size = span["byte_start"] - span["covered"]
+            gap = F.substr(raw, span["covered"] + 1, size).cast("string")
+            return F.when(size >= 0, F.concat(gap, F.lit(mask)))
+
+        masked = F.array_join(F.transform(note["spans"], gap_and_mask), "")
+        return F.concat(masked, F.substr(raw, note["last_end"] + 1).cast("string"))
+
+    return let(F.make_valid_utf8("text").cast("binary"), rebuilt)
+
+
 def _matches(kind: str) -> Column:
-    """A kind's matches in the text, each with the characters since the end of the one before."""
+    """A kind's matches in the text, each with the code points and bytes since the one before."""
     pattern, least = KINDS[kind]
 
     def described(pair: Column, serial: Column) -> Column:
@@ -109,11 +120,13 @@ def _matches(kind: str) -> Column:
             F.lit(least).alias("least"),
             serial.alias("serial"),
             (F.length(pair["gap"]) + F.length(pair["match"])).alias("advance"),
+            (F.octet_length(pair["gap"]) + F.octet_length(pair["match"])).alias("byte_advance"),
             F.regexp_extract(pair["match"], pattern, 1).alias("value"),
         )
 
     def with_gaps(matches: Column) -> Column:
-        gaps = F.when(F.size(matches) > 0, F.slice(F.split("text", pattern), 1, F.size(matches)))
+        between = F.split(F.make_valid_utf8("text"), pattern)
+        gaps = F.when(F.size(matches) > 0, F.slice(between, 1, F.size(matches)))
         return F.zip_with(gaps, matches, lambda a, b: F.struct(a.alias("gap"), b.alias("match")))
 
     pairs = let(F.regexp_extract_all("text", F.lit(pattern), 0), with_gaps)
@@ -151,8 +164,12 @@ def _judged_candidates(documents: DataFrame, ownership: Ownership) -> DataFrame:
         .groupBy("secret_sha256")
         .agg(F.sum("repositories").alias("n_repositories"), F.count("*").alias("n_owners"))
     )
-    end = F.sum("advance").over(Window.partitionBy("key", "kind").orderBy("serial")).cast("int")
-    placed = matches.drop("owner", "repository").distinct().withColumn("end", end)
+    so_far = Window.partitionBy("key", "kind").orderBy("serial")
+    ends = {
+        "end": F.sum("advance").over(so_far).cast("int"),
+        "byte_end": F.sum("byte_advance").over(so_far).cast("int"),
+    }
+    placed = matches.drop("owner", "repository").distinct().withColumns(ends)
     owners = F.col("n_owners")
     is_example = (owners >= ownership.example_owners) | (
         (owners > 1) & (F.col("n_repositories") >= ownership.example_repositories)
@@ -164,6 +181,9 @@ def _judged_candidates(documents: DataFrame, ownership: Ownership) -> DataFrame:
         "kind",
         (F.col("end") - F.col("length")).alias("start"),
         "end",
+        # Values are ASCII, so they have as many bytes as code points.
+        (F.col("byte_end") - F.col("length")).alias("byte_start"),
+        "byte_end",
         "secret_sha256",
         "n_repositories",
         "n_owners",

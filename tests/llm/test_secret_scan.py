@@ -2,6 +2,8 @@ import hashlib
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from aerolake.llm.queries import secret_findings
 from aerolake.llm.secret_scan import Ownership, find_secrets, redact_secrets
 from tests.llm.corpora import ODD_ROWS, documents, frame, odd_documents
@@ -77,3 +79,18 @@ def test_odd_rows_come_back_unchanged(spark):
 
 def test_empty_table(spark):
     assert redact_secrets(documents(spark, [])).collect() == []
+
+
+def test_a_long_list_of_checksums_is_masked_whole(spark):
+    # The checksums are made up for the test.
+    lines = [f"東京 🙂 {number:032x} é" for number in range(50_000)]
+    masked = redact_secrets(documents(spark, [(1, "\n".join(lines))])).select("text").first()
+    assert masked.text.split("\n") == ["東京 🙂 [SECRET] é"] * len(lines)
+
+
+def test_broken_bytes_do_not_shift_a_mask(spark):
+    # The token and the damaged text around it are made up for the test.
+    damaged = b"caf\xe9 \xf0 token=5d8e1f7a3c9b2046fe end"
+    rows = documents(spark, [(1, "")]).withColumn("text", F.lit(damaged).cast("string"))
+    masked = redact_secrets(rows).select("text").first()
+    assert masked.text == "caf\ufffd \ufffd token=[SECRET] end"
