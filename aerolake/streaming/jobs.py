@@ -69,7 +69,8 @@ def track_flight_state(
 ) -> LiveTable:
     """Keep the newest version, the status and the number of versions of every corrected flight.
 
-    A batch rewrites the partitions of its flights, so a very large table needs daily ones.
+    A batch reads and rewrites only the partitions that versions of its flights fall in. A very
+    large table needs daily ones.
     """
     status = F.when(is_cancelled(), "cancelled").when(arrived_late(), "delayed")
     messages = updates.where(F.col("flight_id").isNotNull()).select(
@@ -88,11 +89,13 @@ def track_flight_state(
         .agg(
             F.max_by(F.struct(*messages.columns[1:]), version()).alias("current"),
             F.count("*").alias("versions"),
+            # In a struct, a missing date is collected too.
+            F.collect_set(F.struct("flight_date")).alias("days"),
         )
-        .select("flight_id", "current.*", "versions")
+        .select("flight_id", "current.*", "versions", "days")
     )
     table = PartitionedTable(warehouse, FLIGHT_STATE, "flight_date", period_format)
-    return keep_current(states, table, ["flight_id"], interval)
+    return keep_current(states, table, ["flight_id"], interval, days_held="days")
 
 
 def alert_on_bad_weather(

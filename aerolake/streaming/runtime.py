@@ -10,11 +10,13 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from aerolake.sources import files
 from aerolake.sources.partitioned import PartitionedTable
 from aerolake.sources.schemas import INPUT_TABLES, ddl
+from aerolake.sources.scratch import materialize
 from aerolake.sources.tables import no_rows
 from aerolake.sources.warehouse import Warehouse
 
@@ -80,16 +82,32 @@ def distinct_rows(stream: DataFrame, key: Sequence[str] | None = None) -> DataFr
 
 
 def keep_current(
-    totals: DataFrame, table: PartitionedTable, key: Sequence[str], interval: str | None
+    totals: DataFrame,
+    table: PartitionedTable,
+    key: Sequence[str],
+    interval: str | None,
+    days_held: str | None = None,
 ) -> LiveTable:
     """Upsert the changed rows of a streaming aggregate into a table.
 
     The rows are totals and not increments, so a batch that runs again changes nothing.
+
+    Where a row can change its day, ``days_held`` names a column that lists every day it has had,
+    each in a struct. That column is not stored, and spares each batch a search of the whole table.
     """
+
+    def upsert(changed: DataFrame, _: int) -> None:
+        if days_held is None:
+            table.upsert(changed, key)
+            return
+        changed = materialize(changed)
+        days = changed.select(F.inline(days_held)).distinct().collect()
+        table.upsert(changed.drop(days_held), key, [day for (day,) in days])
+
     if not table.exists():
-        table.create(no_rows(table.warehouse.spark, dict(totals.dtypes)))
-    writer = totals.writeStream.outputMode("update")
-    writer = writer.foreachBatch(lambda changed, _: table.upsert(changed, key))
+        columns = {name: kind for name, kind in totals.dtypes if name != days_held}
+        table.create(no_rows(table.warehouse.spark, columns))
+    writer = totals.writeStream.outputMode("update").foreachBatch(upsert)
     return LiveTable(_start(writer, table.warehouse, table.name, interval), table.read)
 
 

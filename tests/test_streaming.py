@@ -98,6 +98,28 @@ def test_flight_state_follows_the_newest_version_across_months(inbox, warehouse)
     )
 
 
+def test_flight_state_reads_no_month_that_a_batch_leaves_alone(inbox, warehouse):
+    updates = inbox("flight_updates")
+    january, march = date(2024, 1, 5), date(2024, 3, 5)
+    updates.deliver(
+        update(1, 1, "A", flight_date=january),
+        update(2, 1, "B", flight_date=None),
+        update(3, 1, "C"),
+    )
+    jobs.track_flight_state(updates.stream, warehouse).drain()
+    (untouched,) = Path(warehouse.path(jobs.FLIGHT_STATE)).glob("period=2024-01/*/*.parquet")
+    content = untouched.read_bytes()
+    # Damaged for the test, so that any read of it fails.
+    untouched.write_bytes(bytes(len(content)))
+
+    updates.deliver(update(4, 2, "B", flight_date=march), update(5, 2, "C", flight_date=march))
+    states = jobs.track_flight_state(updates.stream, warehouse).drain()
+    untouched.write_bytes(content)
+    assert_same_rows(
+        states.select("flight_id", "flight_date"), [("A", january), ("B", march), ("C", march)]
+    )
+
+
 def test_an_alert_is_raised_once_whichever_side_comes_first(inbox, warehouse):
     flights, weather = inbox("flights_raw"), inbox("weather_hourly")
     summer = flight("SUMMER"), report("2024-07-01 15:59:00", wind_speed=22.1)
