@@ -2,7 +2,9 @@
 
 import re
 from collections import Counter
+from collections.abc import Container
 from html import unescape
+from itertools import accumulate, compress
 from typing import NamedTuple
 
 # What the markup says that an element is, from surely not the article to surely the article.
@@ -37,23 +39,26 @@ _ENDED_BY = {
     "tr": ("td", "th", "tr"),
 }
 
-# Words in a class, id or role that mark page furniture, and those that mark the main text.
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright dialog discussion foot
-    footer gdpr header login masthead menu modal nav navbar navigation newsletter notice pager
-    pagination popup promo related replies reply share sharing sidebar signup social sponsor
-    sponsored subscribe toolbar topbar widget""".split()
+# Words in a class, id or role that mark adverts, page furniture at large, and the main text.
+_ADVERT_WORDS = frozenset("ad ads advert advertisement advertising adverts sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS.union(
+    """alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie
+    cookies copyright dialog discussion foot footer gdpr header login masthead menu modal nav navbar
+    navigation newsletter notice pager pagination popup promo related replies reply share sharing
+    sidebar signup social sponsor subscribe toolbar topbar widget""".split()
 )
 _MAIN_WORDS = frozenset("article content entry main post story".split())
 # Names such as "has-sidebar" or "tag-cookies" describe an element without saying what it is.
 _DESCRIPTIVE_NAME = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
+# Less prose than this under a title is a prompt, not an article.
+_LEAST_WRAPPED_CHARS = 200
 
 
 class Element(NamedTuple):
-    """An element, with the role and the link state that its text inherits."""
+    """An element at its place in the markup, with the role and link state that its text gets."""
 
     tag: str
+    place: int
     parent: "Element | None"
     depth: int
     role: int
@@ -71,9 +76,16 @@ class Block(NamedTuple):
 def parse_blocks(html: str) -> list[Block]:
     """The non-empty blocks in page order, with references decoded and white space collapsed.
 
-    Like a browser, it ends elements that were left open and ignores stray end tags.
+    Like a browser, it ends elements that were left open and ignores stray end tags. A form or an
+    element named like furniture is no furniture if it wraps the page's title and most of its prose.
     """
-    reader, position = _Reader(), 0
+    reader = _read(html, ())
+    wrappers = reader.wrappers()
+    return (_read(html, wrappers) if wrappers else reader).blocks
+
+
+def _read(html: str, wrappers: Container[int]) -> "_Reader":
+    reader, position = _Reader(wrappers), 0
     for markup in _MARKUP.finditer(html):
         if markup.start() > position:
             reader.add_text(html[position : markup.start()])
@@ -82,18 +94,37 @@ def parse_blocks(html: str) -> list[Block]:
         if slash:
             reader.end_tag(tag.lower())
         elif tag:
-            reader.start_tag(tag.lower(), attributes)
+            reader.start_tag(tag.lower(), attributes, position)
     reader.add_text(html[position:])
     reader.end_block()
-    return reader.blocks
+    return reader
 
 
 class _Reader:
-    def __init__(self):
-        root = Element("", None, 0, UNMARKED, False)
+    def __init__(self, wrappers: Container[int]):
+        root = Element("", 0, None, 0, UNMARKED, False)
         self.blocks: list[Block] = []
         self._open, self._open_blocks, self._open_tags = [root], [root], Counter()
         self._parts, self._link_chars = [], 0
+        self._wrappers = wrappers
+        # By the place of each possible wrapper: how many blocks precede its start, and its end.
+        self._starts: dict[int, int] = {}
+        self._ends: dict[int, int] = {}
+
+    def wrappers(self) -> set[int]:
+        """The places of elements that were taken for furniture but hold the article."""
+        is_title = [block.element.tag == "h1" for block in self.blocks]
+        if {block.element.role for block in compress(self.blocks, is_title)} != {FURNITURE}:
+            return set()
+        titles = [0, *accumulate(is_title)]
+        prose = [0, *accumulate(len(text) * (1 - linked) for text, _, linked in self.blocks)]
+        enough = max(prose[-1] / 2, _LEAST_WRAPPED_CHARS)
+        found = set()
+        for place, start in self._starts.items():
+            end = self._ends.get(place, len(self.blocks))
+            if titles[end] > titles[start] and prose[end] - prose[start] > enough:
+                found.add(place)
+        return found
 
     def add_text(self, raw: str) -> None:
         element = self._open[-1]
@@ -109,7 +140,7 @@ class _Reader:
                 self.blocks.append(Block(text, self._open_blocks[-1], link_share))
             self._parts, self._link_chars = [], 0
 
-    def start_tag(self, tag: str, attributes: str) -> None:
+    def start_tag(self, tag: str, attributes: str, place: int) -> None:
         if tag in _BLOCKS:
             self.end_block()
             while (inner := self._open_blocks[-1].tag) == "p" or inner in _ENDED_BY.get(tag, ()):
@@ -121,12 +152,14 @@ class _Reader:
         if tag in _VOID or (tag in _NOT_TEXT and attributes.endswith("/")):
             return
         outer, parent = self._open[-1], self._open_blocks[-1]
-        role = _role(tag, attributes, outer.role)
+        role = _role(tag, attributes, outer.role, place in self._wrappers)
         in_link = outer.in_link or (tag == "a" and "href" in attributes.lower())
-        self._open.append(element := Element(tag, parent, parent.depth + 1, role, in_link))
+        self._open.append(element := Element(tag, place, parent, parent.depth + 1, role, in_link))
         self._open_tags[tag] += 1
         if tag in _BLOCKS:
             self._open_blocks.append(element)
+            if role == FURNITURE and (tag == "form" or tag not in _FURNITURE):
+                self._starts[place] = len(self.blocks)
 
     def end_tag(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -136,26 +169,28 @@ class _Reader:
             self._open_tags[closed.tag] -= 1
             if closed is self._open_blocks[-1]:
                 self.end_block()
-                self._open_blocks.pop()
+                self._ends[self._open_blocks.pop().place] = len(self.blocks)
             if closed.tag == tag:
                 break
 
 
-def _role(tag: str, attributes: str, inherited: int) -> int:
+def _role(tag: str, attributes: str, inherited: int, is_wrapper: bool) -> int:
     """Whatever is inside furniture is furniture too, unless it is declared the main region."""
     if inherited == HIDDEN or tag in _NOT_TEXT:
         return HIDDEN
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", "").lower():
         return HIDDEN
-    if tag not in _BLOCKS or tag in ("html", "body"):
+    words = _naming_words(tag, values) if values else ()
+    if tag not in _BLOCKS:
+        return inherited if _ADVERT_WORDS.isdisjoint(words) else HIDDEN
+    if tag in ("html", "body"):
         return inherited
     if tag == "main" or values.get("role") == "main":
         return max(inherited, MAIN)
-    words = _naming_words(values) if values else ()
     if inherited == ARTICLE and (tag == "header" or "header" in words):
         return ARTICLE_HEADER
-    if tag in _FURNITURE or not _FURNITURE_WORDS.isdisjoint(words):
+    if not is_wrapper and (tag in _FURNITURE or not _FURNITURE_WORDS.isdisjoint(words)):
         return FURNITURE
     if inherited < UNMARKED:
         return inherited
@@ -164,7 +199,9 @@ def _role(tag: str, attributes: str, inherited: int) -> int:
     return inherited if _MAIN_WORDS.isdisjoint(words) else max(inherited, MAIN)
 
 
-def _naming_words(values: dict[str, str]) -> list[str]:
-    names = " ".join(values.get(attribute, "") for attribute in ("class", "id", "role"))
+def _naming_words(tag: str, values: dict[str, str]) -> list[str]:
+    # The id of a heading is an anchor made from its own words, such as "related-work".
+    naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+    names = " ".join(values.get(attribute, "") for attribute in naming)
     words = re.findall("[A-Z]?[a-z]+|[A-Z]+", _DESCRIPTIVE_NAME.sub("", names))
     return [word.lower() for word in words]

@@ -36,6 +36,12 @@ LAYOUTS = {
         <div class="comment"><div class="content">{CHATTER}""",
     "bare": f"<div>{MENU}</div><div><div>{BODY}</div></div><div><div>Made by us, 2020</div></div>",
     "table": f"<table><tr><td>{MENU}<td>{BODY}<tr><td>Imprint | <a href=y>Contact us</a></table>",
+    "one_form": f"""<form id=page><nav>{MENU}</nav><div class=content>{BODY}</div>
+        <div class=footer>Made by us, 2020</div></form>""",
+    "misnamed_wrappers": f"""<div class=header><h1>Site</h1></div><div class=content-sidebar-wrap>
+        <article class="post comments-open">{BODY}</article><div class=sidebar>{CHATTER}""",
+    "anchored_heading": f"<article>{BODY.replace('<h1>', '<h1 id=related-work>')}</article>",
+    "inline_advert": f"<article>{BODY.replace('<p>', '<p><span class=ad>Buy now.</span>', 1)}",
 }
 
 
@@ -65,6 +71,21 @@ def test_article_is_found_in_any_layout(fitted, layout):
         assert main_text(LAYOUTS[layout], model).split("\n") == ARTICLE
 
 
+@pytest.mark.parametrize(
+    ("page", "blocks"),
+    [
+        (f"<div class=comments>{CHATTER * 3}</div>", []),
+        (f"<div class=header><h1>Site</h1>{MENU}</div>", []),
+        (f"<footer><h1>About us</h1>{CHATTER}</footer>", []),
+        ("<form><h1>Sign in</h1><p>Enter the code that we sent you.</p></form>", []),
+        (f"<article>{BODY}</article><div class=comments><h1>Replies</h1>{CHATTER * 9}", ARTICLE),
+    ],
+    ids=["comments", "header", "footer", "form", "long_thread"],
+)
+def test_furniture_that_fills_a_page_is_still_dropped(page, blocks):
+    assert main_text(page).splitlines() == blocks
+
+
 @pytest.mark.parametrize(
     ("markup", "blocks"),
     [
