@@ -46,10 +46,10 @@ class Ownership:
 def find_secrets(documents: DataFrame, ownership: Ownership = Ownership()) -> DataFrame:
     """One row per candidate in the rows of ``doc_id``, ``text`` and the ownership columns.
 
-    Columns: ``doc_id``, ``kind``, ``start`` and ``end`` in code points with the end excluded, the
-    value's ``secret_sha256``, its corpus-wide ``n_repositories`` and ``n_owners``, and a
-    ``verdict``: ``example`` if widely copied, else ``live`` if it looks random, else ``inert``.
-    Repeated rows are listed once. Other odd rows are treated as in ``redact_secrets``.
+    Columns: ``doc_id``, ``kind``, the whole match's ``start`` and ``end`` (code points, the end
+    excluded), the value's ``secret_sha256``, its corpus-wide ``n_repositories`` and ``n_owners``,
+    and a ``verdict``: ``example`` if widely copied, else ``live`` if it looks random, else
+    ``inert``. Repeated rows are listed once. Other odd rows are treated as in ``redact_secrets``.
     """
     candidates = _judged_candidates(documents, ownership).select("key.doc_id", "*")
     return candidates.drop("key", "rank", "byte_start", "byte_end")
@@ -62,7 +62,8 @@ def redact_secrets(
 
     Secrets are all candidates of the base kinds, and the live opaque ones that no other covers.
     Each is a struct of ``kind``, ``start``, ``end`` and ``verdict``, placed in the text as it came,
-    and they are ordered by start and then as in ``KINDS``. Those that overlap share one mask.
+    and they are ordered by start and then as in ``KINDS``. An assignment starts at its keyword, but
+    only its value is masked. Values that overlap share one mask.
 
     Every row comes back once, also a repeated one or one without an id, and an empty table stays
     empty. A null text stays null and has no secrets; texts of any length are read whole. A null
@@ -70,9 +71,9 @@ def redact_secrets(
     become U+FFFD. Other columns pass through, except ``secrets``.
     """
     is_base = F.col("kind").isin(*BASE_KINDS)
-    before = Window.partitionBy("key").orderBy("start", "rank")
+    before = Window.partitionBy("key").orderBy("byte_start", "rank")
     covered = F.max("byte_end").over(before.rowsBetween(Window.unboundedPreceding, -1))
-    span = F.struct("start", "rank", "end", "kind", "verdict", "byte_start", "covered")
+    span = F.struct("byte_start", "rank", "start", "end", "kind", "verdict", "covered")
     found = (
         _judged_candidates(documents, ownership)
         .where(is_base | (F.col("verdict") == "live"))
@@ -82,13 +83,14 @@ def redact_secrets(
         .agg(F.sort_array(F.collect_list(span)).alias("spans"), F.max("byte_end").alias("last_end"))
     )
 
-    def described(span: Column) -> Column:
-        return F.struct(*[span[name].alias(name) for name in ("kind", "start", "end", "verdict")])
+    def pick(spans: Column, *names: str) -> Column:
+        return F.transform(spans, lambda own: F.struct(*[own[name].alias(name) for name in names]))
 
     def results(note: Column) -> dict[str, Column]:
+        in_order = F.sort_array(pick(note["spans"], "start", "rank", "end", "kind", "verdict"))
         return {
             "text": F.when(note.isNull(), F.col("text")).otherwise(_masked(note, mask)),
-            "secrets": F.coalesce(F.transform(note["spans"], described), F.array()),
+            "secrets": F.coalesce(pick(in_order, "kind", "start", "end", "verdict"), F.array()),
         }
 
     return with_notes(documents, row_key("text"), found, results)
@@ -119,6 +121,7 @@ def _matches(kind: str) -> Column:
             F.lit(list(KINDS).index(kind)).alias("rank"),
             F.lit(least).alias("least"),
             serial.alias("serial"),
+            F.length(pair["match"]).alias("match_length"),
             (F.length(pair["gap"]) + F.length(pair["match"])).alias("advance"),
             (F.octet_length(pair["gap"]) + F.octet_length(pair["match"])).alias("byte_advance"),
             F.regexp_extract(pair["match"], pattern, 1).alias("value"),
@@ -179,9 +182,9 @@ def _judged_candidates(documents: DataFrame, ownership: Ownership) -> DataFrame:
         "key",
         "rank",
         "kind",
-        (F.col("end") - F.col("length")).alias("start"),
+        (F.col("end") - F.col("match_length")).alias("start"),
         "end",
-        # Values are ASCII, so they have as many bytes as code points.
+        # The bytes to mask are the value's. It is ASCII, so it has as many as code points.
         (F.col("byte_end") - F.col("length")).alias("byte_start"),
         "byte_end",
         "secret_sha256",

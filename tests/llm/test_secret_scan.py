@@ -19,7 +19,7 @@ def base_spans_by_hand(text):
     kinds = [("assign", assign, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18)]
     kinds.append(("hex", "[0-9a-f]+", 0, 16))
     spans = [
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, group, least) in enumerate(kinds)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -44,6 +44,19 @@ def test_base_findings_equal_a_plain_scan(spark, tmp_path):
         assert [own for own in row.spans.split(",") if own and "opaque" not in own] == spans
 
 
+def test_an_assignment_is_listed_from_its_keyword_and_masked_from_its_value(spark):
+    # In the second text, the keyword begins inside an access key.
+    corpus = documents(spark, [(1, f"🙂 token = '{HEX}'"), (2, f"{ACCESS}TOKEN={HEX}")])
+    expected = {
+        "🙂 token = '[SECRET]'": [("assign", 2, 29), ("hex", 11, 29)],
+        "[SECRET]=[SECRET]": [("access", 0, 23), ("assign", 18, 42), ("hex", 24, 42)],
+    }
+    rows = redact_secrets(corpus).collect()
+    assert {row.text: [secret[:3] for secret in row.secrets] for row in rows} == expected
+    found = find_secrets(corpus).select("kind", "start", "end")
+    assert_same_rows(found, [span for spans in expected.values() for span in spans])
+
+
 def test_ownership_separates_examples_from_live_credentials(spark, as_if_large):
     rows = [
         *[(own, f"use {OWN_KEY} here", "ann", f"repo{own}") for own in range(12)],
