@@ -41,8 +41,10 @@ def foreign_key_orphans(spark: SparkSession, data: InputData) -> DataFrame:
             )
             for column, (dimension, code) in keys.items()
         )
-        orphans = used.join(listed.distinct(), listed.columns, "left_anti")
-        return orphans.select(F.lit(table).alias("source_table"), "*")
+        # Spark would move an anti join beneath the count, and sort all rows of a code in one task.
+        known = listed.distinct().withColumn("is_listed", F.lit(True))
+        orphans = used.join(known, listed.columns, "left").where(F.col("is_listed").isNull())
+        return orphans.select(F.lit(table).alias("source_table"), *used.columns)
 
     return stack(map(orphans_of, FOREIGN_KEYS))
 

@@ -9,6 +9,7 @@ import pytest
 
 from aerolake.plans.loading.cleaning import read_clean_flights
 from aerolake.plans.loading.mart import MART_TEST_RESULTS, build_flights_mart
+from aerolake.plans.quality.audits import foreign_key_orphans
 from aerolake.plans.quality.gate import (
     ACCEPTED_FLIGHTS,
     QUARANTINED_FLIGHTS,
@@ -26,7 +27,7 @@ from aerolake.plans.quality.profiles import (
 from aerolake.plans.quality.profiles_sql import EXACT_DISTINCT_TAILS_SQL, SORTED_ROUTE_DELAYS_SQL
 from aerolake.sources.schemas import FLIGHTS_RAW
 from tests.builders import flight, report
-from tests.support import sql_rows
+from tests.support import assert_same_rows, executed_plan, sql_rows
 
 
 def assert_quartiles_within(quartiles, ordered, rank_error):
@@ -120,3 +121,13 @@ def test_a_large_fleet_is_estimated_alike_whatever_the_order_and_repeats(spark,
         for row in approx_distinct_tails(spark, tables(flights_raw=rows)).collect()
     }
     assert estimate == pytest.approx(30_000, rel=0.05)
+
+
+def test_codes_are_counted_before_they_are_looked_up(spark, tables):
+    flights = [flight(f"F{n}", airline_code="??") for n in range(50)]
+    orphans = foreign_key_orphans(spark, tables(flights_raw=flights))
+    # A plan lists its last step first.
+    plan = executed_plan(orphans)
+    assert plan.index("Join") < plan.index("partial_count")
+    airlines = orphans.where("source_column = 'airline_code'")
+    assert_same_rows(airlines, [("flights_raw", "airline_code", "??", 50)])
