@@ -14,6 +14,9 @@ time. So each passage goes only to the one shard that can hold its source:
 4. A window that did not match may still equal another that did not. Those few go round again, now
    with the whole window as their anchor, until none is left.
 
+Near copies fall into many short stretches. Those of a document travel together, in one row per
+document or per document and shard.
+
 Hashes only route. A word is removed only if an automaton matched the words themselves.
 """
 
@@ -28,6 +31,7 @@ from pyspark.sql import functions as F
 
 from aerolake.llm.batches import (
     Batches,
+    Words,
     chunks,
     find_words,
     flat_bytes,
@@ -36,6 +40,7 @@ from aerolake.llm.batches import (
     list_array,
     map_batches,
     map_chunks,
+    offsets_of,
     ragged,
     sliding_minimum,
 )
@@ -50,8 +55,11 @@ _ANCHOR_WORDS = 8
 # Packed automata do not compress, and Spark copies a broadcast table several times to send it.
 _AUTOMATA_BROADCAST_BYTES = 16 << 20
 _LAST_ID = (1 << 63) - 1
-# A passage is known by its document, the hash of that document's text, and its first word there.
-_PASSAGE = ["doc", "variant", "start"]
+# A document is known by its id and the hash of its text, and a passage by its first word there.
+_DOCUMENT = ["doc", "variant"]
+_PASSAGE = [*_DOCUMENT, "start"]
+_RUN = ["is_reference", "start", "first", "end"]
+_STRETCHES = "array<struct<start: int, text: binary>>"
 
 
 def remove_repeated_passages(
@@ -75,14 +83,15 @@ def remove_repeated_passages(
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("doc")
     variant = F.hash("text").alias("variant")
     text = text_or_empty().cast("binary").alias("text")
-    passages = documents.select(doc, variant, F.lit(0).alias("start"), text)
+    whole = F.array(_passage(F.lit(0), F.col("text")))
+    pending = documents.select(doc, variant, text).withColumn("passages", whole)
 
     matched, anchor_words = [], min(_ANCHOR_WORDS, min_words)
-    while not matched or not passages.isEmpty():
-        suspects = _cut_suspects(passages, min_words, anchor_words)
+    while not matched or not pending.isEmpty():
+        suspects = _cut_suspects(pending, min_words, anchor_words, shard_words)
         outcomes = settle(_match_against_shards(suspects, min_words, shard_words))
-        matched.append(outcomes.where(F.col("text").isNull()).drop("text"))
-        passages, anchor_words = outcomes.where(F.col("text").isNotNull()).drop("end"), min_words
+        matched.append(outcomes.where(F.size("spans") > 0).drop("unmatched"))
+        pending, anchor_words = settle(_still_pending(outcomes)), min_words
 
     def results(note: Column) -> dict[str, Column]:
         spans = F.coalesce(note["spans"], F.array())
@@ -100,30 +109,58 @@ def remove_repeated_passages(
     return with_notes(documents, F.struct(doc, variant), spans, results)
 
 
+def _passage(start: Column, text: Column) -> Column:
+    return F.struct(start.alias("start"), F.octet_length(text).alias("size"))
+
+
+def _still_pending(outcomes: DataFrame) -> DataFrame:
+    """Per document: its unmatched ``passages`` in order, and their bytes in a row as ``text``."""
+    texts = F.col("unmatched.text").cast("array<string>")
+    return (
+        outcomes.where(F.size("unmatched") > 0)
+        .groupBy(*_DOCUMENT)
+        .agg(F.sort_array(F.flatten(F.collect_list("unmatched"))).alias("unmatched"))
+        .select(
+            *_DOCUMENT,
+            F.array_join(texts, "").cast("binary").alias("text"),
+            F.transform("unmatched", lambda own: _passage(own.start, own.text)).alias("passages"),
+        )
+    )
+
+
+def _read_passages(chunk: pa.RecordBatch) -> tuple[np.ndarray, Words, np.ndarray, np.ndarray]:
+    """The bytes and words of all passages, and each passage's row and start."""
+    data, _ = flat_bytes(chunk["text"])
+    starts, sizes = (field.to_numpy() for field in chunk["passages"].flatten().flatten())
+    rows, _ = ragged(chunk["passages"].value_lengths().to_numpy())
+    return data, find_words(data, offsets_of(sizes)), rows, starts
+
+
 def _find_anchors(chunk: pa.RecordBatch, min_words: int, anchor_words: int) -> list:
-    """Per passage: its anchors, each with the first of the windows that pick it and their count."""
-    data, offsets = flat_bytes(chunk["text"])
-    words = find_words(data, offsets)
+    """Per document and anchor: its passage, the first window that picks it and how many do."""
+    data, words, rows, starts = _read_passages(chunk)
     grams = hash_ngrams(hash_words(data, words), anchor_words)
     keys = grams << 32 | np.arange(len(grams), dtype=np.uint64)
-    rows, places = ragged(np.maximum(np.diff(words.firsts) - min_words + 1, 0))
-    least = sliding_minimum(keys, min_words - anchor_words + 1)[words.firsts[rows] + places]
+    passages, places = ragged(np.maximum(np.diff(words.firsts) - min_words + 1, 0))
+    least = sliding_minimum(keys, min_words - anchor_words + 1)[words.firsts[passages] + places]
     picked = (least & 0xFFFFFFFF).astype(np.int64)
     changes = np.flatnonzero(np.diff(picked, prepend=-1))
-    per_row = np.searchsorted(rows[changes], np.arange(len(chunk) + 1))
-    counts = np.diff(changes, append=len(rows))
-    lists = grams[picked[changes]].view(np.int64), places[changes], counts
-    return [*chunk.select(_PASSAGE).columns, *(list_array(own, per_row) for own in lists)]
+    passages, counts = passages[changes], np.diff(changes, append=len(places))
+    per_row = np.searchsorted(rows[passages], np.arange(len(chunk) + 1))
+    lists = starts[passages], grams[picked[changes]].view(np.int64), places[changes], counts
+    return [*chunk.select(_DOCUMENT).columns, *(list_array(own, per_row) for own in lists)]
 
 
-def _cut_suspects(passages: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
-    """The stretches whose anchors repeat, with the ``owner`` document that had them first."""
+def _find_runs(pending: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
+    """Per document: the ``runs`` whose anchors repeat, with the ``owner`` that had them first."""
+    fields = {"start": "int", "anchor": "long", "first": "int", "count": "int"}
+    lists = ", ".join(f"{name} array<{kind}>" for name, kind in fields.items())
     anchors = map_chunks(
-        passages,
+        pending,
         partial(_find_anchors, min_words=min_words, anchor_words=anchor_words),
-        "doc long, variant int, start int, anchor array<long>, first array<int>, count array<int>",
+        f"doc long, variant int, {lists}",
     )
-    anchors = settle(anchors).select(*_PASSAGE, F.inline(F.arrays_zip("anchor", "first", "count")))
+    anchors = settle(anchors).select(*_DOCUMENT, F.inline(F.arrays_zip(*fields)))
     repeated = (
         anchors.groupBy("anchor")
         .agg(F.min("doc").alias("owner"), F.count("*").alias("occurrences"))
@@ -134,7 +171,8 @@ def _cut_suspects(passages: DataFrame, min_words: int, anchor_words: int) -> Dat
     earliest = F.min(place).over(Window.partitionBy("doc", "variant", "anchor"))
     in_order = Window.partitionBy(*_PASSAGE, "owner", "is_reference").orderBy("first")
     opens_run = F.coalesce(F.col("first") > F.lag(end).over(in_order), F.lit(True))
-    runs = (
+    reference_words = F.when(F.col("is_reference"), F.col("end") - F.col("first"))
+    return (
         lookup(anchors, repeated, "anchor", "inner")
         .repartition("doc", "variant")
         .withColumn("is_reference", (F.col("doc") == F.col("owner")) & (place == earliest))
@@ -142,51 +180,77 @@ def _cut_suspects(passages: DataFrame, min_words: int, anchor_words: int) -> Dat
         .withColumn("run", F.sum("opens_run").over(in_order))
         .groupBy(*_PASSAGE, "owner", "is_reference", "run")
         .agg(F.min("first").alias("first"), (F.max(end) + (min_words - 1)).alias("end"))
-        .groupBy(*_PASSAGE)
-        .agg(F.collect_list(F.struct("first", "end", "owner", "is_reference")).alias("runs"))
+        .groupBy(*_DOCUMENT)
+        .agg(
+            F.collect_list(F.struct("owner", *_RUN)).alias("runs"),
+            F.sum(reference_words).alias("reference_words"),
+        )
     )
-    schema = "doc long, variant int, start int, words int, owner long, is_reference boolean"
+
+
+def _cut_suspects(
+    pending: DataFrame, min_words: int, anchor_words: int, shard_words: int
+) -> DataFrame:
+    """Per document and ``shard``: a row of reference ``stretches``, and one of later ones."""
     # The checkpoint frees the disk of the anchors' shuffles before the texts are shuffled.
-    with_runs = passages.join(settle(runs), _PASSAGE)
-    return settle(map_chunks(with_runs, _cut_runs, f"{schema}, text binary"))
+    runs = settle(_find_runs(pending, min_words, anchor_words))
+    shards = -(-(runs.agg(F.sum("reference_words")).first()[0] or 1) // shard_words)
+
+    def routed(run: Column) -> Column:
+        shard = F.pmod(F.xxhash64(run["owner"]), shards).alias("shard")
+        return F.struct(shard, *[run[name].alias(name) for name in _RUN])
+
+    by_shard = runs.select(*_DOCUMENT, F.sort_array(F.transform("runs", routed)).alias("runs"))
+    schema = "doc long, variant int, shard long, is_reference boolean, words long"
+    with_runs = pending.join(by_shard, _DOCUMENT)
+    return settle(map_chunks(with_runs, _cut_runs, f"{schema}, stretches {_STRETCHES}"))
 
 
 def _cut_runs(chunk: pa.RecordBatch) -> list:
-    data, offsets = flat_bytes(chunk["text"])
-    words, raw = find_words(data, offsets), data.tobytes()
+    data, words, passage_rows, passage_starts = _read_passages(chunk)
     rows, _ = ragged(chunk["runs"].value_lengths().to_numpy())
-    first, end, owner, is_reference = chunk["runs"].flatten().flatten()
-    first, end, before = first.to_numpy(), end.to_numpy(), words.firsts[rows]
+    shard, is_reference, start, first, end = map(np.asarray, chunk["runs"].flatten().flatten())
+    passages = np.searchsorted(passage_rows << 32 | passage_starts, rows << 32 | start)
+    before, raw = words.firsts[passages], data.tobytes()
     ranges = zip(words.starts[before + first].tolist(), words.ends[before + end - 1].tolist())
-    doc, variant, start = chunk.select(_PASSAGE).take(rows).columns
     texts = [raw[low:high] for low, high in ranges]
-    return [doc, variant, start.to_numpy() + first, end - first, owner, is_reference, texts]
+    stretches = pa.StructArray.from_arrays([start + first, texts], ["start", "text"])
+    opens = np.flatnonzero(np.diff([rows, shard, is_reference], prepend=-1).any(axis=0))
+    return [
+        *chunk.select(_DOCUMENT).take(rows[opens]).columns,
+        shard[opens],
+        is_reference[opens],
+        np.add.reduceat(end - first, opens),
+        list_array(stretches, np.append(opens, len(rows))),
+    ]
 
 
 def _match_against_shards(suspects: DataFrame, min_words: int, shard_words: int) -> DataFrame:
-    """Spans of the later stretches: matched ones without ``text``, unmatched ones with it."""
-    reference_words = suspects.where("is_reference").agg(F.sum("words")).first()[0] or 1
-    shard = F.pmod(F.xxhash64("owner"), -(-reference_words // shard_words))
-    suspects = suspects.withColumn("shard", shard)
-    texts = F.collect_set("text").alias("texts")
-    shards = suspects.where("is_reference").groupBy("shard").agg(texts)
+    """Per row of later stretches: the ``spans`` that matched, and the ``unmatched`` stretches."""
+    shards = (
+        suspects.where("is_reference")
+        .select("shard", F.explode("stretches.text").alias("text"))
+        .groupBy("shard")
+        .agg(F.collect_set("text").alias("texts"))
+    )
     automata = map_batches(shards, _build_automata, "shard long, automaton binary")
 
     # Unpacking an automaton pays once a batch is a few times as long as the shard.
     later = suspects.where(~F.col("is_reference"))
     loads = later.groupBy("shard").agg(F.ceil(F.sum("words") / (4 * shard_words)).alias("batches"))
     # With the shard itself among the keys, Spark could keep all of its batches in one task.
-    batch = F.struct("shard", F.pmod(F.xxhash64(*_PASSAGE), F.col("batches"))).alias("batch")
+    batch = F.struct("shard", F.pmod(F.xxhash64(*_DOCUMENT), F.col("batches"))).alias("batch")
     batches = (
         later.join(settle_for_join(loads), "shard")
         .groupBy(batch)
-        .agg(F.collect_list(F.struct(*_PASSAGE, "text")).alias("passages"))
-        .select("batch.shard", "passages")
+        .agg(F.collect_list(F.struct(*_DOCUMENT, "stretches")).alias("documents"))
+        .select("batch.shard", "documents")
     )
+    spans = "array<struct<start: int, end: int>>"
     return map_batches(
         batches.join(settle_for_join(automata, _AUTOMATA_BROADCAST_BYTES), "shard"),
         partial(_stream_passages, min_words=min_words),
-        "doc long, variant int, start int, end int, text binary",
+        f"doc long, variant int, spans {spans}, unmatched {_STRETCHES}",
     )
 
 
@@ -198,33 +262,40 @@ def _build_automata(batches: Batches) -> Iterator[list]:
 
 def _stream_passages(batches: Batches, min_words: int) -> Iterator[list]:
     for batch in batches:
-        for packed, passages in zip(batch["automaton"], batch["passages"]):
-            automaton, spans = SuffixAutomaton.from_bytes(packed.as_py()), []
-            fields = [field.to_pylist() for field in passages.values.flatten()]
-            for doc, variant, start, text in zip(*fields):
-                words, first = text.split(), 0
-                lengths = automaton.matching_statistics(words)[min_words - 1 :]
-                for is_match, windows in groupby([length >= min_words for length in lengths]):
-                    count = len(list(windows))
-                    end = first + count + min_words - 1
-                    rest = None if is_match else b" ".join(words[first:end])
-                    spans.append((doc, variant, start + first, start + end, rest))
-                    first += count
-            yield [list(column) for column in zip(*spans)]
+        for packed, documents in zip(batch["automaton"], batch["documents"]):
+            automaton = SuffixAutomaton.from_bytes(packed.as_py())
+            doc, variant, stretches = documents.values.flatten()
+            outcomes = [_match(automaton, own, min_words) for own in stretches.to_pylist()]
+            yield [doc, variant, *map(list, zip(*outcomes))]
+
+
+def _match(automaton: SuffixAutomaton, stretches: list[dict], min_words: int) -> tuple[list, list]:
+    spans, unmatched = [], []
+    for stretch in stretches:
+        start, words, first = stretch["start"], stretch["text"].split(), 0
+        lengths = automaton.matching_statistics(words)[min_words - 1 :]
+        for is_match, windows in groupby([length >= min_words for length in lengths]):
+            count = len(list(windows))
+            end = first + count + min_words - 1
+            if is_match:
+                spans.append((start + first, start + end))
+            else:
+                unmatched.append((start + first, b" ".join(words[first:end])))
+            first += count
+    return spans, unmatched
 
 
 def _maximal_spans(matched: DataFrame) -> DataFrame:
     """Per document ``key``: its ``spans`` in order, with those that touch or overlap as one."""
-    in_order = Window.partitionBy("doc", "variant").orderBy("start", "end")
-    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    found = F.flatten(F.collect_list("spans"))
+    # With starts and ends each in order, a gap lies where a start exceeds the end before it.
+    starts = F.filter("start", lambda start, at: (at == 0) | (start > F.get("end", at - 1)))
+    ends = F.filter("end", lambda end, at: F.coalesce(F.get("start", at + 1) > end, F.lit(True)))
+    spans = F.zip_with(starts, ends, lambda a, b: F.struct(a.alias("start"), b.alias("end")))
     return (
-        matched.withColumn("opens", F.when(F.col("start") <= reached, 0).otherwise(1))
-        .withColumn("span", F.sum("opens").over(in_order))
-        .groupBy("doc", "variant", "span")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
-        .groupBy("doc", "variant")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
-        .select(F.struct("doc", "variant").alias("key"), "spans")
+        matched.groupBy(*_DOCUMENT)
+        .agg(*[F.sort_array(found[name]).alias(name) for name in ("start", "end")])
+        .select(F.struct(*_DOCUMENT).alias("key"), spans.alias("spans"))
     )
 
 

@@ -3,6 +3,7 @@ import random
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from aerolake.llm.frames import settle
 from aerolake.llm.substring_dedup import remove_repeated_passages
 from aerolake.llm.suffix_automaton import SuffixAutomaton
 from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashing_columns
@@ -45,6 +46,24 @@ def test_tangled_copies_in_many_shards_equal_brute_force(spark, as_if_large):
     assert_same_rows(actual, kept_by_hand(rows, 14))
 
 
+def test_near_copies_do_not_multiply_the_rows_between_steps(spark, monkeypatch):
+    chance, source, rows, sizes = random.Random(3), prose(1, 1_500).split(), [], []
+    for doc_id in range(40):
+        words = [word if chance.random() > 0.02 else "edited" for word in source]
+        rows.append((doc_id, " ".join(words)))
+
+    def settle_and_count(step):
+        stored = settle(step)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr("aerolake.llm.substring_dedup.settle", settle_and_count)
+    result = remove_repeated_passages(documents(spark, rows))
+    actual = [(row.doc_id, row.text.split(), row.n_removed) for row in result.collect()]
+    assert_same_rows(actual, kept_by_hand(rows, 20))
+    assert max(sizes) <= 2 * len(rows)
+
+
 def test_threshold_white_space_and_odd_rows(spark):
     passage = prose(1, 20)
     nineteen, wrapped = passage.rpartition(" ")[0], passage.replace(" ", "\n", 3)
