@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from aerolake.models.store import ModelStore
 from aerolake.operators.joins import BROADCAST_LIMIT_SETTING
+from aerolake.plans.features.matrix import FLIGHT_FEATURES, stored_features
 from aerolake.plans.modelling.training import train_delay_models
 from aerolake.session import build_session
 from aerolake.sources.warehouse import Warehouse
@@ -72,6 +73,14 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def binned_warehouse(spark, odd_dir, warehouse, monkeypatch) -> Warehouse:
+    """The odd tables' features, which count as too many to be widened to all indicators."""
+    monkeypatch.setattr("aerolake.models.training._MOST_WIDENED_VALUES", 0)
+    warehouse.write(FLIGHT_FEATURES, stored_features(Warehouse.open(spark, odd_dir), odd_dir))
+    return warehouse
+
+
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[dict], None]]:
     """Change session settings for the length of one test."""
