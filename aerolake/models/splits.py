@@ -1,5 +1,7 @@
 """Which flights the models learn from, and three ways to hold some back for testing."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,14 +42,15 @@ def modelling_rows(flights: DataFrame) -> DataFrame:
 
 def split_at_random(rows: DataFrame, seed: int = SEED) -> DataFrame:
     """Add ``split``: of each label's rows a random fifth, to the nearest row, is for testing."""
-    drawn = numbered(rows, random_order(seed), within=[LABEL])
-    in_first_fifth = 5 * F.col("position") <= F.col("group_size") + 2
-    return drawn.select(*rows.columns, _split(in_first_fifth))
+    first_fifth = F.expr("(group_size + 2) DIV 5")
+    bordered, in_first_fifth = _among_first(rows, first_fifth, random_order(seed), [LABEL])
+    return bordered.select(*rows.columns, _split(in_first_fifth))
 
 
 def split_by_id(rows: DataFrame) -> DataFrame:
     """Add ``split``: the fifth of the rows with the greatest ids is for testing."""
-    return numbered(rows, ["flight_id"]).select(*rows.columns, _split(_in_last_fifth()))
+    bordered, is_early = _among_first(rows, F.expr("4 * group_size DIV 5"), [F.col("flight_id")])
+    return bordered.select(*rows.columns, _split(~is_early))
 
 
 def split_by_date(rows: DataFrame) -> DataFrame:
@@ -62,6 +65,19 @@ def split_by_date(rows: DataFrame) -> DataFrame:
     return lookup(rows, splits, "flight_date", "inner")
 
 
+def _among_first(
+    rows: DataFrame, count: Column, order: Sequence[Column], within: Sequence[str] = ()
+) -> tuple[DataFrame, Column]:
+    """Modelling rows with their group's border, and whether a row is among its first ``count``.
+
+    Only the ids are sorted, to find the first that is not. The rows themselves stay where they are.
+    """
+    place = F.struct(*[own.alias(f"key_{number}") for number, own in enumerate(order)])
+    ids = numbered(rows.select("flight_id", *within), order, within)
+    borders = ids.where(F.col("position") == count + 1).select(*within, place.alias("_border"))
+    return rows.join(broadcast_if_small(borders), list(within) or None), place < F.col("_border")
+
+
 def _in_last_fifth() -> Column:
     return 5 * F.col("position") > 4 * F.col("group_size")
 

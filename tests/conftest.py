@@ -81,6 +81,20 @@ def binned_warehouse(spark, odd_dir, warehouse, monkeypatch) -> Warehouse:
     return warehouse
 
 
+@pytest.fixture
+def checkpointed(spark, monkeypatch) -> set[str]:
+    """The names of all columns that are copied into a checkpoint during the test."""
+    frame, columns = type(spark.range(0)), set()
+    checkpoint = frame.checkpoint
+
+    def noting(rows, *options):
+        columns.update(rows.columns)
+        return checkpoint(rows, *options)
+
+    monkeypatch.setattr(frame, "checkpoint", noting)
+    return columns
+
+
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[dict], None]]:
     """Change session settings for the length of one test."""

@@ -91,6 +91,16 @@ def test_ordered_splits_hold_back_the_last_fifth(spark, odd_dir, as_if_large, sp
     assert_same_rows(split(rows).select(column, "split"), expected)
 
 
+@pytest.mark.parametrize("split", [split_at_random, split_by_id])
+def test_a_split_makes_no_copy_of_the_model_inputs(spark, checkpointed, split):
+    rows = [(f"F{n}", n % 2, n) for n in range(50)]
+    flights = spark.createDataFrame(rows, "flight_id string, is_delayed_15m int, month int")
+    assigned = split(flights).collect()
+    assert_same_rows([row[:3] for row in assigned], rows)
+    assert Counter(row.split for row in assigned) == {"train": 40, "test": 10}
+    assert "month" not in checkpointed
+
+
 def test_every_row_is_encoded_as_described(spark, odd_dir, monkeypatch):
     description = encode_features(spark, odd_dir)
     warehouse = Warehouse.open(spark, odd_dir)
