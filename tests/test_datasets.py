@@ -137,3 +137,12 @@ def test_every_row_is_encoded_as_described(spark, odd_dir, monkeypatch):
 def test_without_rows_only_the_numbers_are_described(spark, empty_dir):
     expected = [(name, name, 0, None, None) for name in NUMERIC_INPUTS]
     assert_same_rows(encode_features(spark, empty_dir), expected)
+
+
+def test_numbers_are_described_in_narrow_aggregates(spark):
+    inputs = dict.fromkeys(NUMERIC_INPUTS, F.col("id")) | dict.fromkeys(CODE_INPUTS, F.lit("A"))
+    description = encoding.describe_features(spark.range(5).withColumns(inputs))
+    centers = {row.feature: row.center for row in description.collect()}
+    assert [centers[name] for name in NUMERIC_INPUTS] == [2.0] * len(NUMERIC_INPUTS)
+    plan = description._jdf.queryExecution().analyzed().toString()
+    assert sum("stddev_pop" in line for line in plan.splitlines()) == 3
